@@ -1,0 +1,5 @@
+-- uses: film_rentals
+SELECT film_id, count(*) AS rentals
+FROM film_rentals
+GROUP BY film_id
+HAVING 1000 * count(*) >= (SELECT count(*) FROM film_rentals)
