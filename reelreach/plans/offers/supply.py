@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelreach.operators.allocation import allocate
+from reelreach.plans import relations
 from reelreach.plans.campaign import genres
 from reelreach.plans.campaign.build import build_tables
 from reelreach.sources.scratch import materialize
@@ -53,3 +55,19 @@ def recommendation_stock_pressure(spark: SparkSession, source: str) -> DataFrame
         .join(shop.film, "film_id")
         .select("film_id", "title", "genre_customers", "actor_customers", "copies", pressure.alias("customers_per_copy"))
     )
+
+
+def stock_limited_offers(spark: SparkSession, source: str, offers: int = 3) -> DataFrame:
+    """Offer unseen films of each customer's favourite genre, no film more often than it has copies.
+
+    A customer gets fewer than ``offers`` only if every other film that would suit them is spoken for.
+    """
+    shop = Shop(spark, source).where_rentals(F.col("customer_id").isNotNull())
+    favourites = genres.top_category(genres.genre_count(genres.movie_table(shop))).where(F.col("genre_rank") == 1)
+    shelf = F.col("movie_genre").alias("shelf")
+    handed_out = allocate(
+        customers=favourites.select("customer_id", shelf, F.lit(offers).alias("wanted")).dropna(),
+        copies=shop.inventory.join(relations.film_genres(shop), "film_id").select("inventory_id", "film_id", shelf),
+        barred=relations.seen_films(shop),
+    )
+    return handed_out.select("customer_id", "film_id", F.col("shelf").alias("movie_genre"))

@@ -12,12 +12,16 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# The jobs give the same rows under any settings. These make them cope best with hot keys: a skewed
-# join is split even where that costs the following aggregation one more, already combined, shuffle.
+# The jobs give the same rows under any settings; these suit them best.
 RECOMMENDED_SETTINGS = {
+    # Split a skewed join even where that costs the next aggregation one more, already combined, shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A campaign run has more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every column expression slows down building large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

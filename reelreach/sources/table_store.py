@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelreach.sources import files
 from reelreach.sources.scratch import scratch_folder
@@ -50,5 +52,10 @@ class TableStore:
         table = self.read(name)
         return table.orderBy(*order_by, *[column for column in table.columns if column not in order_by]).limit(rows)
 
+    def row_counts(self, names: Sequence[str]) -> DataFrame:
+        """``table_name, row_count`` for stored tables, as read back from their files."""
+        counts = [self.read(name).agg(F.lit(name), F.count("*")) for name in names]
+        return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
+
     def _marker(self, name: str, stamp: str) -> str:
         return f"{self.path(name)}/_RUN_{hashlib.sha256(stamp.encode()).hexdigest()[:32]}"
