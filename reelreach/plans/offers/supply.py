@@ -13,15 +13,19 @@ from reelreach.sources.scratch import materialize
 from reelreach.sources.shop import Shop
 
 
-def campaign_offers(shop: Shop) -> DataFrame:
-    """Distinct ``customer_id, film_id, source`` of the campaign's offers; the source is genre or actor."""
-    by_genre, by_actor = build_tables(shop, ["movie_recommendations", "actor_recommendations"]).values()
+def offered_films(by_genre: DataFrame, by_actor: DataFrame) -> DataFrame:
+    """Distinct ``customer_id, film_id, source`` of a campaign's offers; the source is genre or actor."""
     offers = by_genre.select("customer_id", "film_id", F.lit("genre").alias("source")).union(
         by_actor.select("customer_id", "film_id", F.lit("actor"))
     )
     return offers.where(F.col("customer_id").isNotNull()).distinct()
 
 
+def campaign_offers(shop: Shop) -> DataFrame:
+    """The `offered_films` of the campaign that the shop's rentals lead to."""
+    return offered_films(*build_tables(shop, ["movie_recommendations", "actor_recommendations"]).values())
+
+
 def unseen_film_supply(spark: SparkSession, source: str) -> DataFrame:
     """Count the films still left to offer in each customer's favourite genres.
 
