@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Matches right after a separator: any character below code 127 that is neither a letter nor a digit.
-_AFTER_SEPARATOR = r"(?<=[\x00-\x7E&&[^0-9A-Za-z]])"
+_AFTER_SEPARATOR = r"(?<=[\x00-/:-@\[-`{-~])"
 
 
 def title_case(text: Column | str) -> Column:

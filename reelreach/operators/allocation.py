@@ -9,7 +9,7 @@ dealt again. Few are left after one deal, and a shelf that fits on one table is
 from __future__ import annotations
 
 from collections import defaultdict, deque
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
 import pyarrow as pa
@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelreach.operators.joins import splittable
-from reelreach.session import concurrently
-from reelreach.sources.scratch import materialize
+from reelreach.sources.scratch import materialize, materialize_all
 
 # The number of customers, and of copies, that one task is dealt on average.
 TABLE_SIZE = 20_000
@@ -34,12 +33,9 @@ def allocate(customers: DataFrame, copies: DataFrame, barred: DataFrame, table_s
     ``customer_id, film_id`` pairs that are ruled out. Nobody gets a film twice or more than they want,
     and whoever gets less has no free copy left on their shelf that they could take.
     """
-    spark = customers.sparkSession
-    handed_out = [spark.createDataFrame([], _OFFER)]
+    handed_out = [customers.sparkSession.createDataFrame([], _OFFER).limit(0)]
     for deal in count():
-        customers, copies = concurrently(
-            spark, partial(materialize, customers, "waiting"), partial(materialize, copies, "free-copies")
-        )
+        customers, copies = materialize_all(waiting=customers, copies=copies)
         films = copies.select("shelf", "film_id").distinct()
         barred = barred.select("customer_id", "film_id").join(customers.select("customer_id", "shelf"), "customer_id")
         barred = materialize(barred.join(splittable(films), ["shelf", "film_id"], "left_semi"), "barred")
@@ -65,13 +61,9 @@ def _with_prospects(customers: DataFrame, copies: DataFrame, films: DataFrame, b
         options = opposite.groupBy("shelf").agg(F.count("*").alias("options"))
         bars = barred.groupBy("shelf", key).agg(F.count("*").alias("bars"))
         counted = rows.join(splittable(options), "shelf").join(splittable(bars), ["shelf", key], "left")
-        return materialize(counted.where(~F.col("bars").eqNullSafe(F.col("options"))).select(*rows.columns), "hopeful")
+        return counted.where(~F.col("bars").eqNullSafe(F.col("options"))).select(*rows.columns)
 
-    return concurrently(
-        customers.sparkSession,
-        partial(hopeful, customers, "customer_id", films),
-        partial(hopeful, copies, "film_id", customers),
-    )
+    return materialize_all(waiting=hopeful(customers, "customer_id", films), copies=hopeful(copies, "film_id", customers))
 
 
 def _deal(customers: DataFrame, copies: DataFrame, barred: DataFrame, seed: int, table_size: int) -> DataFrame:

@@ -17,7 +17,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelreach.operators.joins import splittable
 from reelreach.session import concurrently, shuffle_partitions
 from reelreach.sources.scratch import materialize
 
@@ -56,18 +55,18 @@ def pair_counts(members: DataFrame, min_shared: int, limits: Limits = LIMITS) ->
     pairing, giants = _withdraw(members, large, min_shared - 1, limits)
     items, others, tile = _tiled(pairing, pairing, large is not None, limits)
     stripes = items.join(others.groupBy(*tile).agg(F.collect_list("other").alias("others")), tile)
-    if busy is None:
-        stripes = stripes.withColumn("salt", F.lit(None).cast("long"))
-    else:
+    counter = ["item"]
+    if busy is not None:
         salts = F.ceil(F.col("size") / limits.groups_per_task)
         stripes = stripes.join(busy, "item", "left").withColumn("salt", F.pmod(F.xxhash64("group"), salts))
+        counter.append("salt")
 
     counts = (
-        stripes.select("item", "salt", "giant", "others")
-        .repartition(shuffle_partitions(spark), "item", "salt")
+        stripes.select(*counter, "giant", "others")
+        .repartition(shuffle_partitions(spark), *counter)
         .withColumn("other", F.explode("others"))
         .where(F.col("item") < F.col("other"))
-        .groupBy("item", "salt", "other")
+        .groupBy(*counter, "other")
         .agg(F.count_if(~F.col("giant")).alias("ordinary"))
     )
     if giants is None:

@@ -31,6 +31,25 @@ def top_ranked(rows: DataFrame, group: Sequence[str], order: Order, k: int, name
     return rows.withColumn(name, F.dense_rank().over(window)).where(F.col(name) <= k)
 
 
+def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
+    """Number all rows from 1 by an order without ties: ``row_number`` without its single task.
+
+    The rows are sorted into slices and stored with their index in the slice, to which the sizes of the
+    earlier slices are then added.
+    """
+    ordering = sort_columns(order)
+    sliced = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
+    indexed = sliced.withColumns({"_slice": F.spark_partition_id(), "_index": F.monotonically_increasing_id()})
+    indexed = materialize(indexed, "slices")
+
+    shifts, rows_before = {}, 0
+    for number, size, first_index in sorted(indexed.groupBy("_slice").agg(F.count("*"), F.min("_index")).collect()):
+        shifts[number] = rows_before + 1 - first_index
+        rows_before += size
+    by_slice = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return indexed.select(*rows.columns, F.expr(f"_index + array({by_slice})[_slice]").alias(name))
+
+
 def with_position(
     rows: DataFrame,
     group: Sequence[str],
@@ -50,9 +69,10 @@ def with_position(
     # Slice boundaries come from a sample, so they have to be fixed by storing before they are used twice.
     ranked = materialize(sliced.withColumn(name, F.dense_rank().over(inside_slice)), "slices")
 
-    value = F.struct(*order)
     parts = ranked.groupBy("_slice", *group).agg(
-        F.max(name).alias("_values"), F.min_by(value, name).alias("_first"), F.max_by(value, name).alias("_last")
+        F.max(name).alias("_values"),
+        F.struct(*[F.min_by(column, name).alias(column) for column in order]).alias("_first"),
+        F.struct(*[F.max_by(column, name).alias(column) for column in order]).alias("_last"),
     )
     along_group = Window.partitionBy(*group).orderBy("_slice")
     continues_tie = F.lag("_last").over(along_group).eqNullSafe(F.col("_first")).cast("int")

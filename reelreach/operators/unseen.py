@@ -1,119 +1,92 @@
 """The best films on a shelf that a customer has not seen yet.
 
 Joining every customer with every film of a genre and ranking the result grows with customers times
-films. Here each shelf is ranked once. A customer's history then closes some of its places, and the
-offers are the first places left open, so the work grows with the history alone.
+films. Here each shelf is ranked once. A customer who has seen n of its films finds k unseen places among
+the first n + k, so only those are looked at and the work grows with the history alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelreach.functions.numbers import whole_quotient
 from reelreach.operators.ranking import Order, top_ranked, with_position
+from reelreach.session import shuffle_partitions
 from reelreach.sources.scratch import materialize
 
-# Places looked at together. It bounds the size of the arrays involved and never changes the result.
-PAGE_SIZE = 32
+# These decide how the work is done, never its result: the places looked at together, and how many
+# requests may each be compared with a whole shelf, which is cheaper than ranking it.
+PAGE_SIZE = 64
+FEW_REQUESTS = 16
 
 
-def first_unseen(
-    requests: DataFrame,
-    chart: DataFrame,
-    seen: DataFrame,
-    shelf: str,
-    order: Order,
-    k: int,
-    name: str = "position",
-    page_size: int = PAGE_SIZE,
-) -> DataFrame:
-    """For each request, the unseen films on the first ``k`` places of its shelf that have any.
+class Chart:
+    """Films in order on their shelves, such as genres or actors; films that tie share a place.
 
-    ``requests`` has one row per ``customer_id`` and ``shelf``. ``chart`` has one row per ``shelf`` and
-    ``film_id``, with the columns of ``order``; films that tie share a place. ``seen`` lists the
-    ``customer_id``, ``shelf`` and ``film_id`` to skip and may repeat rows. A null customer has seen
-    nothing and a null shelf is empty.
-
-    Returns the columns of ``requests`` and ``chart``, and the offer's number from 1 as ``name``.
-
-    Nearly everybody is served from the shelf's first page, which needs only the few rentals of those
-    films. The whole shelf is ranked only for customers who have seen their way through that page.
+    ``films`` has one row per ``shelf`` and ``film_id``, with the columns of ``order``. The first page of
+    every shelf is stored at once. It serves nearly everybody, from only the rentals of those films.
     """
-    page_size = max(page_size, k)
-    key = ["customer_id", shelf]
-    columns = [*requests.columns, *[column for column in chart.columns if column != shelf], name]
-    seen = seen.select(*key, "film_id").where(F.col("customer_id").isNotNull())
-
-    front = top_ranked(chart.where(F.col(shelf).isNotNull()), [shelf], order, page_size, "_place")
-    front = materialize(front.withColumn("_films", F.count("*").over(Window.partitionBy(shelf, "_place"))), "front")
-    seen_in_front = materialize(_locate(seen, front, shelf), "seen-in-front")
-
-    closed = _closed_places(seen_in_front, key).groupBy(*key).agg(F.collect_list("_place").alias("_closed"))
-    offers = (
-        requests.join(closed, key, "left")
-        .select(*requests.columns, F.posexplode(_open_places(F.lit(0), page_size, k)).alias("_index", "_place"))
-        .join(front, [shelf, "_place"])
-        .withColumn(name, F.col("_index") + 1)
-    )
-    offers = _without_seen_ties(offers, seen_in_front, key).select(*columns)
-
-    avid = seen_in_front.groupBy(*key).count().where(F.col("count") > page_size - k)
-    if avid.isEmpty():
-        return offers
-    unserved = materialize(requests.join(avid, key, "left_semi"), "unserved")
-    further = _search_whole_shelves(unserved, chart, seen, shelf, order, k, name, page_size)
-    return offers.unionByName(further.where(F.col("_place") > page_size).select(*columns))
-
-
-def first_unseen_overall(customers: DataFrame, chart: DataFrame, seen: DataFrame, order: Order, k: int) -> DataFrame:
-    """`first_unseen` with all films on one shelf."""
-    on_one_shelf = [rows.withColumn("_shelf", F.lit(0)) for rows in (customers, chart, seen)]
-    return first_unseen(*on_one_shelf, "_shelf", order, k).drop("_shelf")
-
-
-def _search_whole_shelves(
-    requests: DataFrame, chart: DataFrame, seen: DataFrame, shelf: str, order: Order, k: int, name: str, page_size: int
-) -> DataFrame:
-    """Offers from any depth of the shelf, with one row per page of a history however long that is."""
-    key = ["customer_id", shelf]
-    ranked = with_position(chart.join(requests, shelf, "left_semi"), [shelf], order, "_place", ["film_id"])
-    place_sizes = ranked.groupBy(shelf, "_place").agg(F.count("*").alias("_films"))
-    ranked = materialize(ranked.join(place_sizes, [shelf, "_place"]), "shelves")
-    seen = materialize(_locate(seen.join(requests, key, "left_semi"), ranked, shelf), "seen-on-shelves")
-
-    pages = (
-        _closed_places(seen, key)
-        .groupBy(*key, F.floor((F.col("_place") - 1) / page_size).alias("_page"))
-        .agg(F.collect_list("_place").alias("_closed"))
-    )
-    # The search reaches a page only if the one before it has fewer than k open places.
-    reached = requests.select(*key, F.lit(0).cast("long").alias("_page")).unionByName(
-        pages.where(F.size("_closed") > page_size - k).select(*key, (F.col("_page") + 1).alias("_page"))
-    )
-    open_places = reached.join(pages, [*key, "_page"], "left").select(
-        *key, F.explode(_open_places(F.col("_page"), page_size, k)).alias("_place")
-    )
-    first_places = top_ranked(open_places, key, {"_place": F.asc}, k, name)
-    return _without_seen_ties(first_places.join(requests, key).join(ranked, [shelf, "_place"]), seen, key)
-
-
-def _locate(seen: DataFrame, ranked: DataFrame, shelf: str) -> DataFrame:
-    """The distinct seen films among the ranked ones, with their place and its number of films."""
-    return seen.join(ranked.select(shelf, "film_id", "_place", "_films"), [shelf, "film_id"]).distinct()
-
-
-def _closed_places(located: DataFrame, key: list[str]) -> DataFrame:
-    """The places on which a customer has seen every film."""
-    return located.groupBy(*key, "_place", "_films").count().where(F.col("count") == F.col("_films"))
-
-
-def _open_places(page: Column, page_size: int, k: int) -> Column:
-    """The first ``k`` places of a page that are not among the row's closed ones."""
-    closed = F.coalesce("_closed", F.array())
-    places = F.sequence(page * page_size + 1, page * page_size + F.least(F.size(closed) + k, F.lit(page_size)))
-    return F.slice(F.array_except(places, closed), 1, k)
-
-
-def _without_seen_ties(offers: DataFrame, located: DataFrame, key: list[str]) -> DataFrame:
-    """A place stays open while one of its tied films is unseen; this removes the others."""
-    return offers.join(located.where(F.col("_films") > 1), [*key, "film_id"], "left_anti")
+
+    def __init__(self, films: DataFrame, shelf: str, order: Order, page_size: int = PAGE_SIZE) -> None:
+        self.films = films.where(F.col(shelf).isNotNull())
+        self.shelf, self.order, self.page_size = shelf, order, page_size
+        self._key = ["customer_id", shelf]
+        self._front = materialize(top_ranked(self.films, [shelf], order, page_size, "_place"), "front")
+
+    def shortlist(self, requests: DataFrame, seen: DataFrame, k: int, few_requests: int = FEW_REQUESTS) -> DataFrame:
+        """Unseen films for each request, among them all on the first ``k`` places that have any.
+
+        ``requests`` has one row per ``customer_id`` and shelf. ``seen`` lists the ``customer_id``, shelf
+        and ``film_id`` to skip and may repeat rows. A null customer has seen nothing and a null shelf
+        is empty. The result has the columns of the requests and of the films.
+        """
+        key, on_shelf = self._key, [self.shelf, "film_id"]
+        seen = seen.select(*key, "film_id").where(F.col("customer_id").isNotNull())
+        seen_in_front = materialize(seen.join(self._front, on_shelf, "left_semi").distinct(), "seen-in-front")
+
+        needs = self._with_depth(requests, seen_in_front, k)
+        from_front = (
+            needs.where(F.col("_depth") <= self.page_size)
+            .select(*requests.columns, F.explode(F.sequence(F.lit(1), F.col("_depth").cast("int"))).alias("_place"))
+            .join(self._front, [self.shelf, "_place"])
+            .join(seen_in_front, [*key, "film_id"], "left_anti")
+            .drop("_place")
+        )
+        deeper = needs.where(F.col("_depth") > self.page_size).drop("_depth")
+        deeper = materialize(deeper, "deep-requests")
+        unserved = deeper.count()
+        if unserved == 0:
+            return from_front
+        if unserved <= few_requests:
+            seen = seen.join(F.broadcast(deeper), key, "left_semi").distinct()
+            further = self.films.join(F.broadcast(deeper), self.shelf)
+        else:
+            seen = seen.join(deeper, key, "left_semi").distinct()
+            further = self._pages(deeper, seen, k)
+        return from_front.unionByName(further.join(seen, [*key, "film_id"], "left_anti"))
+
+    def first_unseen(self, requests: DataFrame, seen: DataFrame, k: int, name: str = "position") -> DataFrame:
+        """The `shortlist` cut to the first ``k`` places of each request, which ``name`` numbers from 1."""
+        return top_ranked(self.shortlist(requests, seen, k), self._key, self.order, k, name)
+
+    def _with_depth(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        counts = seen.groupBy(self._key).agg(F.count("*").alias("_depth"))
+        return requests.join(counts, self._key, "left").withColumn("_depth", F.coalesce("_depth", F.lit(0)) + k)
+
+    def _pages(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        """Each request with the pages of its shelf that it needs; a long history's pages go to many tasks."""
+        wanted = self.films.join(requests.select(self.shelf).distinct(), self.shelf, "left_semi")
+        ranked = with_position(wanted, [self.shelf], self.order, "_place", spread_ties_by=["film_id"])
+        paged = ranked.withColumn("_page", whole_quotient(F.col("_place") - 1, F.lit(self.page_size))).drop("_place")
+        last_page = whole_quotient(F.col("_depth") - 1, F.lit(self.page_size))
+        pages = self._with_depth(requests, seen, k).select(
+            *requests.columns, F.explode(F.sequence(F.lit(0), last_page)).alias("_page")
+        )
+        return pages.repartition(shuffle_partitions(pages.sparkSession)).join(paged, [self.shelf, "_page"]).drop("_page")
+
+
+def first_unseen_overall(customers: DataFrame, films: DataFrame, seen: DataFrame, order: Order, k: int) -> DataFrame:
+    """`Chart.first_unseen` with all films on one shelf."""
+    customers, films, seen = (rows.withColumn("_shelf", F.lit(0)) for rows in (customers, films, seen))
+    return Chart(films, "_shelf", order, page_size=8 * PAGE_SIZE).first_unseen(customers, seen, k).drop("_shelf")

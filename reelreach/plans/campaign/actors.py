@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelreach.functions.text import fill_in
 from reelreach.operators.ranking import top_ranked
-from reelreach.operators.unseen import first_unseen
+from reelreach.operators.unseen import Chart
 from reelreach.plans.campaign.settings import DEFAULTS, CampaignSettings
 from reelreach.plans.relations import cast_links, film_rentals, rental_counts
 from reelreach.sources.shop import Shop
@@ -57,14 +57,17 @@ def top_actors(shop: Shop) -> DataFrame:
     return leading_actors(actor_tallies(shop), shop.actor).drop("latest_rental_date")
 
 
+def _seen_or_offered(facts: DataFrame, genre_offers: DataFrame) -> DataFrame:
+    return facts.select("customer_id", "film_id").union(genre_offers.select("customer_id", "film_id"))
+
+
 def actor_film_exclusions(facts: DataFrame, genre_offers: DataFrame) -> DataFrame:
     """The films that actor offers skip for a customer: those seen and those already offered by genre."""
-    pair = ["customer_id", "film_id"]
-    return facts.select(pair).unionByName(genre_offers.select(pair)).distinct()
+    return _seen_or_offered(facts, genre_offers).distinct()
 
 
 def actor_film_counts(shop: Shop) -> DataFrame:
-    """Each actor's rented films with their rentals over all customers: the chart for actor offers."""
+    """Each actor's rented films with their rentals over all customers."""
     return (
         rental_counts(film_rentals(shop, keep_unmatched=True))
         .join(shop.film, "film_id", "left")
@@ -73,24 +76,24 @@ def actor_film_counts(shop: Shop) -> DataFrame:
     )
 
 
+def actor_chart(film_counts: DataFrame) -> Chart:
+    """Each actor's films in the order in which they are offered."""
+    return Chart(film_counts, "actor_id", {"rental_count": F.desc, "title": F.asc})
+
+
 def actor_recommendations(
-    favourites: DataFrame, chart: DataFrame, exclusions: DataFrame, settings: CampaignSettings = DEFAULTS
+    chart: Chart,
+    favourites: DataFrame,
+    facts: DataFrame,
+    genre_offers: DataFrame,
+    settings: CampaignSettings = DEFAULTS,
 ) -> DataFrame:
-    """The most rented films of the favourite actor that are not excluded for the customer.
+    """The most rented films of the favourite actor that are not among the customer's `actor_film_exclusions`.
 
-    Tied favourites share one ranking. Its first places are among the first places of the single
-    actors, so those are found first and then ranked together.
+    Tied favourites share one ranking, whose first places are among the first places of the single actors.
     """
-    order = {"rental_count": F.desc, "title": F.asc}
-    per_actor = first_unseen(
-        requests=favourites.select(
-            "customer_id", "actor_id", fill_in("{first_name} {last_name}").alias("name"), "total_rent"
-        ),
-        chart=chart,
-        seen=exclusions.join(favourites.select("customer_id", "actor_id"), "customer_id"),
-        shelf="actor_id",
-        order=order,
-        k=settings.actor_films,
-    )
-    offers = top_ranked(per_actor, ["customer_id"], order, settings.actor_films, "actor_rank")
+    name = fill_in("{first_name} {last_name}").alias("name")
+    excluded = _seen_or_offered(facts, genre_offers).join(favourites, "customer_id")
+    films = chart.shortlist(favourites.select("customer_id", "actor_id", name, "total_rent"), excluded, settings.actor_films)
+    offers = top_ranked(films, ["customer_id"], chart.order, settings.actor_films, "actor_rank")
     return offers.select("customer_id", "name", "total_rent", "title", "film_id", "actor_id", "actor_rank")

@@ -3,47 +3,62 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelreach.plans.campaign import actors, genres, messages
 from reelreach.plans.campaign.settings import DEFAULTS, CampaignSettings
 from reelreach.session import submit
+from reelreach.sources.scratch import materialize
 from reelreach.sources.shop import Shop
 from reelreach.sources.table_store import TableStore
 
-STAGES = ("genre", "actor", "campaign")
+STAGES = {
+    "genre": [
+        "movie_table",
+        "genre_count",
+        "top_category",
+        "movie_recommendations",
+        "category_percentile",
+        "first_category_insights",
+        "second_category_insights",
+    ],
+    "actor": ["actor_info", "top_actors", "actor_film_exclusions", "actor_film_counts", "actor_recommendations"],
+    "campaign": ["final_output"],
+}
+TABLES = [name for names in STAGES.values() for name in names]
 
 
-class Recipe(NamedTuple):
-    """How a table is made: ``build`` is called with the named tables, the shop or the settings."""
+class Step(NamedTuple):
+    """How a table or chart is made: ``build`` is called with earlier steps' results, the shop or the settings."""
 
-    stage: str
-    build: Callable[..., DataFrame]
+    build: Callable[..., Any]
     inputs: Sequence[str]
 
 
-# Every table comes after the tables it is made from.
-TABLES = {
-    "movie_table": Recipe("genre", genres.movie_table, ["shop", "settings"]),
-    "genre_count": Recipe("genre", genres.genre_count, ["movie_table"]),
-    "top_category": Recipe("genre", genres.top_category, ["genre_count", "settings"]),
-    "movie_recommendations": Recipe("genre", genres.movie_recommendations, ["movie_table", "top_category", "settings"]),
-    "category_percentile": Recipe("genre", genres.category_percentile, ["genre_count", "top_category", "settings"]),
-    "first_category_insights": Recipe("genre", genres.first_category_insights, ["genre_count", "category_percentile"]),
-    "second_category_insights": Recipe("genre", genres.second_category_insights, ["genre_count"]),
-    "actor_info": Recipe("actor", actors.actor_info, ["shop"]),
-    "top_actors": Recipe("actor", actors.top_actors, ["shop"]),
-    "actor_film_exclusions": Recipe("actor", actors.actor_film_exclusions, ["movie_table", "movie_recommendations"]),
-    "actor_film_counts": Recipe("actor", actors.actor_film_counts, ["shop"]),
-    "actor_recommendations": Recipe(
-        "actor", actors.actor_recommendations, ["top_actors", "actor_film_counts", "actor_film_exclusions", "settings"]
+STEPS = {
+    "movie_table": Step(genres.movie_table, ["shop", "settings"]),
+    "genre_count": Step(genres.genre_count, ["movie_table"]),
+    "top_category": Step(genres.top_category, ["genre_count", "settings"]),
+    "genre_chart": Step(genres.genre_chart, ["movie_table", "settings"]),
+    "movie_recommendations": Step(
+        genres.movie_recommendations, ["genre_chart", "movie_table", "top_category", "settings"]
+    ),
+    "category_percentile": Step(genres.category_percentile, ["genre_count", "top_category", "settings"]),
+    "first_category_insights": Step(genres.first_category_insights, ["genre_count", "category_percentile"]),
+    "second_category_insights": Step(genres.second_category_insights, ["genre_count"]),
+    "actor_info": Step(actors.actor_info, ["shop"]),
+    "top_actors": Step(actors.top_actors, ["shop"]),
+    "actor_film_exclusions": Step(actors.actor_film_exclusions, ["movie_table", "movie_recommendations"]),
+    "actor_film_counts": Step(actors.actor_film_counts, ["shop"]),
+    "actor_chart": Step(actors.actor_chart, ["actor_film_counts"]),
+    "actor_recommendations": Step(
+        actors.actor_recommendations, ["actor_chart", "top_actors", "movie_table", "movie_recommendations", "settings"]
     ),
-    "final_output": Recipe(
-        "campaign",
+    "final_output": Step(
         messages.final_output,
         [
             "first_category_insights",
@@ -55,6 +70,8 @@ TABLES = {
         ],
     ),
 }
+# A single step scans each of these more than once.
+_SCANNED_REPEATEDLY = {"top_category", "category_percentile", "top_actors", "movie_recommendations"}
 
 
 class StageOrderError(RuntimeError):
@@ -64,22 +81,22 @@ class StageOrderError(RuntimeError):
 def build_tables(
     shop: Shop, names: Sequence[str], target: str | None = None, settings: CampaignSettings = DEFAULTS
 ) -> dict[str, DataFrame]:
-    """Build and store the named tables, replacing earlier ones, and return them as stored.
+    """Build the named tables, store them in ``target`` in place of earlier ones, and return them as stored.
 
-    Of the tables on the way, those with several readers are stored as well, so nothing is computed
-    twice. The rest stay lazy and are pruned down to what their one reader needs.
+    Tables on the way that are read several times go to a scratch folder, so nothing is computed twice.
+    The rest stay lazy and are pruned down to what their one reader needs.
     """
-    readers = Counter(names)
-    for name in reversed(TABLES):
-        if name in readers:
-            readers.update(TABLES[name].inputs)
+    steps = _steps_towards(names)
+    readers = Counter(needed for name in steps for needed in STEPS[name].inputs)
     store = TableStore(shop.spark, target)
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
-        return store.write(name, rows) if name in names or readers[name] > 1 else rows
+        if name in names:
+            return store.write(name, rows)
+        return materialize(rows, name) if readers[name] > 1 or name in _SCANNED_REPEATEDLY else rows
 
-    tables = _build([name for name in TABLES if name in readers], shop, settings, {}, keep)
-    return {name: tables[name] for name in names}
+    results = _run(steps, {"shop": shop, "settings": settings}, keep)
+    return {name: results[name] for name in names}
 
 
 def rebuild(
@@ -87,7 +104,7 @@ def rebuild(
     source: str,
     target: str,
     run_id: str,
-    stages: Collection[str] = STAGES,
+    stages: Collection[str] = tuple(STAGES),
     stop_after: str | None = None,
     settings: CampaignSettings = DEFAULTS,
 ) -> list[str]:
@@ -101,43 +118,45 @@ def rebuild(
     ends the run once that table and those before it are written.
     """
     if unknown := sorted(set(stages) - set(STAGES)):
-        raise ValueError(f"unknown stages {unknown}; choose from {STAGES}")
+        raise ValueError(f"unknown stages {unknown}; choose from {list(STAGES)}")
     if stop_after is not None and stop_after not in TABLES:
-        raise ValueError(f"unknown table {stop_after!r}; choose from {tuple(TABLES)}")
+        raise ValueError(f"unknown table {stop_after!r}; choose from {TABLES}")
     shop = Shop(spark, source)
     shop.check_schemas()
     store, stamp = TableStore(spark, target), f"{run_id} {settings}"
 
-    in_order = list(TABLES)
-    in_scope = in_order[: in_order.index(stop_after) + 1] if stop_after else in_order
     finished = {name for name in TABLES if store.has(name, stamp)}
-    to_do = [name for name in in_scope if TABLES[name].stage in stages and name not in finished]
-    to_read = {needed for name in to_do for needed in TABLES[name].inputs if needed in TABLES} - set(to_do)
-    if missing := sorted(to_read - finished):
+    wanted = {name for stage in stages for name in STAGES[stage]} - finished
+    to_write = [name for name in TABLES[: TABLES.index(stop_after or TABLES[-1]) + 1] if name in wanted]
+    steps = _steps_towards(to_write, available=finished)
+    if missing := [name for name in steps if name in TABLES and name not in to_write]:
         raise StageOrderError(f"run {run_id!r} has not stored {', '.join(missing)} yet; run the earlier stages first")
 
-    stored = {name: store.read(name) for name in to_read}
-    _build(to_do, shop, settings, stored, lambda name, rows: store.write(name, rows, stamp))
-    return to_do
+    to_read = finished.intersection(needed for name in steps for needed in STEPS[name].inputs)
+    given = {"shop": shop, "settings": settings, **{name: store.read(name) for name in to_read}}
+    _run(steps, given, lambda name, rows: store.write(name, rows, stamp))
+    return to_write
 
 
-def _build(
-    names: Sequence[str],
-    shop: Shop,
-    settings: CampaignSettings,
-    stored: Mapping[str, DataFrame],
-    keep: Callable[[str, DataFrame], DataFrame],
-) -> dict[str, DataFrame]:
-    """Build each table as soon as its inputs are there, so independent branches share the cluster."""
-    given = {"shop": shop, "settings": settings, **stored}
-    started: dict[str, Future[DataFrame]] = {}
-
-    def build(name: str) -> DataFrame:
-        recipe = TABLES[name]
-        inputs = [given[needed] if needed in given else started[needed].result() for needed in recipe.inputs]
-        return keep(name, recipe.build(*inputs))
-
-    with ThreadPoolExecutor(len(TABLES)) as pool:
-        for name in names:
-            started[name] = submit(pool, shop.spark, build, name)
-        return {name: table.result() for name, table in started.items()}
+def _steps_towards(names: Iterable[str], available: Collection[str] = ()) -> list[str]:
+    """The named steps and all that they need, short of those available, each after its inputs."""
+    needed = set(names)
+    for name in reversed(STEPS):
+        if name in needed:
+            needed.update(set(STEPS[name].inputs).difference(available))
+    return [name for name in STEPS if name in needed]
+
+
+def _run(steps: Sequence[str], given: Mapping[str, Any], keep: Callable[[str, DataFrame], DataFrame]) -> dict[str, Any]:
+    """Start each step as soon as its inputs are there, so that independent branches share the cluster."""
+    started: dict[str, Future] = {}
+
+    def run(name: str) -> Any:
+        step = STEPS[name]
+        result = step.build(*[given[needed] if needed in given else started[needed].result() for needed in step.inputs])
+        return keep(name, result) if name in TABLES else result
+
+    with ThreadPoolExecutor(len(STEPS)) as pool:
+        for name in steps:
+            started[name] = submit(pool, given["shop"].spark, run, name)
+        return {name: future.result() for name, future in started.items()}

@@ -9,7 +9,7 @@ from reelreach.functions.numbers import percent, whole_quotient
 from reelreach.functions.text import caseless
 from reelreach.operators.percentiles import top_percent_table
 from reelreach.operators.ranking import top_ranked
-from reelreach.operators.unseen import first_unseen
+from reelreach.operators.unseen import Chart
 from reelreach.plans.campaign.settings import DEFAULTS, CampaignSettings
 from reelreach.plans.relations import genre_links
 from reelreach.sources.shop import Shop
@@ -54,17 +54,18 @@ def film_popularity(facts: DataFrame) -> DataFrame:
     return facts.groupBy("film_id", "title", "movie_genre").agg(F.count("film_id").alias("total_rent"))
 
 
-def movie_recommendations(facts: DataFrame, favourites: DataFrame, settings: CampaignSettings = DEFAULTS) -> DataFrame:
+def genre_chart(facts: DataFrame, settings: CampaignSettings = DEFAULTS) -> Chart:
+    """Each genre's rented films in the order in which they are offered."""
+    films = film_popularity(facts).withColumnsRenamed({"title": "movie", "total_rent": "total_watched"})
+    by_rentals = F.desc if settings.most_rented_first else F.asc
+    return Chart(films, "movie_genre", {"total_watched": by_rentals, "movie": F.asc})
+
+
+def movie_recommendations(
+    chart: Chart, facts: DataFrame, favourites: DataFrame, settings: CampaignSettings = DEFAULTS
+) -> DataFrame:
     """Unseen films in each favourite genre; films with equal counts and titles share a number."""
-    offers = first_unseen(
-        requests=favourites.select("customer_id", "movie_genre", "genre_rank"),
-        chart=film_popularity(facts).withColumnsRenamed({"title": "movie", "total_rent": "total_watched"}),
-        seen=facts,
-        shelf="movie_genre",
-        order={"total_watched": F.desc if settings.most_rented_first else F.asc, "movie": F.asc},
-        k=settings.films_per_genre,
-        name="recomendation_order",
-    )
+    offers = chart.first_unseen(favourites.drop("total_rent"), facts, settings.films_per_genre, "recomendation_order")
     return offers.select(
         "customer_id", "movie_genre", "genre_rank", "movie", "film_id", "recomendation_order", "total_watched"
     )

@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelreach.operators.ranking import with_position
+from reelreach.operators.joins import splittable
+from reelreach.operators.ranking import number_rows
 from reelreach.plans import relations
 from reelreach.plans.campaign import actors, genres
 from reelreach.session import concurrently
-from reelreach.sources.scratch import materialize
+from reelreach.sources.scratch import materialize, materialize_all
 from reelreach.sources.shop import Shop
 
 SCORE_LEVELS = 5
@@ -72,19 +73,44 @@ def genre_affinity(spark: SparkSession, source: str) -> DataFrame:
 def actor_fan_base(spark: SparkSession, source: str) -> DataFrame:
     """Size each actor's audience and count the customers whose favourite they are."""
     shop = Shop(spark, source)
-    roles = relations.film_credits(shop)
-    tallies = materialize(actors.actor_tallies(shop.where_rentals(F.col("customer_id").isNotNull())), "actor-tallies")
-    rentals = relations.film_rentals(shop).join(roles, "film_id").select("actor_id", "rental_id").distinct()
-    counted = {
-        "films": roles,
-        "rentals": rentals,
-        "customers": tallies,
-        "fans": actors.leading_actors(tallies, shop.actor),
-    }
+    known_customers = shop.where_rentals(F.col("customer_id").isNotNull())
+    roles, rented, tallies = materialize_all(
+        roles=relations.film_credits(shop),
+        rented=relations.film_rentals(shop).select("rental_id", "film_id").distinct(),
+        tallies=actors.actor_tallies(known_customers),
+    )
+
+    def per_actor(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("actor_id").agg(F.count("*").alias(name))
+
+    figures = [
+        per_actor(roles, "films"),
+        _distinct_rentals_per_actor(rented, roles),
+        per_actor(tallies, "customers"),
+        per_actor(actors.leading_actors(tallies, shop.actor), "fans"),
+    ]
     report = shop.actor.select("actor_id")
-    for name, rows in counted.items():
-        report = report.join(rows.groupBy("actor_id").agg(F.count("*").alias(name)), "actor_id", "left")
-    return report.fillna(0, list(counted))
+    for figure in figures:
+        report = report.join(figure, "actor_id", "left")
+    return report.fillna(0)
+
+
+def _distinct_rentals_per_actor(rented: DataFrame, roles: DataFrame) -> DataFrame:
+    """``actor_id, rentals`` from distinct ``rental_id, film_id`` rows, without multiplying them by the casts.
+
+    An actor's films can share a rental only if a correction has moved it from one to another. So the
+    films' counts are added up, and only the few corrected rentals are checked for counting twice.
+    """
+    by_film = splittable(rented.groupBy("film_id").count()).join(roles, "film_id").select("actor_id", "count")
+    corrected = rented.groupBy("rental_id").count().where(F.col("count") > 1)
+    counted_again = (
+        rented.join(splittable(corrected), "rental_id", "left_semi")
+        .join(roles, "film_id")
+        .groupBy("actor_id", "rental_id")
+        .agg((1 - F.count("*")).alias("count"))
+        .drop("rental_id")
+    )
+    return by_film.union(counted_again).groupBy("actor_id").agg(F.sum("count").alias("rentals"))
 
 
 def customer_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -112,7 +138,7 @@ def _quantile_score(profiles: DataFrame, column: str) -> Column:
     known = profiles.where(F.col(column).isNotNull()).select("customer_id", column)
     total = known.count()
     ends = [-(-level * total // SCORE_LEVELS) for level in range(1, SCORE_LEVELS)]
-    ranked = with_position(known, [], {column: F.asc, "customer_id": F.asc})
+    ranked = number_rows(known, {column: F.asc, "customer_id": F.asc})
     # As text, a time without a zone makes the way to Python and back without being given one.
     cuts = dict(ranked.where(F.col("position").isin(ends)).select("position", F.col(column).cast("string")).collect())
     data_type = profiles.schema[column].dataType

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelreach.functions.vectors import elementwise
 from reelreach.operators.joins import splittable
 from reelreach.plans import relations
-from reelreach.session import concurrently
-from reelreach.sources.scratch import materialize
+from reelreach.sources.scratch import materialize, materialize_all
 from reelreach.sources.shop import Shop
 
 # An actor or customer is trusted as if they had this many more films, of no known genre.
@@ -34,10 +31,9 @@ def missing_genre_prediction(spark: SparkSession, source: str) -> DataFrame:
     shop = Shop(spark, source)
     by_customers = relations.seen_films(shop).select("film_id", F.lit(False), "customer_id")
     by_actors = relations.film_credits(shop).select("film_id", F.lit(True), "actor_id")
-    witnessed, labels = concurrently(
-        spark,
-        partial(materialize, by_customers.union(by_actors).toDF("film_id", "is_actor", "witness"), "witnesses"),
-        partial(materialize, relations.film_genres(shop), "labels"),
+    witnessed, labels = materialize_all(
+        witnesses=by_customers.union(by_actors).toDF("film_id", "is_actor", "witness"),
+        labels=relations.film_genres(shop),
     )
     # One entry per genre; all vectors below have their elements in this order.
     sizes = dict(sorted(labels.groupBy("movie_genre").count().collect()))

@@ -28,20 +28,24 @@ def source_validation(spark: SparkSession, source: str) -> DataFrame:
 def _profile(shop: Shop, name: str) -> DataFrame:
     """All figures of one table from a single scan, as one row per column."""
     columns, parents = SCHEMAS[name].names, FOREIGN_KEYS.get(name, {})
-    rows = shop.table(name)
+    rows = shop.table(name).groupBy(columns).count()
     for column, parent in parents.items():
         rows = rows.join(shop.table(parent).select(column, F.lit(True).alias(f"{column}_found")), column, "left")
 
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
     def figures(column: str) -> Column:
-        orphans = F.count(column) - F.count(f"{column}_found") if column in parents else F.lit(None).cast("long")
+        all_rows = rows_where(F.lit(True))
+        is_orphan = F.col(column).isNotNull() & F.col(f"{column}_found").isNull()
         return F.struct(
             F.lit(name).alias("table_name"),
             F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count_distinct(F.struct(*columns))).alias("repeated_rows"),
-            (F.count("*") - F.count(column)).alias("null_rows"),
+            all_rows.alias("row_count"),
+            (all_rows - F.count("*")).alias("repeated_rows"),
+            rows_where(F.col(column).isNull()).alias("null_rows"),
             F.count_distinct(column).alias("distinct_values"),
-            orphans.alias("orphan_rows"),
+            (rows_where(is_orphan) if column in parents else F.lit(None).cast("long")).alias("orphan_rows"),
         )
 
     return rows.agg(F.array(*map(figures, columns)).alias("columns")).select(F.inline("columns"))

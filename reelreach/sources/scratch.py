@@ -9,9 +9,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelreach.session import concurrently
 from reelreach.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -40,3 +42,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_folder(spark, label)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(**tables: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables side by side, each labelled with its keyword."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, *[partial(materialize, rows, label) for label, rows in tables.items()])

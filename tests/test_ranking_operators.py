@@ -9,13 +9,21 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelreach.operators.percentiles import top_percent_table
-from reelreach.operators.ranking import sort_columns, top_ranked, with_position
-from reelreach.operators.unseen import first_unseen
+from reelreach.operators.ranking import number_rows, sort_columns, top_ranked, with_position
+from reelreach.operators.unseen import Chart
+from reelreach.session import session_settings
 from tests.comparing import assert_same_rows, sorted_rows
 
 ORDER = {"rentals": F.desc, "title": F.asc}
 
 
+@pytest.fixture(autouse=True)
+def several_slices(spark):
+    """Left alone, Spark would put these few rows into a single slice."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="module")
 def chart(spark):
     """Films on a large, a small and a null shelf, with nulls and with one tie that fills several slices."""
@@ -44,6 +52,12 @@ def test_with_position_equals_dense_rank(chart, group, spread_ties_by):
     assert_same_rows(actual, chart.withColumn("position", expected))
 
 
+def test_number_rows_equals_row_number(chart):
+    order = {**ORDER, "film_id": F.asc}
+    expected = F.row_number().over(Window.orderBy(*sort_columns(order)))
+    assert_same_rows(number_rows(chart, order), chart.withColumn("position", expected))
+
+
 def test_weighted_percent_rank_equals_repeating_the_rows(chart):
     rows = chart.dropna(subset="rentals").withColumn("weight", 1 + F.col("film_id") % 2)
     repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "weight")))
@@ -52,8 +66,8 @@ def test_weighted_percent_rank_equals_repeating_the_rows(chart):
     assert_same_rows(actual, repeated.select("shelf", "rentals", share).distinct())
 
 
-@pytest.mark.parametrize(("k", "page_size"), [(3, 3), (3, 8), (1, 1), (3, 1000)])
-def test_first_unseen_equals_ranking_every_candidate(spark, chart, k, page_size):
+@pytest.mark.parametrize(("k", "page_size", "few_requests"), [(3, 2, 0), (3, 8, 0), (3, 8, 99), (1, 1, 0), (3, 999, 0)])
+def test_the_shortlist_holds_the_best_of_all_unseen_films(spark, chart, k, page_size, few_requests):
     draw = random.Random(5)
     appetites = {None: 0.9, 1: 0.0, 2: 0.3, 3: 0.8, 4: 0.95, 5: 0.99, 6: 1.0}
     films = chart.select("shelf", "film_id").collect()
@@ -64,5 +78,6 @@ def test_first_unseen_equals_ranking_every_candidate(spark, chart, k, page_size)
 
     candidates = requests.join(chart, "shelf").join(seen, seen.columns, "left_anti")
     expected = top_ranked(candidates, requests.columns, ORDER, k)
-    actual = first_unseen(requests, chart, seen, "shelf", ORDER, k, page_size=page_size)
+    shortlist = Chart(chart, "shelf", ORDER, page_size).shortlist(requests, seen, k, few_requests)
+    actual = top_ranked(shortlist, requests.columns, ORDER, k)
     assert_same_rows(actual, expected.select(actual.columns))
