@@ -20,7 +20,7 @@ from reelreach.operators.joins import splittable
 from reelreach.sources.scratch import materialize, materialize_all
 
 # The number of customers, and of copies, that one task is dealt on average.
-TABLE_SIZE = 20_000
+TABLE_SIZE = 4096
 
 _OFFER = "customer_id long, film_id long, inventory_id long, shelf string"
 

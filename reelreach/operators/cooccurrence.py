@@ -5,22 +5,27 @@ exact and every group counts, yet a giant group is not expanded into its pairs:
 
 * A pair that has to share ``n`` groups still meets in one of them after each item has withdrawn from
   its ``n - 1`` largest (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006). So items withdraw
-  from the giants, and the giants that a pair shares are read off two short arrays afterwards.
+  from the giants, and the giants that a pair shares are read off the two items afterwards.
 * What remains of a large group is cut into tiles, so no row or task holds more than a tile of it.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reelreach.operators.joins import splittable
 from reelreach.session import concurrently, shuffle_partitions
 from reelreach.sources.scratch import materialize
 
 _PAIR = ["item", "other"]
+# Arrays of partners unfold into many more rows, so they are spread over more tasks than usual.
+_UNFOLDING = 4
 
 
 class Limits(NamedTuple):
@@ -28,18 +33,33 @@ class Limits(NamedTuple):
 
     Attributes:
         tile: A group with more members is large, and is cut into tiles of about this side.
-        giants: How many of the largest large groups items withdraw from.
+        giants: How many of the largest large groups are giants, at most 64.
         groups_per_task: An item in more groups is salted while its partners are counted.
     """
 
     tile: int = 1024
-    giants: int = 32
+    giants: int = 64
     groups_per_task: int = 16_384
 
 
 LIMITS = Limits()
 
 
+class _Side(NamedTuple):
+    """Members after each item has withdrawn from its largest giants.
+
+    Attributes:
+        pairing: The remaining ``group, item`` rows, flagged ``giant`` or not.
+        giants: For the items of giants, all of their ``giants``, the largest first, the same as ``bits``,
+            and the ``size`` of the largest. None if no group is large.
+        has_large_groups: Whether a group in ``pairing`` can exceed a tile.
+    """
+
+    pairing: DataFrame
+    giants: DataFrame | None = None
+    has_large_groups: bool = False
+
+
 def pair_counts(members: DataFrame, min_shared: int, limits: Limits = LIMITS) -> DataFrame:
     """``item, other, shared`` for all ``item < other`` that share at least ``min_shared`` groups.
 
@@ -47,35 +67,32 @@ def pair_counts(members: DataFrame, min_shared: int, limits: Limits = LIMITS) ->
     groups' members as arrays, counts its partners in place and keeps those that qualify.
     """
     spark = members.sparkSession
-    large, busy = concurrently(
-        spark,
-        partial(_oversized, members, "group", limits.tile),
-        partial(_oversized, members, "item", limits.groups_per_task),
+    busy = _oversized(members, "item", limits.groups_per_task)
+    side, unsalted = concurrently(
+        spark, lambda: _withdraw(members, _giant_groups(members, limits), min_shared - 1, limits), busy.isEmpty
     )
-    pairing, giants = _withdraw(members, large, min_shared - 1, limits)
-    items, others, tile = _tiled(pairing, pairing, large is not None, limits)
+    items, others, tile = _tiled(side.pairing, side.pairing, side.has_large_groups, limits)
     stripes = items.join(others.groupBy(*tile).agg(F.collect_list("other").alias("others")), tile)
     counter = ["item"]
-    if busy is not None:
+    if not unsalted:
         salts = F.ceil(F.col("size") / limits.groups_per_task)
-        stripes = stripes.join(busy, "item", "left").withColumn("salt", F.pmod(F.xxhash64("group"), salts))
+        stripes = stripes.join(materialize(busy, "busy-items"), "item", "left")
+        stripes = stripes.withColumn("salt", F.pmod(F.xxhash64("group"), salts))
         counter.append("salt")
 
     counts = (
         stripes.select(*counter, "giant", "others")
-        .repartition(shuffle_partitions(spark), *counter)
+        .repartition(_UNFOLDING * shuffle_partitions(spark), *counter)
         .withColumn("other", F.explode("others"))
         .where(F.col("item") < F.col("other"))
         .groupBy(*counter, "other")
-        .agg(F.count_if(~F.col("giant")).alias("ordinary"))
+        .agg(F.count_if(~F.col("giant")).alias("ordinary"), F.lit(0).alias("in_giants"))
     )
-    if giants is None:
-        counts = counts.withColumn("in_giants", F.lit(0))
-    else:
-        counts = _with_shared_giants(counts, giants, giants, "left")
-        counts = counts.withColumn("in_giants", F.coalesce(F.array_size("shared_giants"), F.lit(0)))
+    if side.giants is not None:
+        shared_giants = F.coalesce(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))), F.lit(0))
+        counts = _with_giants(counts, side, side, "left").withColumn("in_giants", shared_giants)
     shared = F.col("ordinary") + F.col("in_giants")
-    if busy is not None:
+    if not unsalted:
         undecided = counts.where(F.col("salt").isNotNull() | (shared >= min_shared))
         counts = undecided.groupBy(*_PAIR, "in_giants").agg(F.sum("ordinary").alias("ordinary"))
     return counts.select(*_PAIR, shared.alias("shared")).where(F.col("shared") >= min_shared)
@@ -89,23 +106,19 @@ def pair_meetings(
     Rarer pairs may appear too; callers aggregate and filter. Pairs are ``item < other`` within
     ``members``, or, given ``other_members``, any item of the first table with any of the second.
     """
+    tables = [members] if other_members is None else [members, other_members]
+    giant_groups = _giant_groups(reduce(DataFrame.unionByName, tables), limits)
+    sides = [_withdraw(table, giant_groups, min_shared - 1, limits) for table in tables]
+    side, other_side = sides[0], sides[-1]
 
-    def prepare(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        return _withdraw(rows, large, min_shared - 1, limits)
-
-    both_sides = members if other_members is None else members.unionByName(other_members)
-    large = _oversized(both_sides, "group", limits.tile)
-    pairing, giants = prepare(members)
-    other_pairing, other_giants = (pairing, giants) if other_members is None else prepare(other_members)
-
-    items, others, tile = _tiled(pairing, other_pairing, large is not None, limits)
+    items, others, tile = _tiled(side.pairing, other_side.pairing, side.has_large_groups, limits)
     meetings = items.join(others, tile)
     if other_members is None:
         meetings = meetings.where(F.col("item") < F.col("other"))
-    if giants is None:
+    if side.giants is None:
         return meetings.select("group", *_PAIR)
-    in_giants = _with_shared_giants(meetings, giants, other_giants, "inner")
-    in_giants = in_giants.select(F.explode("shared_giants").alias("group"), *_PAIR).distinct()
+    shared_giant = F.explode(F.array_intersect("giants", "other_giants")).alias("group")
+    in_giants = _with_giants(meetings, side, other_side, "inner").select(shared_giant, *_PAIR).distinct()
     return meetings.where(~F.col("giant")).select("group", *_PAIR).unionByName(in_giants)
 
 
@@ -114,41 +127,44 @@ def partner_counts(members: DataFrame, limits: Limits = LIMITS) -> DataFrame:
 
     The members of an item's largest giant are counted by that group's size, not one by one.
     """
-    large = _oversized(members, "group", limits.tile)
-    pairing, giants = _withdraw(members, large, 1, limits)
-    items, others, tile = _tiled(pairing, members, large is not None, limits)
+    side = _withdraw(members, _giant_groups(members, limits), 1, limits)
+    items, others, tile = _tiled(side.pairing, members, side.has_large_groups, limits)
     pairs = items.join(others, tile).where(F.col("item") != F.col("other")).select(*_PAIR).distinct()
-    if giants is None:
+    if side.giants is None:
         return pairs.groupBy("item").agg(F.count("*").alias("partners"))
-    largest = F.get("giants", 0)
-    in_largest = F.array_contains("shared_giants", largest)
-    outside = _with_shared_giants(pairs, giants, giants, "left").where(~in_largest.eqNullSafe(True))
-    inside = giants.withColumn("group", largest).join(large, "group")
-    counted = outside.select("item", F.lit(1).alias("partners")).union(inside.select("item", F.col("size") - 1))
+    in_largest = F.array_contains("other_giants", F.get("giants", 0))
+    outside = _with_giants(pairs, side, side, "left").where(~in_largest.eqNullSafe(True))
+    counted = outside.select("item", F.lit(1).alias("partners")).union(side.giants.select("item", F.col("size") - 1))
     return counted.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
-def _oversized(members: DataFrame, column: str, limit: int) -> DataFrame | None:
-    """The values of ``column`` that have more than ``limit`` rows, with their ``size``; None if none has."""
-    sizes = members.groupBy(column).agg(F.count("*").alias("size")).where(F.col("size") > limit)
-    return None if sizes.isEmpty() else materialize(sizes, "oversized")
+def _oversized(members: DataFrame, column: str, limit: int) -> DataFrame:
+    return members.groupBy(column).agg(F.count("*").alias("size")).where(F.col("size") > limit)
 
 
-def _withdraw(
-    members: DataFrame, large: DataFrame | None, groups: int, limits: Limits
-) -> tuple[DataFrame, DataFrame | None]:
-    """Take each item out of its ``groups`` largest giants.
+def _giant_groups(members: DataFrame, limits: Limits) -> pa.Table:
+    """``group, size, place`` of the few largest of the large groups."""
+    largest = _oversized(members, "group", limits.tile).orderBy(F.desc("size"), "group").limit(limits.giants).toArrow()
+    return largest.append_column("place", pa.array(range(len(largest)), pa.int32()))
 
-    Returns the remaining rows, flagged ``giant`` or not, and each item's ``giants``, the largest first.
-    """
-    if large is None:
-        return members.withColumn("giant", F.lit(False)), None
-    giant_groups = F.broadcast(large.orderBy(F.desc("size"), "group").limit(limits.giants))
-    by_size = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
-    giants = materialize(members.join(giant_groups, "group").groupBy("item").agg(by_size.alias("giants")), "giants")
+
+def _withdraw(members: DataFrame, giant_groups: pa.Table, groups: int, limits: Limits) -> _Side:
+    """Take each item out of its ``groups`` largest giants."""
+    if len(giant_groups) == 0:
+        return _Side(members.withColumn("giant", F.lit(False)))
+    schema = StructType([members.schema["group"]]).add("size", "long").add("place", "integer")
+    few_giants = F.broadcast(members.sparkSession.createDataFrame(giant_groups, schema))
+    per_item = members.join(few_giants, "group").groupBy("item")
+    giants = per_item.agg(
+        F.sort_array(F.collect_list(F.struct("place", "group")))["group"].alias("giants"),
+        F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits"),
+        F.max("size").alias("size"),
+    )
+    giants = materialize(giants, "giants")
     kept = giants.select(F.explode(F.slice("giants", groups + 1, limits.giants)).alias("group"), "item")
-    ordinary = members.join(giant_groups, "group", "left_anti")
-    return ordinary.withColumn("giant", F.lit(False)).unionByName(kept.withColumn("giant", F.lit(True))), giants
+    ordinary = members.join(few_giants, "group", "left_anti")
+    pairing = ordinary.withColumn("giant", F.lit(False)).unionByName(kept.withColumn("giant", F.lit(True)))
+    return _Side(pairing, giants, has_large_groups=len(giant_groups) >= min(groups + 1, limits.giants))
 
 
 def _tiled(items: DataFrame, others: DataFrame, cut: bool, limits: Limits) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -162,8 +178,6 @@ def _tiled(items: DataFrame, others: DataFrame, cut: bool, limits: Limits) -> tu
 
     grids = bands(items, "item_bands").join(bands(others, "other_bands"), "group")
     grids = materialize(grids.where(F.greatest("item_bands", "other_bands") > 1), "grids")
-    if grids.isEmpty():
-        return items, others, ["group"]
     tile = ["group", "item_band", "other_band"]
 
     def spread(rows: DataFrame, own: str, opposite: str) -> DataFrame:
@@ -177,7 +191,7 @@ def _tiled(items: DataFrame, others: DataFrame, cut: bool, limits: Limits) -> tu
     return spread(items, "item", "other"), spread(others, "other", "item"), tile
 
 
-def _with_shared_giants(pairs: DataFrame, giants: DataFrame, other_giants: DataFrame, how: str) -> DataFrame:
-    """Adds the item's ``giants`` and the ``shared_giants`` that hold both items of the pair."""
-    both = pairs.join(giants, "item", how).join(other_giants.toDF("other", "other_giants"), "other", how)
-    return both.withColumn("shared_giants", F.array_intersect("giants", "other_giants"))
+def _with_giants(pairs: DataFrame, side: _Side, other_side: _Side, how: str) -> DataFrame:
+    """Adds ``giants, bits`` of the item and ``other_giants, other_bits`` of the other."""
+    others = other_side.giants.select("item", "giants", "bits").toDF("other", "other_giants", "other_bits")
+    return pairs.join(side.giants, "item", how).join(others, "other", how)

@@ -19,6 +19,8 @@ from reelreach.sources.table_store import TableStore
 
 # Iterations chained into one plan before the result is stored.
 _ITERATIONS_PER_PLAN = 5
+# While the hashes stay the same, a large cluster has a low one and swallows all its neighbours at once.
+_MERGES_PER_SEED = 5
 
 
 def connected_components(members: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def connected_components(members: DataFrame) -> DataFrame:
     with the lowest hash. The graph shrinks by a constant factor each time, so even a long chain takes a
     logarithmic number of steps.
     """
-    anchors = members.groupBy("group").agg(F.min("item").alias("other"))
+    anchors = members.groupBy("group").agg(F.min_by("item", F.xxhash64(F.lit(0), "item")).alias("other"))
     links = members.join(splittable(anchors), "group")
     merges = []
     while True:
@@ -38,7 +40,7 @@ def connected_components(members: DataFrame) -> DataFrame:
             break
         ends = F.array("item", "other")
         options = links.select(ends.alias("ends"), F.explode(ends).alias("item")).withColumn("option", F.explode("ends"))
-        chosen = F.min_by("option", F.xxhash64(F.lit(len(merges)), "option"))
+        chosen = F.min_by("option", F.xxhash64(F.lit(len(merges) // _MERGES_PER_SEED), "option"))
         merge = options.groupBy("item").agg(chosen.alias("component"))
         merges.append(merge)
         links = (
