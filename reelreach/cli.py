@@ -20,6 +20,7 @@ from reelreach.plans.maintenance.monthly_facts import add_to_months
 from reelreach.plans.maintenance.rentals import upsert_rentals
 from reelreach.plans.offers.supply import offered_films
 from reelreach.session import build_session
+from reelreach.sources.merged_table import BatchOrderError
 from reelreach.sources.schemas import SCHEMAS
 from reelreach.sources.shop import Shop, SourceError
 from reelreach.sources.table_store import TableStore
@@ -149,7 +150,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.action(build_session(f"reelreach {args.command}"), args)
-    except (SourceError, StageOrderError, UsageError) as error:
+    except (BatchOrderError, SourceError, StageOrderError, UsageError) as error:
         print(f"reelreach: {error}", file=sys.stderr)
         return 1
     return 0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from reelreach.plans.affinity import baskets, costars, shared_audiences
 from reelreach.plans.campaign import jobs as campaign
-from reelreach.plans.delivery import mailing
+from reelreach.plans.delivery import experiment, mailing
 from reelreach.plans.insights import audiences, catalog, estimates, tastes
 from reelreach.plans.maintenance import campaign_rows, genre_counts, monthly_facts, rentals
 from reelreach.plans.models import demand, film_genres, lapses, segments, taste_vectors
@@ -39,12 +39,14 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         campaign.wide_category_recommendations,
         campaign.wide_actor_recommendations,
         campaign.top_category_preview,
+        campaign.final_output_preview,
         campaign.popular_movie_recommendations,
         campaign.top_category_caseless,
     ],
     "delivery": [
         mailing.campaign_export,
-        mailing.campaign_control_group,
+        experiment.campaign_control_group,
+        experiment.campaign_uplift,
     ],
     "quality": [
         source_checks.source_validation,
@@ -63,17 +65,20 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         audiences.audience_segments,
         audiences.actor_fan_base,
         audiences.customer_profile,
+        audiences.cohort_retention,
         audiences.genre_affinity,
         catalog.title_case,
         catalog.film_popularity,
         catalog.catalog_coverage,
         catalog.monthly_genre_charts,
+        catalog.trending_films,
         estimates.approx_genre_reach,
         estimates.approx_genre_thresholds,
         estimates.approx_hit_films,
     ],
     "offers": [
         fallback.fallback_recommendations,
+        fallback.completed_offers,
         random_walks.random_walk_recommendations,
         supply.unseen_film_supply,
         supply.recommendation_stock_pressure,

@@ -63,7 +63,9 @@ def _with_prospects(customers: DataFrame, copies: DataFrame, films: DataFrame, b
         counted = rows.join(splittable(options), "shelf").join(splittable(bars), ["shelf", key], "left")
         return counted.where(~F.col("bars").eqNullSafe(F.col("options"))).select(*rows.columns)
 
-    return materialize_all(waiting=hopeful(customers, "customer_id", films), copies=hopeful(copies, "film_id", customers))
+    return materialize_all(
+        waiting=hopeful(customers, "customer_id", films), copies=hopeful(copies, "film_id", customers)
+    )
 
 
 def _deal(customers: DataFrame, copies: DataFrame, barred: DataFrame, seed: int, table_size: int) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelreach.operators.joins import splittable
 from reelreach.session import concurrently, shuffle_partitions
 from reelreach.sources.scratch import materialize
 

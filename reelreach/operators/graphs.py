@@ -38,10 +38,8 @@ def connected_components(members: DataFrame) -> DataFrame:
         links = materialize(links.where(F.col("item") != F.col("other")).select(*pair).distinct(), "links")
         if links.isEmpty():
             break
-        ends = F.array("item", "other")
-        options = links.select(ends.alias("ends"), F.explode(ends).alias("item")).withColumn("option", F.explode("ends"))
-        chosen = F.min_by("option", F.xxhash64(F.lit(len(merges) // _MERGES_PER_SEED), "option"))
-        merge = options.groupBy("item").agg(chosen.alias("component"))
+        chosen = F.min_by("neighbour", F.xxhash64(F.lit(len(merges) // _MERGES_PER_SEED), "neighbour"))
+        merge = _neighbourhoods(links).groupBy("item").agg(chosen.alias("component"))
         merges.append(merge)
         links = (
             links.join(splittable(merge), "item")
@@ -113,9 +111,7 @@ def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
     ``links`` has ``item, other`` in either or both directions. All items vote at once, they start with
     their own id, and ties go to the smallest label.
     """
-    ends = F.array("item", "other")
-    voters = links.select(ends.alias("ends"), F.explode(ends).alias("item")).select("item", F.explode("ends"))
-    voters = materialize(voters.toDF("item", "voter").distinct(), "voters")
+    voters = materialize(_neighbourhoods(links).toDF("item", "voter").distinct(), "voters")
     labels = voters.where(F.col("item") == F.col("voter")).toDF("item", "label")
     for iteration in range(1, iterations + 1):
         votes = voters.join(splittable(labels.toDF("voter", "label")), "voter").groupBy("item", "label").count()
@@ -123,3 +119,9 @@ def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
         if iteration % _ITERATIONS_PER_PLAN == 0:
             labels = materialize(labels, "labels")
     return labels
+
+
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """``item, neighbour`` in both directions of each link, and with each end as its own neighbour."""
+    ends = F.array("item", "other")
+    return links.select(F.explode(ends).alias("item"), F.explode(ends).alias("neighbour"))

@@ -83,7 +83,8 @@ class Chart:
         pages = self._with_depth(requests, seen, k).select(
             *requests.columns, F.explode(F.sequence(F.lit(0), last_page)).alias("_page")
         )
-        return pages.repartition(shuffle_partitions(pages.sparkSession)).join(paged, [self.shelf, "_page"]).drop("_page")
+        spread = pages.repartition(shuffle_partitions(pages.sparkSession), *self._key, "_page")
+        return spread.join(paged, [self.shelf, "_page"]).drop("_page")
 
 
 def first_unseen_overall(customers: DataFrame, films: DataFrame, seen: DataFrame, order: Order, k: int) -> DataFrame:

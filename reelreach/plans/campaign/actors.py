@@ -93,7 +93,8 @@ def actor_recommendations(
     Tied favourites share one ranking, whose first places are among the first places of the single actors.
     """
     name = fill_in("{first_name} {last_name}").alias("name")
+    requests = favourites.select("customer_id", "actor_id", name, "total_rent")
     excluded = _seen_or_offered(facts, genre_offers).join(favourites, "customer_id")
-    films = chart.shortlist(favourites.select("customer_id", "actor_id", name, "total_rent"), excluded, settings.actor_films)
+    films = chart.shortlist(requests, excluded, settings.actor_films)
     offers = top_ranked(films, ["customer_id"], chart.order, settings.actor_films, "actor_rank")
     return offers.select("customer_id", "name", "total_rent", "title", "film_id", "actor_id", "actor_rank")

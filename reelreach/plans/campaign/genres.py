@@ -49,6 +49,12 @@ def top_category(counts: DataFrame, settings: CampaignSettings = DEFAULTS) -> Da
     return top_ranked(counts, ["customer_id"], order, settings.favourite_genres, "genre_rank")
 
 
+def first_genres(shop: Shop) -> DataFrame:
+    """``customer_id, movie_genre``: each known customer's favourite genre, which may be the null genre."""
+    favourites = top_category(genre_count(movie_table(shop).where(F.col("customer_id").isNotNull())))
+    return favourites.where(F.col("genre_rank") == 1).select("customer_id", "movie_genre")
+
+
 def film_popularity(facts: DataFrame) -> DataFrame:
     """Rentals per film and genre: the chart that genre offers are drawn from."""
     return facts.groupBy("film_id", "title", "movie_genre").agg(F.count("film_id").alias("total_rent"))

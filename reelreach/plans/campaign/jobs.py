@@ -97,6 +97,13 @@ def top_category_preview(spark: SparkSession, source: str, target: str | None =
     return store.preview("top_category", ["customer_id", "genre_rank"], rows)
 
 
+def final_output_preview(spark: SparkSession, source: str, target: str | None = None, rows: int = 5) -> DataFrame:
+    """Store the campaign table and show its first rows by customer, for proofreading."""
+    store = TableStore(spark, target)
+    _stored("final_output", spark, source, store.target)
+    return store.preview("final_output", ["customer_id"], rows)
+
+
 def insight_genre_1(spark: SparkSession, source: str, settings: CampaignSettings = DEFAULTS) -> DataFrame:
     """Write the sentence about each customer's favourite genre."""
     insights = _stored("first_category_insights", spark, source, settings=settings)

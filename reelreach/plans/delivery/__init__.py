@@ -1 +1 @@
-"""Getting a finished campaign out of the door."""
+"""Getting a finished campaign out of the door and measuring what it did."""

@@ -1,17 +1,11 @@
-"""The files for the mailing system, and the customers held back to measure the campaign against."""
+"""The files for the mailing system."""
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelreach.operators.ranking import number_rows
-from reelreach.plans.campaign import genres
 from reelreach.plans.campaign.build import build_tables
 from reelreach.sources.csv_files import read_csv, write_csv
-from reelreach.sources.scratch import materialize
 from reelreach.sources.shop import Shop
 from reelreach.sources.table_store import TableStore
 
@@ -22,20 +16,3 @@ def campaign_export(spark: SparkSession, source: str, target: str | None = None)
     path = TableStore(spark, target).path("campaign_export")
     write_csv(messages, path, folder_by="first_genre")
     return read_csv(spark, path, messages.schema)
-
-
-def campaign_control_group(spark: SparkSession, source: str, seed: int = 0, one_in: int = 10) -> DataFrame:
-    """Hold back one in ``one_in`` customers of each favourite genre, chosen at random by ``seed``.
-
-    The customers are lined up by genre, shuffled within it by a seeded hash, and every tenth is taken
-    from a random start. That meets each genre's quota to within one customer and gives everybody the
-    same chance, even in a genre with fewer than ten customers.
-    """
-    shop = Shop(spark, source).where_rentals(F.col("customer_id").isNotNull())
-    favourites = genres.top_category(genres.genre_count(genres.movie_table(shop))).where(F.col("genre_rank") == 1)
-    audience = favourites.select(
-        "customer_id", F.col("movie_genre").alias("first_genre"), F.xxhash64(F.lit(seed), "customer_id").alias("lot")
-    )
-    shuffled = number_rows(materialize(audience, "audience"), dict.fromkeys(["first_genre", "lot", "customer_id"], F.asc))
-    start = random.Random(seed).randrange(one_in)
-    return shuffled.select("customer_id", "first_genre", (F.col("position") % one_in == start).alias("in_control"))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelreach.functions.dates import month_of
 from reelreach.operators.joins import splittable
 from reelreach.operators.ranking import number_rows
 from reelreach.plans import relations
@@ -113,6 +114,16 @@ def _distinct_rentals_per_actor(rented: DataFrame, roles: DataFrame) -> DataFram
     return by_film.union(counted_again).groupBy("actor_id").agg(F.sum("count").alias("rentals"))
 
 
+def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Group customers by the month of their first rental and show what share rents in each later month."""
+    dated = Shop(spark, source).rental.dropna(subset=["customer_id", "rental_date"])
+    active = dated.select("customer_id", month_of("rental_date").alias("month")).distinct()
+    cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = cohorts.groupBy("cohort_month", months_since).agg(F.count("*").alias("customers"))
+    return counts.withColumn("share", F.col("customers") / F.max("customers").over(Window.partitionBy("cohort_month")))
+
+
 def customer_profile(spark: SparkSession, source: str) -> DataFrame:
     """Score every customer from 1 to 5 by how often and how recently they rent."""
     rentals = relations.film_rentals(Shop(spark, source), keep_unmatched=True).where(F.col("customer_id").isNotNull())

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelreach.functions import text
-from reelreach.functions.dates import month_of
+from reelreach.functions.dates import midnight, month_of
 from reelreach.operators.ranking import top_ranked
 from reelreach.plans import relations
 from reelreach.plans.campaign import genres
@@ -60,6 +62,38 @@ def monthly_genre_charts(spark: SparkSession, source: str, size: int = 10) -> Da
     )
 
 
+def trending_films(
+    spark: SparkSession,
+    source: str,
+    campaign_date: date = relations.CAMPAIGN_DATE,
+    days: int = 28,
+    earlier_periods: int = 6,
+    size: int = 5,
+) -> DataFrame:
+    """Find each genre's films whose rentals in the last ``days`` rose most above their usual level.
+
+    The usual level is the mean of the periods before. ``surge`` is the excess in units of the chance
+    variation of a count, so neither a hit's small swing nor a rare film's second rental leads the list.
+    """
+    shop = relations.history(Shop(spark, source), campaign_date)
+    shop = shop.where_rentals(F.col("rental_date") >= midnight(campaign_date - timedelta(days * (earlier_periods + 1))))
+    is_recent = (F.col("rental_date") >= midnight(campaign_date - timedelta(days))).alias("is_recent")
+    counts = (
+        relations.film_rentals(shop)
+        .select("film_id", "rental_id", is_recent)
+        .distinct()
+        .groupBy("film_id")
+        .agg(
+            F.count_if("is_recent").alias("rentals"),
+            (F.count_if(~F.col("is_recent")) / earlier_periods).alias("usual_rentals"),
+        )
+    )
+    surge = (F.col("rentals") - F.col("usual_rentals")) / F.sqrt(F.col("usual_rentals") + 1)
+    rising = counts.withColumn("surge", surge).where(F.col("surge") > 0).join(relations.film_genres(shop), "film_id")
+    chart = top_ranked(rising, ["movie_genre"], {"surge": F.desc, "film_id": F.asc}, size)
+    return chart.select("movie_genre", "position", "film_id", "rentals", "usual_rentals", "surge")
+
+
 def catalog_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Show per genre how many films there are and how many are stocked, rented and offered by genre."""
     shop = Shop(spark, source)

@@ -27,7 +27,8 @@ def merge_genre_counts(batch: Shop, target: str, batch_id: int) -> DataFrame:
     """Add a batch's rentals to the target's ``genre_counts``; return it with what its last batch did."""
     table = MergedTable(batch.spark, f"{target}/genre_counts", _add_up)
     counts = genres.genre_count(genres.movie_table(batch))
-    table.merge(counts.withColumns({"batch_id": F.lit(batch_id).cast("long"), "batch_rent": counts.total_rent}), batch_id)
+    stamped = counts.withColumns({"batch_id": F.lit(batch_id).cast("long"), "batch_rent": F.col("total_rent")})
+    table.merge(stamped, batch_id)
 
     added = F.when(F.col("batch_id") == table.last_batch(), F.col("batch_rent")).otherwise(0)
     previous = F.col("total_rent") - added

@@ -1,4 +1,4 @@
-"""A genre for every film, judged by its cast and its audience."""
+"""A genre for every film, inferred from its cast and its audience."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def missing_genre_prediction(spark: SparkSession, source: str) -> DataFrame:
     film in proportion to their tallies. Big genres collect votes by chance, so votes are divided by the
     square root of the genre's size. ``confidence`` is the winner's share of the result.
 
-    A film's own genres are subtracted from every tally and size before it is judged, so each prediction
+    A film's own genres are subtracted from every tally and size before the vote, so each prediction
     is exactly that of a model trained without the film. A film without witnesses gets the commonest
     genre of the other films, with confidence 0.
     """
@@ -52,10 +52,10 @@ def missing_genre_prediction(spark: SparkSession, source: str) -> DataFrame:
         return F.struct(score.alias("score"), other_films.alias("other_films"), F.get(names, index).alias("genre"))
 
     standings = F.transform(F.lit(list(sizes.values())).cast("array<long>"), standing)
-    judged = films.join(_votes(witnessed, films, len(sizes)), "film_id", "left").withColumn("standings", standings)
+    voted = films.join(_votes(witnessed, films, len(sizes)), "film_id", "left").withColumn("standings", standings)
     winner = F.array_max("standings")
     all_scores = F.aggregate("standings.score", F.lit(0.0), lambda total, score: total + score)
-    return judged.select(
+    return voted.select(
         "film_id",
         (F.col("own_total") > 0).alias("has_genre"),
         winner["genre"].alias("predicted_genre"),

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelreach.functions.text import title_case
+from reelreach.operators.ranking import top_ranked
 from reelreach.operators.unseen import first_unseen_overall
 from reelreach.plans import relations
-from reelreach.sources.scratch import materialize
+from reelreach.plans.campaign.build import build_tables
+from reelreach.session import concurrently
+from reelreach.sources.scratch import materialize, materialize_all
 from reelreach.sources.shop import Shop
 
 
@@ -16,7 +22,45 @@ def fallback_recommendations(spark: SparkSession, source: str, films: int = 3) -
     shop = Shop(spark, source)
     rentals = relations.film_rentals(shop, keep_unmatched=True).select("customer_id", "rental_id", "film_id")
     rentals = materialize(rentals, "rentals")
-    chart = relations.rental_counts(rentals).join(shop.film, "film_id")
+    customers, chart = materialize_all(
+        customers=relations.customers(shop), chart=relations.rental_counts(rentals).join(shop.film, "film_id")
+    )
     order = {"rental_count": F.desc, "title": F.asc, "film_id": F.asc}
-    offers = first_unseen_overall(relations.customers(shop), chart, rentals, order, films)
+    offers = first_unseen_overall(customers, chart, rentals, order, films)
     return offers.select("customer_id", "position", "film_id", "title", "rental_count")
+
+
+def completed_offers(spark: SparkSession, source: str, films: int = 9) -> DataFrame:
+    """Give every customer nine different unseen films: the campaign's offers, topped up with hits.
+
+    The campaign can leave slots empty, offer a film under both genres or drop a customer. Here genre
+    offers come first, then actor offers, then the most rented films, each film where it first occurs.
+    Of films tied for one slot, the lowest id takes it.
+    """
+    shop = Shop(spark, source)
+    campaign, hits = concurrently(
+        spark,
+        partial(build_tables, shop, ["movie_recommendations", "actor_recommendations"]),
+        partial(fallback_recommendations, spark, source, films),
+    )
+    slots_by_rule = {
+        "genre": campaign["movie_recommendations"].withColumn("slot", F.array("genre_rank", "recomendation_order")),
+        "actor": campaign["actor_recommendations"].withColumn("slot", F.array("actor_rank")),
+        "hit": hits.withColumn("slot", F.array("position")),
+    }
+    candidates = [
+        rows.select("customer_id", "film_id", F.lit(rule).alias("source"), F.array_prepend("slot", turn).alias("slot"))
+        for turn, (rule, rows) in enumerate(slots_by_rule.items())
+    ]
+    distinct_films = (
+        reduce(DataFrame.union, candidates)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "source", "slot")
+        .agg(F.min("film_id").alias("film_id"))
+        .repartition("customer_id")
+        .groupBy("customer_id", "film_id")
+        .agg(F.min_by("source", "slot").alias("source"), F.min("slot").alias("slot"))
+    )
+    offers = top_ranked(distinct_films, ["customer_id"], {"slot": F.asc}, films)
+    printed = shop.film.withColumn("title", title_case("title"))
+    return offers.join(printed, "film_id").select("customer_id", "position", "film_id", "title", "source")

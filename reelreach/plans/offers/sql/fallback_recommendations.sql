@@ -1,15 +1,2 @@
--- A customer who has seen n films finds three unseen ones among the first n + 3 of the chart.
--- uses: rental_counts, seen_films
-WITH chart AS (
-    SELECT *, row_number() OVER (ORDER BY rental_count DESC, title NULLS FIRST, film_id) AS place
-    FROM rental_counts JOIN film USING (film_id)
-), reach AS (
-    SELECT customer_id, unnest(range(1, count(film_id) + 4)) AS place
-    FROM (SELECT DISTINCT customer_id FROM rental WHERE customer_id IS NOT NULL)
-    LEFT JOIN seen_films USING (customer_id)
-    GROUP BY customer_id
-)
-SELECT customer_id, (row_number() OVER (PARTITION BY customer_id ORDER BY place))::INT AS position,
-       film_id, title, rental_count
-FROM reach JOIN chart USING (place) ANTI JOIN seen_films USING (customer_id, film_id)
-QUALIFY position <= 3
+-- uses: unseen_hits
+SELECT * FROM unseen_hits WHERE position <= 3

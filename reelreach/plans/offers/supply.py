@@ -57,7 +57,8 @@ def recommendation_stock_pressure(spark: SparkSession, source: str) -> DataFrame
     return (
         demand.join(stock, "film_id")
         .join(shop.film, "film_id")
-        .select("film_id", "title", "genre_customers", "actor_customers", "copies", pressure.alias("customers_per_copy"))
+        .select("film_id", "title", "genre_customers", "actor_customers", "copies")
+        .withColumn("customers_per_copy", pressure)
     )
 
 
@@ -66,11 +67,10 @@ def stock_limited_offers(spark: SparkSession, source: str, offers: int = 3) -> D
 
     A customer gets fewer than ``offers`` only if every other film that would suit them is spoken for.
     """
-    shop = Shop(spark, source).where_rentals(F.col("customer_id").isNotNull())
-    favourites = genres.top_category(genres.genre_count(genres.movie_table(shop))).where(F.col("genre_rank") == 1)
+    shop = Shop(spark, source)
     shelf = F.col("movie_genre").alias("shelf")
     handed_out = allocate(
-        customers=favourites.select("customer_id", shelf, F.lit(offers).alias("wanted")).dropna(),
+        customers=genres.first_genres(shop).select("customer_id", shelf, F.lit(offers).alias("wanted")).dropna(),
         copies=shop.inventory.join(relations.film_genres(shop), "film_id").select("inventory_id", "film_id", shelf),
         barred=relations.seen_films(shop),
     )

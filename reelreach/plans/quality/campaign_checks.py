@@ -16,6 +16,7 @@ def audit(campaign: DataFrame, first_insights: DataFrame, facts: DataFrame, film
     messages = (
         campaign.groupBy("customer_id", "second_genre", *slots)
         .count()
+        .join(first_insights, "customer_id")
         .withColumn("titles", F.filter(F.array(*slots), lambda title: title != ""))
     )
     faults = {
@@ -26,7 +27,7 @@ def audit(campaign: DataFrame, first_insights: DataFrame, facts: DataFrame, film
         "not_above_average": F.col("average_comparison") <= 0,
     }
     problems = F.array_compact(F.array(*[F.when(applies, problem) for problem, applies in faults.items()]))
-    in_the_row = messages.join(first_insights, "customer_id").select("customer_id", F.explode(problems).alias("problem"))
+    in_the_row = messages.select("customer_id", F.explode(problems).alias("problem"))
 
     # Titles are cased once per film, and only the films that print like an offer meet the history.
     printed = film.select("film_id", title_case("title").alias("title"))

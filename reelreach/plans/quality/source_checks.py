@@ -51,7 +51,7 @@ def _profile(shop: Shop, name: str) -> DataFrame:
     return rows.agg(F.array(*map(figures, columns)).alias("columns")).select(F.inline("columns"))
 
 
-def judge_rentals(shop: Shop) -> DataFrame:
+def check_rentals(shop: Shop) -> DataFrame:
     """Every rental row with the first ``reason`` why it would spoil the campaign, null if there is none."""
 
     def films_in(rows: DataFrame, flag: str) -> DataFrame:
@@ -81,8 +81,8 @@ def rental_quarantine(spark: SparkSession, source: str, target: str | None = Non
     Both parts are written in one pass, to ``checked_rentals/status=accepted`` and ``status=quarantined``.
     """
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    judged = judge_rentals(Shop(spark, source)).withColumn("status", status)
-    stored = TableStore(spark, target).write("checked_rentals", judged, partition_by=["status"])
+    checked = check_rentals(Shop(spark, source)).withColumn("status", status)
+    stored = TableStore(spark, target).write("checked_rentals", checked, partition_by=["status"])
     return stored.where(F.col("status") == "quarantined").drop("status")
 
 

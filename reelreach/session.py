@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash instead of sorting wherever every partition of one side has proved small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A campaign run has more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column expression slows down building large plans.

@@ -1,9 +1,9 @@
-"""Small folder operations on any file system that the cluster's Hadoop settings can reach."""
+"""Small file and folder operations on any file system that the cluster's Hadoop settings can reach."""
 
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -42,3 +42,9 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that skips minimum and maximum for text columns: no table is sorted by text, so they prune nothing."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    return rows.write.options(**{f"parquet.column.statistics.enabled#{name}": False for name in texts})

@@ -40,7 +40,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(path)
+    files.parquet_writer(rows).mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

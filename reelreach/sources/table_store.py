@@ -33,7 +33,7 @@ class TableStore:
         self, name: str, rows: DataFrame, stamp: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Replace the table with ``rows`` and return it as stored."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = files.parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self.path(name))
         if stamp is not None:
             files.touch(self.spark, self._marker(name, stamp))

@@ -9,7 +9,10 @@ from __future__ import annotations
 import duckdb
 from pyspark.sql import DataFrame
 
-from tests.comparing import connect
+from reelreach.plans.delivery.experiment import control_group
+from reelreach.plans.relations import CAMPAIGN_DATE, history
+from reelreach.sources.shop import Shop
+from tests.comparing import assert_same_rows, connect
 
 ENOUGH_TO_LEARN = 1000
 
@@ -54,9 +57,28 @@ def campaign_control_group(source: str, result: DataFrame) -> None:
     _never(db, "SELECT first_genre FROM result GROUP BY ALL HAVING abs(count_if(in_control) - count(*) / 10) >= 1")
 
 
+def campaign_uplift(source: str, result: DataFrame) -> None:
+    groups = control_group(history(Shop(result.sparkSession, source), CAMPAIGN_DATE))
+    expected = connect(source, groups=groups).sql("""
+        SELECT first_genre,
+               count(mailed), count(held_back), avg(mailed), avg(held_back), avg(mailed) - avg(held_back),
+               sqrt(var_samp(mailed) / count(mailed) + var_samp(held_back) / count(held_back))
+        FROM (
+            SELECT first_genre,
+                   if(in_control, NULL, count(DISTINCT rental_id)) AS mailed,
+                   if(in_control, count(DISTINCT rental_id), NULL) AS held_back
+            FROM groups
+            LEFT JOIN (FROM rental WHERE rental_date >= '2025-10-01' AND rental_date < '2025-10-31') USING (customer_id)
+            GROUP BY customer_id, first_genre, in_control
+        )
+        GROUP BY first_genre
+    """)
+    assert_same_rows(result, expected.to_arrow_table())
+
+
 def approx_genre_reach(source: str, result: DataFrame) -> None:
     db = connect(source, "exact_genre_reach", result=result)
-    _equal(db, "SELECT movie_genre, rental_month FROM result", "SELECT movie_genre, rental_month FROM exact_genre_reach")
+    _equal(db, "SELECT * EXCLUDE (customers) FROM result", "SELECT * EXCLUDE (customers) FROM exact_genre_reach")
     _never(
         db,
         """FROM result r JOIN exact_genre_reach e
@@ -136,8 +158,10 @@ def learned_film_recommendations(source: str, result: DataFrame) -> dict[str, fl
     _never(db, "FROM result SEMI JOIN past USING (customer_id, film_id)", "FROM result ANTI JOIN past USING (film_id)")
     if _value(db, "SELECT count(DISTINCT customer_id) FROM past") < ENOUGH_TO_LEARN:
         return None
-    outcome = "SELECT count(later.film_id), count(DISTINCT o.film_id) FROM {} o LEFT JOIN later USING (customer_id, film_id)"
-    (hits, films), (popular_hits, popular_films) = (db.sql(outcome.format(t)).fetchall()[0] for t in ("result", "popular"))
+    outcome = """SELECT count(later.film_id), count(DISTINCT offer.film_id)
+                 FROM {} offer LEFT JOIN later USING (customer_id, film_id)"""
+    [(hits, films)] = db.sql(outcome.format("result")).fetchall()
+    [(popular_hits, popular_films)] = db.sql(outcome.format("popular")).fetchall()
     assert hits > popular_hits
     assert films >= 3 * popular_films
     return {"hits_against_popular": hits / popular_hits, "films_against_popular": films / popular_films}
@@ -165,7 +189,8 @@ def learned_similar_films(source: str, result: DataFrame) -> dict[str, float] |
     by_chance = _value(
         db,
         """WITH mixes AS (SELECT categories, count(*) AS n FROM known GROUP BY ALL)
-           SELECT sum(list_has_any(a.categories, b.categories)::INT * a.n * b.n) / sum(a.n * b.n) FROM mixes a, mixes b""",
+           SELECT sum(list_has_any(a.categories, b.categories)::INT * a.n * b.n) / sum(a.n * b.n)
+           FROM mixes a, mixes b""",
     )
     assert among_neighbours >= 3 * by_chance
     return {"shared_category_against_chance": among_neighbours / by_chance}
@@ -177,15 +202,20 @@ def taste_clusters(source: str, result: DataFrame) -> dict[str, float] | None:
         CREATE TABLE counts AS FROM genre_count WHERE customer_id IS NOT NULL AND movie_genre IS NOT NULL;
         CREATE TABLE shares AS
         SELECT *, coalesce(total_rent, 0) / sum(total_rent) OVER (PARTITION BY customer_id) AS share
-        FROM result CROSS JOIN (SELECT DISTINCT movie_genre FROM counts) LEFT JOIN counts USING (customer_id, movie_genre);
+        FROM result CROSS JOIN (SELECT DISTINCT movie_genre FROM counts)
+        LEFT JOIN counts USING (customer_id, movie_genre);
         CREATE TABLE gaps AS
         SELECT customer_id, distance,
                share - avg(share) OVER (PARTITION BY segment, movie_genre) AS from_segment,
                share - avg(share) OVER (PARTITION BY movie_genre) AS from_everybody
         FROM shares;
     """)
-    _equal(db, "SELECT customer_id FROM result WHERE segment BETWEEN 0 AND 7", "SELECT DISTINCT customer_id FROM counts")
-    _never(db, "SELECT customer_id, distance FROM gaps GROUP BY ALL HAVING abs(sum(from_segment ** 2) - distance) > 1e-9")
+    _equal(db, "SELECT customer_id FROM result", "SELECT DISTINCT customer_id FROM counts")
+    _never(
+        db,
+        "FROM result WHERE (segment BETWEEN 0 AND 7) IS NOT TRUE",
+        "SELECT customer_id, distance FROM gaps GROUP BY ALL HAVING abs(sum(from_segment ** 2) - distance) > 1e-9",
+    )
     if _value(db, "SELECT count(*) FROM result") < ENOUGH_TO_LEARN:
         return None
     remaining_spread = _value(db, "SELECT sum(from_segment ** 2) / sum(from_everybody ** 2) FROM gaps")
@@ -269,6 +299,7 @@ CHECKS = {
     check.__name__: check
     for check in (
         campaign_control_group,
+        campaign_uplift,
         approx_genre_reach,
         approx_genre_thresholds,
         stock_limited_offers,

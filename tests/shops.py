@@ -62,7 +62,7 @@ CORNER_SHOP = {
     + [(film, 4) for film in (3, 6, 7)],
     "inventory": [(100 + film, film) for film in (*range(1, 12), 99)],
     "rental": rentals(
-        *[(customer, copy, datetime(2025, 5, day)) for customer, visits in _CORNER_VISITS.items() for copy, day in visits]
+        *[(customer, copy, datetime(2025, 5, day)) for customer, rows in _CORNER_VISITS.items() for copy, day in rows]
     ),
 }
 

@@ -25,7 +25,8 @@ def random_groups(seed):
 
 
 def members(spark, groups):
-    return spark.createDataFrame([(n, item) for n, items in enumerate(groups) for item in items], "group long, item long")
+    rows = [(group, item) for group, items in enumerate(groups) for item in items]
+    return spark.createDataFrame(rows, "group long, item long")
 
 
 def frequent(meetings, min_shared):

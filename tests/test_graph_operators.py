@@ -18,7 +18,8 @@ from tests.comparing import assert_same_rows, sorted_rows
 
 
 def members(spark, groups):
-    return spark.createDataFrame([(n, item) for n, items in enumerate(groups) for item in items], "group long, item long")
+    rows = [(group, item) for group, items in enumerate(groups) for item in items]
+    return spark.createDataFrame(rows, "group long, item long")
 
 
 def test_components_follow_long_chains(spark):
@@ -95,7 +96,9 @@ def test_allocation_over_many_tables_is_maximal_and_repeatable(spark, barred_sha
     pairs, used = {offer[:2] for offer in offers}, {offer[2] for offer in offers}
     assert len(pairs) == len(used) == len(offers)
     assert not pairs & barred
-    assert all((customer, shelf, 3) in customers and (copy, film, shelf) in copies for customer, film, copy, shelf in offers)
+    for customer, film, copy, shelf in offers:
+        assert (customer, shelf, 3) in customers
+        assert (copy, film, shelf) in copies
     received = Counter(customer for customer, _ in pairs)
     for customer, shelf, wanted in customers:
         could_take = {(customer, film) for copy, film, place in copies if place == shelf and copy not in used}

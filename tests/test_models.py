@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from reelreach.plans.delivery.mailing import campaign_control_group
+from reelreach.plans.delivery.experiment import campaign_control_group
 from reelreach.plans.insights.estimates import reach, reach_sketches
 from reelreach.plans.models.demand import genre_demand_forecast
 from reelreach.plans.models.film_genres import missing_genre_prediction
@@ -55,9 +55,12 @@ def test_the_control_group_depends_on_the_seed_alone(spark, tmp_path):
 
 def test_reach_beyond_the_sketch_size_is_close_and_unmoved_by_repeats(spark, corner_shop):
     rental = spark.range(200_000).selectExpr(
-        "id div 2 AS customer_id", "101L AS inventory_id", "make_timestamp_ntz(2025, 1 + id % 4, 1, 0, 0, 0) AS rental_date"
+        "id div 2 AS customer_id",
+        "101L AS inventory_id",
+        "make_timestamp_ntz(2025, 1 + id % 4, 1, 0, 0, 0) AS rental_date",
     )
-    once, twice = (reach(reach_sketches(Shop(spark, corner_shop, rental=rows))) for rows in (rental, rental.union(rental)))
+    once = reach(reach_sketches(Shop(spark, corner_shop, rental=rental)))
+    twice = reach(reach_sketches(Shop(spark, corner_shop, rental=rental.union(rental))))
     assert [row[2] for row in sorted_rows(once)] == pytest.approx([100_000, *[50_000] * 4], rel=0.05)
     assert_same_rows(twice, once)
 

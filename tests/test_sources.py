@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelreach.sources.csv_files import read_csv, write_csv
-from reelreach.sources.merged_table import MergedTable
+from reelreach.sources.merged_table import BatchOrderError, MergedTable
 from reelreach.sources.scratch import materialize, scratch_folder
 from reelreach.sources.shop import Shop, SourceError
 from tests import shops
@@ -74,6 +74,14 @@ def test_a_large_table_collects_changes_before_it_is_rewritten(spark, tmp_path):
         assert sorted_rows(table.read()) == [(None, batch + 1), *[(f"k{n}", 2) for n in range(batch + 1)]]
     folders = {folder.name for folder in tmp_path.iterdir()}
     assert folders == {"snapshot=0", "changes=1", "changes=2", "snapshot=3", "changes=4"}
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["snapshot=0", "changes=1", "changes=2"]
+
+
+def test_a_skipped_batch_is_refused_and_not_silently_dropped(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), add_up)
+    table.merge(amounts(spark, ("a", 1)), 10)
+    with pytest.raises(BatchOrderError, match="batch 9"):
+        table.merge(amounts(spark, ("a", 1)), 9)
 
 
 def test_a_half_written_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
