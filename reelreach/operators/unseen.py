@@ -7,18 +7,19 @@ the first n + k, so only those are looked at and the work grows with the history
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelreach.functions.numbers import whole_quotient
+from reelreach.operators.joins import splittable
 from reelreach.operators.ranking import Order, top_ranked, with_position
-from reelreach.session import shuffle_partitions
-from reelreach.sources.scratch import materialize
+from reelreach.session import concurrently, shuffle_partitions
+from reelreach.sources.scratch import materialize, materialize_all
 
-# These decide how the work is done, never its result: the places looked at together, and how many
-# requests may each be compared with a whole shelf, which is cheaper than ranking it.
+# Places looked at together. This decides how the work is split, never its result.
 PAGE_SIZE = 64
-FEW_REQUESTS = 16
 
 
 class Chart:
@@ -34,7 +35,7 @@ class Chart:
         self._key = ["customer_id", shelf]
         self._front = materialize(top_ranked(self.films, [shelf], order, page_size, "_place"), "front")
 
-    def shortlist(self, requests: DataFrame, seen: DataFrame, k: int, few_requests: int = FEW_REQUESTS) -> DataFrame:
+    def shortlist(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         """Unseen films for each request, among them all on the first ``k`` places that have any.
 
         ``requests`` has one row per ``customer_id`` and shelf. ``seen`` lists the ``customer_id``, shelf
@@ -53,18 +54,11 @@ class Chart:
             .join(seen_in_front, [*key, "film_id"], "left_anti")
             .drop("_place")
         )
-        deeper = needs.where(F.col("_depth") > self.page_size).drop("_depth")
-        deeper = materialize(deeper, "deep-requests")
-        unserved = deeper.count()
-        if unserved == 0:
+        avid = seen_in_front.groupBy(key).count().where(F.col("count") + k > self.page_size)
+        if k <= self.page_size and avid.isEmpty():
             return from_front
-        if unserved <= few_requests:
-            seen = seen.join(F.broadcast(deeper), key, "left_semi").distinct()
-            further = self.films.join(F.broadcast(deeper), self.shelf)
-        else:
-            seen = seen.join(deeper, key, "left_semi").distinct()
-            further = self._pages(deeper, seen, k)
-        return from_front.unionByName(further.join(seen, [*key, "film_id"], "left_anti"))
+        unserved = materialize(needs.where(F.col("_depth") > self.page_size).drop("_depth"), "unserved")
+        return from_front.unionByName(self._from_any_depth(unserved, seen, k))
 
     def first_unseen(self, requests: DataFrame, seen: DataFrame, k: int, name: str = "position") -> DataFrame:
         """The `shortlist` cut to the first ``k`` places of each request, which ``name`` numbers from 1."""
@@ -74,20 +68,31 @@ class Chart:
         counts = seen.groupBy(self._key).agg(F.count("*").alias("_depth"))
         return requests.join(counts, self._key, "left").withColumn("_depth", F.coalesce("_depth", F.lit(0)) + k)
 
-    def _pages(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-        """Each request with the pages of its shelf that it needs; a long history's pages go to many tasks."""
-        wanted = self.films.join(requests.select(self.shelf).distinct(), self.shelf, "left_semi")
-        ranked = with_position(wanted, [self.shelf], self.order, "_place", spread_ties_by=["film_id"])
-        paged = ranked.withColumn("_page", whole_quotient(F.col("_place") - 1, F.lit(self.page_size))).drop("_place")
-        last_page = whole_quotient(F.col("_depth") - 1, F.lit(self.page_size))
+    def _from_any_depth(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        """The shortlist from whole ranked shelves; the pages that a long history needs go to many tasks."""
+        key, spark = self._key, requests.sparkSession
+        wanted = self.films.join(splittable(requests.select(self.shelf).distinct()), self.shelf, "left_semi")
+        ranked, seen = concurrently(
+            spark,
+            partial(with_position, wanted, [self.shelf], self.order, "_place", spread_ties_by=["film_id"]),
+            partial(materialize, seen.join(requests, key, "left_semi").distinct(), "seen-by-unserved"),
+        )
         pages = self._with_depth(requests, seen, k).select(
-            *requests.columns, F.explode(F.sequence(F.lit(0), last_page)).alias("_page")
+            *requests.columns, F.explode(F.sequence(F.lit(0), self._page_of("_depth"))).alias("_page")
         )
-        spread = pages.repartition(shuffle_partitions(pages.sparkSession), *self._key, "_page")
-        return spread.join(paged, [self.shelf, "_page"]).drop("_page")
+        return (
+            pages.repartition(shuffle_partitions(spark), *key, "_page")
+            .join(ranked.withColumn("_page", self._page_of("_place")), [self.shelf, "_page"])
+            .join(seen, [*key, "film_id"], "left_anti")
+            .drop("_page", "_place")
+        )
+
+    def _page_of(self, place: str) -> Column:
+        return whole_quotient(F.col(place) - 1, F.lit(self.page_size))
 
 
 def first_unseen_overall(customers: DataFrame, films: DataFrame, seen: DataFrame, order: Order, k: int) -> DataFrame:
     """`Chart.first_unseen` with all films on one shelf."""
     customers, films, seen = (rows.withColumn("_shelf", F.lit(0)) for rows in (customers, films, seen))
-    return Chart(films, "_shelf", order, page_size=8 * PAGE_SIZE).first_unseen(customers, seen, k).drop("_shelf")
+    customers, films = materialize_all(customers=customers, films=films)
+    return Chart(films, "_shelf", order).first_unseen(customers, seen, k).drop("_shelf")

@@ -46,20 +46,23 @@ def monthly_genre_charts(spark: SparkSession, source: str, size: int = 10) -> Da
     counts = materialize(per_month.join(relations.film_genres(shop), "film_id"), "monthly-counts")
 
     chart_key = ["movie_genre", "rental_month"]
-    chart = top_ranked(counts, chart_key, {"rentals": F.desc, "film_id": F.asc}, size)
+    chart = materialize(top_ranked(counts, chart_key, {"rentals": F.desc, "film_id": F.asc}, size), "charts")
     month_before = counts.select(
         "movie_genre",
         F.add_months("rental_month", 1).alias("rental_month"),
         "film_id",
-        F.struct((-F.col("rentals")).alias("behind"), "film_id").alias("standing"),
+        F.struct((-F.col("rentals")).alias("fewer_rentals"), "film_id").alias("standing"),
     )
-    rivals = month_before.select(*chart_key, F.col("standing").alias("rival"))
-    return (
-        chart.join(month_before, [*chart_key, "film_id"], "left")
-        .join(rivals, chart_key, "left")
-        .groupBy(*chart_key, "position", "film_id", "rentals")
-        .agg(F.sum(F.when(F.col("rival") <= F.col("standing"), 1)).cast("int").alias("previous_position"))
+    charted = materialize(month_before.join(chart, [*chart_key, "film_id"], "left_semi"), "charted")
+    previous = (
+        month_before.select(*chart_key, F.col("standing").alias("rival"))
+        .join(charted, chart_key)
+        .where(F.col("rival") <= F.col("standing"))
+        .groupBy(*chart_key, "film_id")
+        .agg(F.count("*").cast("int").alias("previous_position"))
     )
+    with_previous = chart.join(previous, [*chart_key, "film_id"], "left")
+    return with_previous.select(*chart_key, "position", "film_id", "rentals", "previous_position")
 
 
 def trending_films(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelreach.functions.text import fill_in, normal_name
+from reelreach.operators.joins import splittable
 from reelreach.plans import relations
 from reelreach.sources.schemas import FOREIGN_KEYS, SCHEMAS
 from reelreach.sources.scratch import materialize
@@ -30,7 +31,8 @@ def _profile(shop: Shop, name: str) -> DataFrame:
     columns, parents = SCHEMAS[name].names, FOREIGN_KEYS.get(name, {})
     rows = shop.table(name).groupBy(columns).count()
     for column, parent in parents.items():
-        rows = rows.join(shop.table(parent).select(column, F.lit(True).alias(f"{column}_found")), column, "left")
+        keys = shop.table(parent).select(column, F.lit(True).alias(f"{column}_found")).distinct()
+        rows = rows.join(splittable(keys), column, "left")
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))

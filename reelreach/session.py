@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
+_SETTINGS_LOCK = threading.RLock()
 
 # The jobs give the same rows under any settings; these suit them best.
 RECOMMENDED_SETTINGS = {
@@ -41,14 +43,15 @@ def build_session(
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings that the session leaves unset, for the duration of the block."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
 
 
 def submit(pool: ThreadPoolExecutor, spark: SparkSession, work: Callable[..., T], *args: object) -> Future[T]:
@@ -58,7 +61,7 @@ def submit(pool: ThreadPoolExecutor, spark: SparkSession, work: Callable[..., T]
 
 def concurrently(spark: SparkSession, *work: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(len(work)) as pool:
+    with ThreadPoolExecutor(max(len(work), 1)) as pool:
         return [future.result() for future in [submit(pool, spark, item) for item in work]]
 
 

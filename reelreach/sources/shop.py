@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from reelreach.session import concurrently
 from reelreach.sources import files
 from reelreach.sources.schemas import SCHEMAS
 
@@ -62,7 +64,8 @@ class Shop:
         Reading Parquet with a declared schema turns a missing column into nulls without complaint, so
         entry points compare the stored schemas first.
         """
-        if problems := [problem for name in names for problem in self._schema_problems(name)]:
+        per_table = concurrently(self.spark, *[partial(self._schema_problems, name) for name in names])
+        if problems := [problem for found in per_table for problem in found]:
             raise SourceError("; ".join(problems))
 
     def _path(self, name: str) -> str:

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelreach.sources import files
 from reelreach.sources.scratch import scratch_folder
@@ -54,7 +55,8 @@ class TableStore:
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """``table_name, row_count`` for stored tables, as read back from their files."""
-        counts = [self.read(name).agg(F.lit(name), F.count("*")) for name in names]
+        without_columns = self.spark.read.schema(StructType())
+        counts = [without_columns.parquet(self.path(name)).agg(F.lit(name), F.count("*")) for name in names]
         return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
     def _marker(self, name: str, stamp: str) -> str:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from reelreach.session import build_session
+from reelreach.jobs import JOBS
+from reelreach.session import build_session, submit
 from tests import shops
 
 pytest.register_assert_rewrite("tests.comparing", "tests.open_results")
@@ -22,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time shows up any job that gives the shop's times a zone.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
@@ -57,3 +60,19 @@ def messy_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def job_results(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results for the module's selected ``name, shop`` cases.
+
+    On tables this small a job mostly waits for Spark's scheduler, so several run at a time.
+    """
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["shop"])
+        for item in request.session.items
+        if item.module is request.module and "job_results" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, shop): submit(pool, spark, JOBS[name], spark, request.getfixturevalue(shop)) for name, shop in cases}
+    pool.shutdown(cancel_futures=True)

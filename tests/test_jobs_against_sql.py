@@ -13,6 +13,5 @@ STATED_JOBS = [name for name in JOBS if plain_sql.has_statement(name)]
 
 @pytest.mark.parametrize("shop", ["sample_shop", "messy_shop", "empty_shop"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, name, shop):
-    source = request.getfixturevalue(shop)
-    assert_matches_sql(JOBS[name](spark, source), name, source)
+def test_job_matches_its_statement(job_results, request, name, shop):
+    assert_matches_sql(job_results[name, shop].result(), name, request.getfixturevalue(shop))

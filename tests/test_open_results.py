@@ -15,6 +15,5 @@ def test_every_job_has_a_statement_or_a_check():
 
 @pytest.mark.parametrize("shop", ["larger_shop", "messy_shop", "corner_shop", "empty_shop"])
 @pytest.mark.parametrize("name", CHECKS)
-def test_job_keeps_its_promises(spark, request, name, shop):
-    source = request.getfixturevalue(shop)
-    CHECKS[name](source, JOBS[name](spark, source))
+def test_job_keeps_its_promises(job_results, request, name, shop):
+    CHECKS[name](request.getfixturevalue(shop), job_results[name, shop].result())

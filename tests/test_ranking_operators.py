@@ -66,8 +66,8 @@ def test_weighted_percent_rank_equals_repeating_the_rows(chart):
     assert_same_rows(actual, repeated.select("shelf", "rentals", share).distinct())
 
 
-@pytest.mark.parametrize(("k", "page_size", "few_requests"), [(3, 2, 0), (3, 8, 0), (3, 8, 99), (1, 1, 0), (3, 999, 0)])
-def test_the_shortlist_holds_the_best_of_all_unseen_films(spark, chart, k, page_size, few_requests):
+@pytest.mark.parametrize(("k", "page_size"), [(3, 2), (3, 8), (1, 1), (3, 999)])
+def test_the_shortlist_holds_the_best_of_all_unseen_films(spark, chart, k, page_size):
     draw = random.Random(5)
     appetites = {None: 0.9, 1: 0.0, 2: 0.3, 3: 0.8, 4: 0.95, 5: 0.99, 6: 1.0}
     films = chart.select("shelf", "film_id").collect()
@@ -78,6 +78,6 @@ def test_the_shortlist_holds_the_best_of_all_unseen_films(spark, chart, k, page_
 
     candidates = requests.join(chart, "shelf").join(seen, seen.columns, "left_anti")
     expected = top_ranked(candidates, requests.columns, ORDER, k)
-    shortlist = Chart(chart, "shelf", ORDER, page_size).shortlist(requests, seen, k, few_requests)
+    shortlist = Chart(chart, "shelf", ORDER, page_size).shortlist(requests, seen, k)
     actual = top_ranked(shortlist, requests.columns, ORDER, k)
     assert_same_rows(actual, expected.select(actual.columns))
