@@ -89,11 +89,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     table(shop, args.target).start(args.every).awaitTermination()
 
 
-def _list_jobs() -> None:
+def _job_list() -> str:
+    lines = []
     for area, jobs in JOBS_BY_AREA.items():
-        print(area)
-        for job in jobs:
-            print(f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}")
+        lines += [area, *[f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]]
+    return "\n".join(lines)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -146,7 +146,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        _list_jobs()
+        print(_job_list())
         return 0
     try:
         args.action(build_session(f"reelreach {args.command}"), args)

@@ -25,3 +25,12 @@ def splittable(summary: DataFrame) -> DataFrame:
     the known partitioning, so the aggregate is shuffled again, unless it is small enough to broadcast.
     """
     return summary.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
+def fan_out(rows: DataFrame, matches: DataFrame, key: str) -> DataFrame:
+    """Inner join in which each row finds many matches.
+
+    It is always shuffled. After a broadcast the few tasks that scan the other side would have to produce
+    the whole, much larger, result.
+    """
+    return rows.join(matches.hint("merge"), key)

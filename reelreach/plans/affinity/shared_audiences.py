@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelreach.functions.numbers import whole_quotient
 from reelreach.operators.cooccurrence import pair_counts
 from reelreach.operators.graphs import propagate_labels
-from reelreach.operators.joins import splittable
+from reelreach.operators.joins import fan_out, splittable
 from reelreach.operators.ranking import top_ranked, with_position
 from reelreach.plans import relations
 from reelreach.sources.scratch import materialize
@@ -50,7 +50,7 @@ def also_rented_recommendations(spark: SparkSession, source: str, films: int = 3
     seen = materialize(relations.seen_films(Shop(spark, source)), "seen")
     neighbours = materialize(film_neighbours(seen).drop("position", "similarity"), "neighbours")
     scores = (
-        seen.join(neighbours, "film_id")
+        fan_out(seen, neighbours, "film_id")
         .groupBy("customer_id", F.col("other_film_id").alias("film_id"))
         .agg(F.sum("shared_customers").alias("score"))
         .join(seen, ["customer_id", "film_id"], "left_anti")

@@ -1,9 +1,9 @@
+-- The quoted text is the wording of the campaign's third sentence.
 -- uses: top_actors, title_case
 SELECT customer_id,
        given || ' ' || family AS actor_name,
        format(
-           'You''ve watched {0} films featuring {1} {2}!'
-               || ' Here are some other films {1} stars in that might interest you!',
+           'You''ve watched {0} films featuring {1} {2}! Here are some other films {1} stars in that might interest you!',
            total_rent, given, family
        ) AS insight
 FROM (

@@ -1,3 +1,4 @@
+-- The quoted text is the wording of the campaign's second sentence.
 -- uses: second_category_insights
 SELECT customer_id, movie_genre,
        format(

@@ -17,13 +17,13 @@ _SETTINGS_LOCK = threading.RLock()
 # The jobs give the same rows under any settings; these suit them best.
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where that costs the next aggregation one more, already combined, shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash instead of sorting wherever every partition of one side has proved small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+_START_UP_SETTINGS = {
     # A campaign run has more distinct stages than the default cache of compiled code holds.
-    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -35,22 +35,29 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session with the recommended settings; ``master`` is normally left to spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session with the recommended settings, unless ``settings`` or spark-submit choose others."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_START_UP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_where_unset(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings that the session leaves unset, for the duration of the block."""
     with _SETTINGS_LOCK:
-        missing = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in missing:
-            spark.conf.set(key, settings[key])
+        applied = _set_where_unset(spark, settings)
         try:
             yield
         finally:
-            for key in missing:
+            for key in applied:
                 spark.conf.unset(key)
 
 
