@@ -1,9 +1,9 @@
 """Handing out a limited number of copies to customers until no further copy can be placed.
 
 The result is a maximal matching, found without listing which customer could take which film. Each
-shelf's customers and copies are dealt at random onto tables of bounded size, and every table is served
+shelf's customers and copies are dealt at random to desks of bounded size, and every desk is served
 greedily. Those with nothing left to find then leave, which counting alone can tell, and the rest are
-dealt again. Few are left after one deal, and a shelf that fits on one table is settled by it.
+dealt again. Few are left after one deal, and a shelf that fits at one desk is settled by it.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from reelreach.operators.joins import splittable
 from reelreach.sources.scratch import materialize, materialize_all
 
-# The number of customers, and of copies, that one task is dealt on average.
-TABLE_SIZE = 4096
+# The number of customers, and of copies, that one desk is dealt on average.
+DESK_SIZE = 4096
 
 _OFFER = "customer_id long, film_id long, inventory_id long, shelf string"
 
 
-def allocate(customers: DataFrame, copies: DataFrame, barred: DataFrame, table_size: int = TABLE_SIZE) -> DataFrame:
+def allocate(customers: DataFrame, copies: DataFrame, barred: DataFrame, desk_size: int = DESK_SIZE) -> DataFrame:
     """``customer_id, film_id, inventory_id, shelf``: the copies handed out.
 
     ``customers`` has one ``customer_id, shelf, wanted`` row per customer. ``copies`` has a row of
@@ -43,7 +43,7 @@ def allocate(customers: DataFrame, copies: DataFrame, barred: DataFrame, table_s
             customers, copies = _with_prospects(customers, copies, films, barred)
         if customers.isEmpty():
             break
-        offers = materialize(_deal(customers, copies, barred, deal, table_size), "offers")
+        offers = materialize(_deal(customers, copies, barred, deal, desk_size), "offers")
         handed_out.append(offers)
 
         received = offers.select("customer_id", "shelf", F.lit(-1).alias("wanted"))
@@ -68,12 +68,13 @@ def _with_prospects(customers: DataFrame, copies: DataFrame, films: DataFrame, b
     )
 
 
-def _deal(customers: DataFrame, copies: DataFrame, barred: DataFrame, seed: int, table_size: int) -> DataFrame:
-    """Seat every customer and copy at one table of one shelf, and serve the tables."""
+def _deal(customers: DataFrame, copies: DataFrame, barred: DataFrame, seed: int, desk_size: int) -> DataFrame:
+    """Seat every customer and copy at one desk of one shelf, and serve the desks."""
 
-    def serve(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    def serve(key: tuple[pa.Scalar, ...], desk: pa.Table) -> pa.Table:
+        # A desk has three kinds of rows: a waiting customer, a free copy, or a barred pair.
         waiting, stock, ruled_out = {}, defaultdict(list), set()
-        columns = [table[name].to_pylist() for name in ("customer_id", "film_id", "inventory_id", "wanted")]
+        columns = [desk[name].to_pylist() for name in ("customer_id", "film_id", "inventory_id", "wanted")]
         for customer, film, copy, wanted in zip(*columns, strict=True):
             if wanted is not None:
                 waiting[customer] = wanted
@@ -100,15 +101,15 @@ def _deal(customers: DataFrame, copies: DataFrame, barred: DataFrame, seed: int,
     chosen_shelf = F.min_by("shelf", F.xxhash64(F.lit(seed), "inventory_id", "shelf"))
     copies = copies.groupBy("inventory_id", "film_id").agg(chosen_shelf.alias("shelf"))
     crowd = customers.unionByName(copies, allowMissingColumns=True)
-    tables = crowd.groupBy("shelf").agg(
-        F.ceil(F.greatest(F.count("customer_id"), F.count("inventory_id")) / table_size).alias("tables")
+    desks = crowd.groupBy("shelf").agg(
+        F.ceil(F.greatest(F.count("customer_id"), F.count("inventory_id")) / desk_size).alias("desks")
     )
 
     def seated(rows: DataFrame, identifier: Column) -> DataFrame:
-        seat = F.pmod(F.xxhash64(F.lit(seed), identifier), "tables")
-        return rows.join(splittable(tables), "shelf").select(*rows.columns, seat.alias("table"))
+        seat = F.pmod(F.xxhash64(F.lit(seed), identifier), "desks")
+        return rows.join(splittable(desks), "shelf").select(*rows.columns, seat.alias("desk"))
 
     crowd, barred = seated(crowd, F.coalesce("customer_id", "inventory_id")), seated(barred, F.col("customer_id"))
-    at_the_table = barred.join(crowd, ["shelf", "table", "film_id"], "left_semi")
-    everything = crowd.unionByName(at_the_table, allowMissingColumns=True)
-    return everything.groupBy("shelf", "table").applyInArrow(serve, _OFFER)
+    at_the_desk = barred.join(crowd, ["shelf", "desk", "film_id"], "left_semi")
+    everything = crowd.unionByName(at_the_desk, allowMissingColumns=True)
+    return everything.groupBy("shelf", "desk").applyInArrow(serve, _OFFER)

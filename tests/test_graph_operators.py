@@ -78,7 +78,7 @@ def test_blocked_neighbour_search_finds_most_true_neighbours(spark):
 
 
 @pytest.mark.parametrize("barred_share", [0.1, 0.85])
-def test_allocation_over_many_tables_is_maximal_and_repeatable(spark, barred_share):
+def test_allocation_over_many_desks_is_maximal_and_repeatable(spark, barred_share):
     draw = random.Random(7)
     customers = [(customer, draw.choice("aab"), 3) for customer in range(45)]
     shelves = {film: draw.choice(["a", "b", "b", "ab"]) for film in range(25)}
@@ -90,7 +90,7 @@ def test_allocation_over_many_tables_is_maximal_and_repeatable(spark, barred_sha
         spark.createDataFrame(copies, "inventory_id long, film_id long, shelf string"),
         spark.createDataFrame(sorted(barred), "customer_id long, film_id long"),
     ]
-    result = allocate(*inputs, table_size=25)
+    result = allocate(*inputs, desk_size=25)
 
     offers = sorted_rows(result)
     pairs, used = {offer[:2] for offer in offers}, {offer[2] for offer in offers}
@@ -104,4 +104,4 @@ def test_allocation_over_many_tables_is_maximal_and_repeatable(spark, barred_sha
         could_take = {(customer, film) for copy, film, place in copies if place == shelf and copy not in used}
         assert received[customer] == wanted or (received[customer] < wanted and could_take <= barred | pairs)
     if barred_share < 0.5:
-        assert_same_rows(allocate(*[rows.repartition(3) for rows in inputs], table_size=25), result)
+        assert_same_rows(allocate(*[rows.repartition(3) for rows in inputs], desk_size=25), result)
