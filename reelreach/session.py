@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash instead of sorting wherever every partition of one side has proved small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # These tables compress well; their size on disk alone would make large ones look fit to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
 }
 _START_UP_SETTINGS = {
     # A campaign run has more distinct stages than the default cache of compiled code holds.

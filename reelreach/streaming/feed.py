@@ -13,6 +13,8 @@ from reelreach.sources.scratch import scratch_folder
 from reelreach.sources.shop import Shop
 from reelreach.streaming.sinks import LiveTable
 
+RENTALS_PER_PARTITION = 10_000_000
+
 
 def follow_feed(shop: Shop, feed: str, files_per_batch: int | None = None) -> Shop:
     """The shop with its rentals read as a stream from the ``feed`` folder; the other tables stay static."""
@@ -32,9 +34,15 @@ def replay(shop: Shop, live_table: Callable[[Shop, str], LiveTable], deliveries:
     table = live_table(follow_feed(shop, feed), target)
 
     day = day_number("last_update")
-    first, last = (bound or 0 for bound in shop.rental.agg(F.min(day), F.max(day)).first())
+    first, last, rentals = (figure or 0 for figure in shop.rental.agg(F.min(day), F.max(day), F.count("*")).first())
+    partitions = max(shop.spark.sparkContext.defaultParallelism, rentals // RENTALS_PER_PARTITION)
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        # Each run takes a single batch, so there is no point in keeping its state open afterwards.
+        "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    }
     delivery = F.coalesce(F.floor((day - first) * deliveries / (last - first + 1)), F.lit(0))
     for number in range(deliveries):
         shop.rental.where(delivery == number).write.mode("append").parquet(feed)
-        table.catch_up()
+        table.catch_up(settings)
     return table.read()

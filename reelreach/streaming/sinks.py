@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +29,18 @@ class LiveTable:
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint and poll at an interval such as ``"1 minute"``, or until caught up."""
+    def start(self, every: str | None = None, settings: Mapping[str, str] | None = None) -> StreamingQuery:
+        """Resume from the checkpoint and poll at an interval such as ``"1 minute"``, or until caught up.
+
+        ``settings`` apply to this stream wherever the session leaves them unset.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with session_settings(self.spark, STATE_SETTINGS):
+        with session_settings(self.spark, {**STATE_SETTINGS, **(settings or {})}):
             return self.writer.trigger(**trigger).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, settings: Mapping[str, str] | None = None) -> None:
         """Process everything that has arrived since the last stop, then stop again."""
-        self.start().awaitTermination()
+        self.start(settings=settings).awaitTermination()
 
 
 def append_to(rows: DataFrame, target: str) -> LiveTable:
