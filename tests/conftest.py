@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from reelreach.jobs import JOBS
 from reelreach.session import build_session, submit
+from reelreach.sources.merged_table import MergedTable
 from tests import shops
 
 pytest.register_assert_rewrite("tests.comparing", "tests.open_results")
@@ -62,6 +63,12 @@ def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def deferred_merges(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Have merged tables behave like large ones, which collect changes and merge them on reading."""
+    monkeypatch.setattr(MergedTable, "_worth_rewriting", lambda *arguments: False)
+
+
 @pytest.fixture(scope="module")
 def job_results(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
     """The results for the module's selected ``name, shop`` cases.

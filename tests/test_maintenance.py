@@ -23,6 +23,12 @@ def test_batches_applied_again_change_nothing(spark, messy_shop, tmp_path, job):
     assert_matches_sql(job(spark, messy_shop, str(tmp_path)), job.__name__, messy_shop)
 
 
+@pytest.mark.usefixtures("deferred_merges")
+@pytest.mark.parametrize("job", [rental_upsert, genre_count_merge])
+def test_merging_on_reading_gives_the_same_rows(spark, messy_shop, job):
+    assert_matches_sql(job(spark, messy_shop), job.__name__, messy_shop)
+
+
 def test_upserts_do_not_depend_on_the_order_or_repetition_of_batches(spark, messy_shop, tmp_path):
     old, new = old_and_new(Shop(spark, messy_shop), LAST_LOAD)
     for batch_id, batch in enumerate([new, old, old]):
@@ -40,7 +46,10 @@ def test_a_backfill_leaves_earlier_files_alone(spark, messy_shop, tmp_path):
     assert_matches_sql(stored.drop("rental_month", "batch_id"), "movie_table", messy_shop)
 
 
-def test_a_refresh_inserts_updates_and_deletes_once(spark, tmp_path):
+@pytest.mark.parametrize("deferred", [False, True])
+def test_a_refresh_inserts_updates_and_deletes_once(spark, tmp_path, request, deferred):
+    if deferred:
+        request.getfixturevalue("deferred_merges")
     schema, target = "customer_id long, first_genre string, actor string", str(tmp_path)
     earlier = spark.createDataFrame([(1, "Noir", None), (2, "Noir", None), (3, "Heist", "Pia")], schema)
     current = spark.createDataFrame([(1, "Noir", None), (2, "Noir", ""), (4, None, None), (4, None, None)], schema)

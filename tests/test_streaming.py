@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelreach.sources.merged_table import MergedTable
 from reelreach.sources.shop import Shop
-from reelreach.streaming import tables
+from reelreach.streaming import jobs, tables
 from reelreach.streaming.feed import follow_feed
 from reelreach.streaming.sinks import STATE_SETTINGS
 from tests import shops
@@ -24,7 +24,10 @@ def feed(tmp_path):
 
 
 def deliver(feed, rows):
-    shops.write_table(feed / f"delivery-{len(list(feed.iterdir()))}.parquet", "rental", rows)
+    """A file has to appear in the feed whole, so it is written beside it first."""
+    staged = feed.parent / f"delivery-{len(list(feed.iterdir()))}.parquet"
+    shops.write_table(staged, "rental", rows)
+    staged.rename(feed / staged.name)
 
 
 def shuffled_halves():
@@ -82,6 +85,26 @@ def test_an_appended_batch_that_was_not_checkpointed_is_not_appended_again(
     assert_matches_sql(table.read(), statement, messy_shop)
 
 
+@pytest.mark.usefixtures("deferred_merges")
+@pytest.mark.parametrize("job", [jobs.stream_top_category, jobs.stream_top_actors, jobs.stream_activity_spells])
+def test_merging_on_reading_gives_the_same_rows(spark, messy_shop, job):
+    assert_matches_sql(job(spark, messy_shop), job.__name__, messy_shop)
+
+
+def test_a_running_stream_updates_its_table_after_each_delivery(spark, corner_shop, feed, tmp_path):
+    table = tables.top_category(follow_feed(Shop(spark, corner_shop), str(feed)), str(tmp_path / "live"))
+    query = table.start(every="100 milliseconds")
+    try:
+        deliver(feed, shops.rentals((1, 101, None)))
+        query.processAllAvailable()
+        assert sorted_rows(table.read()) == [(1, "Classics", 1, 1)]
+        deliver(feed, shops.rentals((1, 108, None), (1, 108, None)))
+        query.processAllAvailable()
+        assert sorted_rows(table.read()) == [(1, "Comedy", 2, 2), (1, "Sports", 2, 1)]
+    finally:
+        query.stop()
+
+
 def test_a_late_rental_joins_two_spells(spark, empty_shop, feed, tmp_path):
     start, gap = datetime(2025, 3, 1), timedelta(days=30)
     too_late = start + 3 * gap + timedelta(microseconds=1)
