@@ -9,17 +9,15 @@ from reelreach.functions.text import fill_in
 from reelreach.operators.ranking import top_ranked
 from reelreach.operators.unseen import Chart
 from reelreach.plans.campaign.settings import DEFAULTS, CampaignSettings
-from reelreach.plans.relations import cast_links, film_rentals, rental_counts
+from reelreach.plans.relations import film_rentals, rental_counts, with_cast
 from reelreach.sources.shop import Shop
 
 
 def actor_info(shop: Shop) -> DataFrame:
     """Every rental row with its film, once per cast link; broken links leave nulls from there on."""
-    titled_copies = shop.inventory.join(shop.film, "film_id")
-    return (
-        shop.rental.join(titled_copies, "inventory_id", "left")
-        .join(cast_links(shop), "film_id", "left")
-        .select("customer_id", "rental_id", "rental_date", "film_id", "title", "actor_id", "first_name", "last_name")
+    titled = shop.rental.join(shop.inventory.join(shop.film, "film_id"), "inventory_id", "left")
+    return with_cast(titled, shop).select(
+        "customer_id", "rental_id", "rental_date", "film_id", "title", "actor_id", "first_name", "last_name"
     )
 
 
@@ -35,7 +33,7 @@ def actor_tallies(shop: Shop) -> DataFrame:
         .agg(F.count("*").alias("rentals"), F.max("rental_date").alias("latest"))
     )
     return (
-        per_film.join(cast_links(shop), "film_id", "left")
+        with_cast(per_film, shop)
         .groupBy("customer_id", "actor_id")
         .agg(F.sum("rentals").alias("total_rent"), F.max("latest").alias("latest_rental_date"))
     )
@@ -68,12 +66,9 @@ def actor_film_exclusions(facts: DataFrame, genre_offers: DataFrame) -> DataFram
 
 def actor_film_counts(shop: Shop) -> DataFrame:
     """Each actor's rented films with their rentals over all customers."""
-    return (
-        rental_counts(film_rentals(shop, keep_unmatched=True))
-        .join(shop.film, "film_id", "left")
-        .join(cast_links(shop).select("film_id", "actor_id").distinct(), "film_id", "left")
-        .select("film_id", "actor_id", "title", "rental_count")
-    )
+    counts = rental_counts(film_rentals(shop, keep_unmatched=True))
+    roles = with_cast(counts, shop).select("film_id", "actor_id", "rental_count").distinct()
+    return roles.join(shop.film, "film_id", "left").select("film_id", "actor_id", "title", "rental_count")
 
 
 def actor_chart(film_counts: DataFrame) -> Chart:

@@ -33,7 +33,7 @@ def audit(campaign: DataFrame, first_insights: DataFrame, facts: DataFrame, film
     printed = film.select("film_id", title_case("title").alias("title"))
     offered = campaign.select("customer_id", F.explode(F.array(*slots)).alias("title")).where(F.col("title") != "")
     lookalikes = printed.join(offered.select("title").distinct(), "title", "left_semi")
-    seen_titles = facts.select("customer_id", "film_id").join(lookalikes, "film_id")
+    seen_titles = facts.select("customer_id", "film_id").join(lookalikes, "film_id").drop("film_id").distinct()
     seen_again = seen_titles.join(offered, ["customer_id", "title"], "left_semi")
     return in_the_row.unionByName(seen_again.select("customer_id", F.lit("seen_title").alias("problem")).distinct())
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelreach.functions.dates import midnight
+from reelreach.operators.joins import join_null_safe
 from reelreach.sources.shop import Shop
 
 # The default day of the campaign for jobs that learn from the past or check it against what followed.
@@ -81,6 +82,18 @@ def cast_links(shop: Shop) -> DataFrame:
     )
 
 
+def with_cast(rows: DataFrame, shop: Shop) -> DataFrame:
+    """Rows whose ``film_id`` is known or null, once per `cast_links` row of it or once with a null actor.
+
+    This is a left join written as an inner one, by giving the films without cast a row of their own.
+    Spark can split only the left side of a left join, which would leave a huge cast to a single task.
+    """
+    links = cast_links(shop).where(F.col("film_id").isNotNull())
+    uncast = shop.film.select("film_id").join(shop.film_actor.select("film_id").distinct(), "film_id", "left_anti")
+    no_film = shop.spark.sql("SELECT bigint(NULL) AS film_id")
+    return join_null_safe(rows, links.unionByName(uncast.union(no_film), allowMissingColumns=True), ["film_id"])
+
+
 def film_credits(shop: Shop) -> DataFrame:
     """Distinct ``film_id, actor_id`` of known films and known actors."""
     known = shop.film_actor.join(shop.actor, "actor_id", "left_semi").join(shop.film, "film_id", "left_semi")

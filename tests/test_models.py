@@ -17,7 +17,7 @@ from reelreach.plans.models.taste_vectors import learned_film_recommendations
 from reelreach.plans.offers.random_walks import random_walk_recommendations
 from reelreach.sources.shop import Shop
 from tests import shops
-from tests.comparing import assert_same_rows, sorted_rows
+from tests.comparing import assert_same_rows, connect, sorted_rows
 
 
 @pytest.mark.parametrize("job", [lapse_prediction, genre_demand_forecast, learned_film_recommendations])
@@ -78,3 +78,25 @@ def test_walks_reach_films_over_customers_actors_and_genres_and_no_others(spark,
     )
     offers = random_walk_recommendations(spark, source, walks=300).select("customer_id", "film_id")
     assert sorted_rows(offers) == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4)]
+
+
+def test_visits_approach_the_exact_chances_of_a_walk(spark, corner_shop):
+    exact = connect(corner_shop, "seen_films", "film_credits", "film_genres").sql("""
+        WITH links AS (
+            SELECT *, count(*) OVER (PARTITION BY film_id) AS film_links, count(*) OVER (PARTITION BY hub) AS hub_links
+            FROM (
+                SELECT film_id, 'customer ' || customer_id AS hub FROM seen_films
+                UNION SELECT film_id, 'actor ' || actor_id FROM film_credits
+                UNION SELECT film_id, 'genre ' || movie_genre FROM film_genres
+            )
+        )
+        SELECT customer_id, onward.film_id, sum(1 / outward.film_links / outward.hub_links)
+        FROM seen_films JOIN links outward USING (film_id) JOIN links onward USING (hub)
+        WHERE (customer_id, onward.film_id) NOT IN (SELECT (customer_id, film_id) FROM seen_films)
+        GROUP BY ALL
+    """)
+    walks = 5000
+    offers = random_walk_recommendations(spark, corner_shop, offers=20, walks=walks).collect()
+    assert {(offer.customer_id, offer.film_id): offer.visits / walks for offer in offers} == pytest.approx(
+        {(customer, film): chance for customer, film, chance in exact.fetchall()}, abs=0.03
+    )
