@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from reelreach.plans.affinity import baskets, costars, shared_audiences
+from reelreach.plans.affinity import baskets, costars, shared_audiences, similar_customers
 from reelreach.plans.campaign import jobs as campaign
 from reelreach.plans.delivery import experiment, mailing
 from reelreach.plans.insights import audiences, catalog, estimates, tastes
@@ -89,7 +89,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         shared_audiences.film_also_rented,
         shared_audiences.also_rented_recommendations,
         shared_audiences.film_collections,
-        shared_audiences.approx_similar_customers,
+        similar_customers.approx_similar_customers,
         baskets.next_film_transitions,
         baskets.checkout_bundles,
         costars.costar_pairs,

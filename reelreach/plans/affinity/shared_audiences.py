@@ -1,18 +1,14 @@
-"""Films that are rented by the same customers, and customers who rent the same films."""
+"""Films that are rented by the same customers."""
 
 from __future__ import annotations
 
-from fractions import Fraction
-from math import ceil
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelreach.functions.numbers import whole_quotient
 from reelreach.operators.cooccurrence import pair_counts
 from reelreach.operators.graphs import propagate_labels
 from reelreach.operators.joins import fan_out, splittable
-from reelreach.operators.ranking import top_ranked, with_position
+from reelreach.operators.ranking import top_ranked
 from reelreach.plans import relations
 from reelreach.sources.scratch import materialize
 from reelreach.sources.shop import Shop
@@ -65,53 +61,3 @@ def film_collections(spark: SparkSession, source: str, iterations: int = 5) -> D
     labels = propagate_labels(links, iterations).toDF("film_id", "collection_id")
     sizes = labels.groupBy("collection_id").agg(F.count("*").alias("collection_size"))
     return labels.join(splittable(sizes), "collection_id").select("film_id", "collection_id", "collection_size")
-
-
-def approx_similar_customers(
-    spark: SparkSession, source: str, min_similarity: float = 0.5, min_films: int = 5
-) -> DataFrame:
-    """Find customers with nearly the same viewing history, such as two cards of one household.
-
-    The use allows for missing a few pairs, but the filters used here lose none. Two similar histories
-    overlap within their rarest films (Bayardo, Ma and Srikant, WWW 2007), so only those are used to find
-    candidates, which keeps the hits that everybody has seen out of the search. The candidates are then
-    compared on their whole histories.
-    """
-    bar = Fraction(min_similarity).limit_denominator(10_000)
-    seen = materialize(relations.seen_films(Shop(spark, source)), "seen")
-    least_overlap = ceil(2 * min_films * bar / (1 + bar))
-    witnesses = min(2, least_overlap)
-    # A partner shares so many films that two of them remain when the commonest ``skipped`` are left out.
-    skipped = F.greatest(_ceil_times(F.col("films"), bar), F.lit(least_overlap)) - witnesses
-    histories = seen.groupBy("customer_id").agg(F.count("*").alias("films")).where(F.col("films") >= min_films)
-    histories = materialize(histories.withColumn("skipped", skipped), "histories")
-
-    audiences = seen.groupBy("film_id").agg(F.count("*").alias("viewers"))
-    commonest_first = {"viewers": F.desc, "film_id": F.asc}
-    rated = seen.join(splittable(audiences), "film_id").join(histories, "customer_id")
-    rare = with_position(rated, ["customer_id"], commonest_first).where(F.col("position") > F.col("skipped"))
-    members = materialize(rare.select(F.col("film_id").alias("group"), F.col("customer_id").alias("item")), "rare")
-
-    needed = _ceil_times(F.col("films") + F.col("other_films"), bar / (1 + bar))
-    at_most = F.least(F.col("shared") + F.greatest("skipped", "other_skipped"), "films", "other_films")
-    pair = ["customer_id", "other_customer_id"]
-    candidates = (
-        pair_counts(members, witnesses)
-        .toDF(*pair, "shared")
-        .join(histories, "customer_id")
-        .join(histories.toDF("other_customer_id", "other_films", "other_skipped"), "other_customer_id")
-        .where(at_most >= needed)
-    )
-    compared = (
-        materialize(candidates, "candidates")
-        .join(seen, "customer_id")
-        .join(seen.toDF("other_customer_id", "film_id"), ["other_customer_id", "film_id"], "left_semi")
-        .groupBy(*pair, "films", "other_films")
-        .agg(F.count("*").alias("shared_films"))
-    )
-    similarity = F.col("shared_films") / (F.col("films") + F.col("other_films") - F.col("shared_films"))
-    return compared.where(F.col("shared_films") >= needed).select(*pair, "shared_films", similarity.alias("similarity"))
-
-
-def _ceil_times(count: Column, factor: Fraction) -> Column:
-    return whole_quotient(count * factor.numerator + factor.denominator - 1, F.lit(factor.denominator))

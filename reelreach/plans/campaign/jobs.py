@@ -27,7 +27,9 @@ def final_output(
     spark: SparkSession, source: str, target: str | None = None, settings: CampaignSettings = DEFAULTS
 ) -> DataFrame:
     """Run the whole campaign: store all thirteen tables and return the row for each customer's message."""
-    return build_tables(Shop(spark, source), list(TABLES), target, settings)["final_output"]
+    shop = Shop(spark, source)
+    shop.check_schemas()
+    return build_tables(shop, TABLES, target, settings)["final_output"]
 
 
 def movie_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import pytest
 
 from reelreach import plain_sql
 from reelreach.jobs import JOBS
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, connect, sorted_rows
 
 STATED_JOBS = [name for name in JOBS if plain_sql.has_statement(name)]
 
@@ -15,3 +17,13 @@ STATED_JOBS = [name for name in JOBS if plain_sql.has_statement(name)]
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_statement(job_results, request, name, shop):
     assert_matches_sql(job_results[name, shop].result(), name, request.getfixturevalue(shop))
+
+
+@pytest.mark.parametrize(("min_similarity", "min_films"), [(0.2, 1), (0.3, 8)])
+def test_similar_customers_at_other_thresholds(spark, messy_shop, min_similarity, min_films):
+    lists = connect(messy_shop, "seen_films").sql("SELECT customer_id, list(film_id) FROM seen_films GROUP BY 1")
+    histories = {customer: set(films) for customer, films in sorted(lists.fetchall()) if len(films) >= min_films}
+    pairs = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(histories.items(), 2)]
+    expected = [pair for pair in pairs if pair[3] >= min_similarity]
+    assert expected
+    assert sorted_rows(JOBS["approx_similar_customers"](spark, messy_shop, min_similarity, min_films)) == expected
