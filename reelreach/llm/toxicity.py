@@ -36,6 +36,8 @@ _TABLE = byte_table(WHITE_SPACE + string.punctuation.encode(), lower_case=True)
 _STEM_BYTES = (4, 5, 6)
 # A term is a candidate if it is this many times as frequent in toxic documents as in the corpus.
 _LEAST_ENRICHMENT = 1.5
+# A unit of weight costs as much as missing this share of one confirmed document.
+_WEIGHT_PRICE = 0.02
 
 
 class ToxicityModel(NamedTuple):
@@ -85,8 +87,7 @@ def train_toxicity(
     lists = rows["terms"].combine_chunks()
     document, term = owners(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
     is_confirmed = rows["confirmed"].to_numpy()
-    # A term has to explain about one confirmed document to be worth a unit of weight.
-    sparsity = 0.25 * prior / n_confirmed
+    sparsity = _WEIGHT_PRICE * prior / n_confirmed
 
     def gradients(weights: Weights) -> Weights:
         logits = np.bincount(document, weights["terms"][term], len(rows)) + weights["bias"]
@@ -116,16 +117,15 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
 
 
 def risk_slopes(logits: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """The derivative of the non-negative risk under the logistic loss, by each example's logit.
+    """The derivative of the non-negative risk under the sigmoid loss, by each example's logit.
 
     Where the estimated loss on harmless text has become negative, the step raises it instead.
     """
     toxic_weight = prior * confirmed / confirmed.sum()
     harmless_weight = ~confirmed / (~confirmed).sum() - toxic_weight
     chances = sigmoid(logits)
-    if harmless_weight @ np.logaddexp(0, logits) < 0:
-        return -harmless_weight * chances
-    return toxic_weight * (chances - 1) + harmless_weight * chances
+    by_chance = -harmless_weight if harmless_weight @ chances < 0 else harmless_weight - toxic_weight
+    return by_chance * chances * (1 - chances)
 
 
 def _telling_terms(sample: DataFrame, confirmed_per_unlabelled: float, limit: int) -> np.ndarray:
