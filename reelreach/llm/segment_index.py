@@ -31,7 +31,7 @@ _EMPTY_SEGMENT_COST = 2.0**40
 
 def census_key(text: Column) -> Column:
     """What the census calls a text. Copies share it, so they do not make each other's segments look shared."""
-    return F.shiftright(F.xxhash64(text), 1)
+    return F.shiftright(F.xxhash64(F.coalesce(text, F.lit(""))), 1)
 
 
 def set_summary(text: Column, similarity: Similarity) -> Column:
