@@ -29,7 +29,7 @@ RULES = {
     "short_words": ("n_words", "word_chars"),
 }
 # The candidate cutoffs are fixed before any label is seen: powers of two with this many steps to a doubling.
-_STEPS_PER_DOUBLING = 8
+_STEPS_PER_DOUBLING = 32
 _LOWEST_CUTOFF = 2**-5
 
 
@@ -69,6 +69,7 @@ def calibrate(
     stratum: str = "lang",
     max_false_rejection: float = 0.02,
     error_probability: float = 0.05,
+    worth_of_good: float = 10,
 ) -> DataFrame:
     """``stratum, rule, cutoff, n_good, good_rejected, bad_rejected, p_value`` for the rules that can be certified.
 
@@ -77,7 +78,8 @@ def calibrate(
     documents in ``labels`` (``doc_id, quality``; 1 is good) form the holdout. Each cutoff gets an exact
     binomial test, at a level divided by the number of strata and rules (Bonferroni); along one rule the
     risk is monotone, so its cutoffs are a fixed sequence that needs no further correction. Of the
-    certified cutoffs, the one that rejects most bad less good documents is taken, on a tie the loosest.
+    certified cutoffs, the one that rejects most bad documents, less ``worth_of_good`` for each good one,
+    is taken, and on a tie the loosest.
 
     A stratum with too few good labels gets no row, and null is a stratum like any other. Null labels are
     ignored. A repeated document counts once per stratum, at its highest ratio, and is bad if any label says so.
@@ -103,7 +105,7 @@ def calibrate(
     certified = candidates.join(tails.toDF("n_good", "good_rejected", "p_value"), ["n_good", "good_rejected"]).where(
         F.col("p_value") <= error_probability / n_tests
     )
-    preference = test.orderBy(F.col("good_rejected") - F.col("bad_rejected"), F.desc("level"))
+    preference = test.orderBy(worth_of_good * F.col("good_rejected") - F.col("bad_rejected"), F.desc("level"))
     best = certified.withColumn("choice", F.row_number().over(preference)).where(F.col("choice") == 1)
     cutoff = F.pow(2.0, F.col("level") / _STEPS_PER_DOUBLING).alias("cutoff")
     figures = ["n_good", "good_rejected", "bad_rejected", "p_value"]
