@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,19 +176,21 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return (entry["0"] == F.get(ordered, i - 1)["0"]) | (entry["0"] == F.get(ordered, i + 1)["0"])
+            before, after = (F.get(ordered, i + step)["content"] for step in (-1, 1))
+            return (entry["content"] == before) | (entry["content"] == after)
 
-        return F.sort_array(F.transform(F.filter(ordered, has_twin), lambda entry: entry["1"]))
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
         new_words = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("0"), start.alias("1")))
-        counted = reduce(_let, [repeated_starts, covered], F.sort_array(numbered))
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(counted)
+    def numbered(window: Column, start: Column) -> Column:
+        return F.struct(F.struct(F.xxhash64(window), window).alias("content"), start.alias("start"))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(firsts, lambda first: F.array_join(F.slice(words, first, REPEAT_WINDOW), " "))
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(windows, count)).otherwise(0)
+    n_windows = F.size(words) - REPEAT_WINDOW + 1
+    windows = F.arrays_zip(*[F.slice(words, place + 1, n_windows) for place in range(REPEAT_WINDOW)])
+    counted = _let(_let(F.sort_array(F.transform(windows, numbered)), repeated_starts), covered)
+    # Hashes clear most texts and speed up the sort of the others; the words themselves decide what repeats.
+    all_differ = F.size(F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))) == n_windows
+    return F.when(n_windows < 2, 0).when(all_differ, 0).otherwise(counted)
