@@ -31,7 +31,7 @@ def map_tiles(
 
     ``members`` has ``cell, node, guest, weight, among_hosts``; where the last is true, the cell's hosts also
     meet each other. A part weighs about ``part_weight``. ``compare`` gets the ``payload`` of the tile's nodes
-    and ``second``, which `sides` reads.
+    and ``side``, which `sides` reads.
     """
     guest, hosts, guests = F.col("guest"), F.col("hosts"), F.col("guests")
     parts = [F.ceil(F.sum(F.when(side, F.col("weight")).otherwise(0)) / part_weight) for side in (~guest, guest)]
@@ -44,7 +44,7 @@ def map_tiles(
     placed = members.join(splittable(cells), "cell").where(first <= last)
     meetings = placed.select("cell", "node", part.alias("part"), F.explode(F.sequence(first, last)).alias("other"))
     tile = F.struct("cell", F.least("part", "other"), F.greatest("part", "other"))
-    seats = meetings.select(tile.alias("tile"), "node", (F.col("part") > F.col("other")).alias("second"))
+    seats = meetings.select(tile.alias("tile"), "node", (F.col("part") - F.col("other")).alias("side"))
     # Tiles are far more work than their bytes suggest, so Spark must not merge their partitions.
     seated = seats.join(payload, "node").repartition(shuffle_partitions(members.sparkSession), "tile")
     return seated.groupBy("tile").applyInArrow(compare, schema)
@@ -52,11 +52,9 @@ def map_tiles(
 
 def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row numbers of the tile's two sides, and which of their pairs count; a lone part meets itself."""
-    second = tile["second"].to_numpy()
-    left = np.flatnonzero(~second)
-    if second.any():
-        return left, np.flatnonzero(second), np.ones((1, 1), bool)
-    return left, left, left[:, None] < left
+    side = tile["side"].to_numpy()
+    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+    return left, right, (left[:, None] < right) | side.any()
 
 
 def local_roots(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
