@@ -7,6 +7,7 @@ histogram of all sequence lengths, and each bucket is cut into batches that fill
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,10 +21,15 @@ from reelreach.llm.frames import stored, with_prefix_sum
 
 # How the public byte-level BPE vocabularies split a text before they merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer cannot take endless words, so it gets stretches that end with a word where they can.
+_STRETCH = re.compile(r".{1,8192}(?:\Z|(?<=\S)(?=[ \n]))|.{1,8192}", re.DOTALL)
 
 
 def token_count(text: Column, vocabulary: str) -> Column:
-    """The number of tokens in the whole text, 0 for null, by a ``.tiktoken`` file that is sent with the job."""
+    """The number of tokens in the whole text, 0 for null, by a ``.tiktoken`` file that is sent with the job.
+
+    Where no word ends within 8,192 characters, a token ends there.
+    """
     ranks = Path(vocabulary).read_bytes()
 
     @F.arrow_udf("long")
@@ -31,7 +37,8 @@ def token_count(text: Column, vocabulary: str) -> Column:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
         for texts in batches:
-            yield pa.array([len(encoding.encode_ordinary(text.as_py() or "")) for text in texts], pa.int64())
+            tokens = (map(encoding.encode_ordinary, _STRETCH.findall(text.as_py() or "")) for text in texts)
+            yield pa.array([sum(map(len, stretches)) for stretches in tokens], pa.int64())
 
     return count(F.make_valid_utf8(text))
 
