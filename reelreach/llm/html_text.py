@@ -31,13 +31,17 @@ _FURNITURE_NAMES = frozenset(
     contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
     promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# A name such as "has-sidebar" describes the layout and marks nothing.
+_LAYOUT_NAMES = frozenset({"has", "no", "with", "without"})
 _ARTICLE_TAGS = frozenset({"article", "main"})
 # Elements that structure an article from within; the others, such as div, may start something unrelated.
 _TEXT_TAGS = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody td tfoot th thead tr ul".split()
 )
-# What is left of a score outside the page's article elements, and after each step up to a wider container.
+# What is left of a score outside the page's article elements, outside the container of its headline if it has
+# no such element, and after each step between containers.
 _OUTSIDE_ARTICLE = 0.02
+_AWAY_FROM_HEADLINE = 0.1
 _DECAY = 0.3
 
 
@@ -83,8 +87,8 @@ def _is_link_list(blocks: list[Block]) -> bool:
 
 
 def _markup_weights(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
-    """0 for furniture, little for what lies outside the page's article elements if it has any, otherwise 1."""
-    # A wrapper of the whole page may be a form, or be called "with-sidebar", without being furniture.
+    """0 for furniture, little for what the markup places outside the article, otherwise 1."""
+    # A wrapper of the whole page may be a form, or be called "sidebar-left", without being furniture.
     wrappers = set()
     for path in reversed(paths[1:]):
         if path in wrappers or path.tag in ("main", "h1"):
@@ -94,16 +98,34 @@ def _markup_weights(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[
     for path in paths[1:]:
         in_article = path.parent in inside
         page_header = not in_article and (path.tag == "header" or path.names - {"site", "page"} == {"header"})
-        named = path.tag == "form" or path.names & _FURNITURE_NAMES
+        named = path.tag == "form" or (path.names & _FURNITURE_NAMES and not path.names & _LAYOUT_NAMES)
         marked = path.tag in _FURNITURE_TAGS - {"form"} or page_header or (named and path not in wrappers)
         if marked or path.parent in furniture:
             furniture.add(path)
         elif in_article or path.tag in _ARTICLE_TAGS:
             inside.add(path)
-    outside = _OUTSIDE_ARTICLE if any(scores.get(path) for path in inside) else 1.0
+    outside = _OUTSIDE_ARTICLE
+    if not any(scores.get(path) for path in inside):
+        inside, outside = _around_headline(paths, scores.keys() - furniture), _AWAY_FROM_HEADLINE
     return {path: 0.0 if path in furniture else 1.0 if path in inside else outside for path in paths}
 
 
+def _around_headline(paths: list[TagPath], with_text: set[TagPath]) -> set[TagPath]:
+    """The paths in the closest container that an ``h1`` shares with other text; all paths if there is none."""
+    prose = {path for path in with_text if path.tag not in HEADINGS}
+    searching, around = {path for path in with_text if path.tag == "h1"}, set()
+    for path in reversed(paths):
+        if path in prose:
+            prose.add(path.parent)
+            around |= searching & {path}
+        elif path in searching:
+            searching.add(path.parent)
+    for path in paths:
+        if path.parent in around:
+            around.add(path)
+    return around or set(paths)
+
+
 def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
     """Raise each path's score to that of its neighbours in the tree of paths, less `_DECAY` per loose step."""
     smoothed = {path: scores.get(path, 0.0) for path in paths}
@@ -119,5 +141,4 @@ def _bond(path: TagPath, upward: bool) -> float:
     # The cell of a layout table says nothing about the cells beside it.
     if path.tag in _TEXT_TAGS and not (upward and path.tag == "td"):
         return 1.0
-    part_of_article = path.parent.tag == "article" and (upward or path.tag in ("header", "section") or not path.names)
-    return 1.0 if part_of_article or (path.tag == "section" and not path.names) else _DECAY
+    return 1.0 if path.parent.tag == "article" or (path.tag == "section" and not path.names) else _DECAY
