@@ -60,7 +60,7 @@ def train_languages(
     def spread_windows(texts: list[bytes]) -> pa.Array:
         windows, counts = _cut_windows(texts)
         places = [np.unique(np.linspace(0, count - 1, windows_per_document).astype(int)) for count in counts]
-        return pa.array([windows[first + place].tobytes() for first, place in zip(offsets(counts), places, strict=True)])
+        return pa.array([windows[first + own].tobytes() for first, own in zip(offsets(counts), places, strict=True)])
 
     @F.arrow_udf("binary")
     def examples(texts: pa.Array) -> pa.Array:

@@ -85,7 +85,8 @@ def rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Measure every document and judge it by rules whose cutoffs are certified per language."""
     docs = read_table(spark, source, "documents").select("doc_id", "lang", "text")
     measured = stored(quality_rules.with_measures(docs).drop("text"), "measures")
-    judged = quality_rules.with_verdict(measured, quality_rules.calibrate(measured, read_table(spark, source, "labels")))
+    cutoffs = quality_rules.calibrate(measured, read_table(spark, source, "labels"))
+    judged = quality_rules.with_verdict(measured, cutoffs)
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", F.array_join("failed_rules", ",").alias("reasons"))
 

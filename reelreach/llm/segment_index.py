@@ -117,13 +117,14 @@ def cheapest_probes(index: DataFrame) -> DataFrame:
     of_segment = F.array(look_up(1, False, F.col("whole") - 1), look_up(2, True, F.col("neighbours")))
     of_neighbour = F.array(look_up(2, False, F.col("whole")))
     place = ["node", "visiting", "spare", "segment", "signature", "first"]
-    look_ups = index.repartition("node").select(*place, F.inline(F.when(F.col("deleted"), of_neighbour).otherwise(of_segment)))
+    offered = F.inline(F.when(F.col("deleted"), of_neighbour).otherwise(of_segment))
+    look_ups = index.repartition("node").select(*place, offered)
 
-    placement = Window.partitionBy("node", "visiting")
     segment = Window.partitionBy("node", "visiting", "segment")
     first, second = (F.sum(F.when(F.col("step") == step, F.col("cost")).otherwise(0)).over(segment) for step in (1, 2))
     priced = look_ups.withColumn("price", F.when(F.col("step") == 1, first).otherwise(F.greatest(first, second)))
-    ranked = priced.withColumn("rank", F.dense_rank().over(placement.orderBy(F.desc("price"), F.desc("step"), "segment")))
+    dearest_first = Window.partitionBy("node", "visiting").orderBy(F.desc("price"), F.desc("step"), "segment")
+    ranked = priced.withColumn("rank", F.dense_rank().over(dearest_first))
     chosen = ranked.where((F.col("rank") > F.col("spare")) & (F.col("cost") > 0))
     return stored(chosen.select("node", "signature", "deleted", "first"), "probes")
 

@@ -81,7 +81,8 @@ def partition(texts: list[bytes], similarity: Similarity) -> Segments:
     counts = (1 << band) * 6 * (100 - percent) // (5 * percent) + 3
 
     shingles = hashes[np.repeat(offsets(set_sizes)[text], size) + ramps(size)]
-    segment = np.repeat(offsets(counts), size) + ((shingles >> np.uint64(32)).view(np.int64) * np.repeat(counts, size) >> 32)
+    high_bits = (shingles >> np.uint64(32)).view(np.int64)
+    segment = np.repeat(offsets(counts), size) + (high_bits * np.repeat(counts, size) >> 32)
     placement = owners(counts)
     signatures = mix((band[placement] << 40) + ramps(counts))
     np.add.at(signatures, segment, shingles)

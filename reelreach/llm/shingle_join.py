@@ -46,8 +46,8 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     null or has no word is a component of its own. Rows are grouped by their text alone, so repeated and null
     ids do no harm; a component in which no row has an id is null. Other columns are ignored.
     """
-    candidates = _find_candidates(docs, similarity)
-    return _representatives(candidates, similarity).select("doc_id", "n_shingles", F.col("first.id").alias("component_id"))
+    rows = _representatives(_find_candidates(docs, similarity), similarity)
+    return rows.select("doc_id", "n_shingles", F.col("first.id").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -70,7 +70,8 @@ def vector_groups(
         return found.filter(links > 0)
 
     payload = points.select("node", "point.embedding", "copies")
-    found = stored(map_tiles(members, payload, cell_size * 3 // 2, compare, "node long, root long, links long"), "links")
+    found = map_tiles(members, payload, cell_size * 3 // 2, compare, "node long, root long, links long")
+    found = stored(found, "links")
     verdicts = (
         points.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(group_minima(found, points.select("node", "value")), "node", "left")
