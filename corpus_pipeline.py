@@ -14,6 +14,7 @@ from reelreach.llm import mixing, quality_rules, queries
 from reelreach.llm.frames import spare_name, stored, word_count
 from reelreach.llm.quality_model import with_quality
 from reelreach.llm.shingle_join import without_near_duplicates
+from reelreach.sources.scratch import release
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``; each result is stored in the shared checkpoint folder."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        previous, docs = docs, stored(stage(spark, docs, sf_dir), name)
+        release(previous)
     return docs
