@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelreach.operators.joins import splittable
-from reelreach.sources.scratch import materialize, materialize_all
+from reelreach.sources.scratch import materialize, materialize_all, release
 
 # The number of customers, and of copies, that one desk is dealt on average.
 DESK_SIZE = 4096
@@ -34,13 +34,17 @@ def allocate(customers: DataFrame, copies: DataFrame, barred: DataFrame, desk_si
     and whoever gets less has no free copy left on their shelf that they could take.
     """
     handed_out = [customers.sparkSession.createDataFrame([], _OFFER).limit(0)]
+    last_deal: list[DataFrame] = []
     for deal in count():
         customers, copies = materialize_all(waiting=customers, copies=copies)
         films = copies.select("shelf", "film_id").distinct()
         barred = barred.select("customer_id", "film_id").join(customers.select("customer_id", "shelf"), "customer_id")
         barred = materialize(barred.join(splittable(films), ["shelf", "film_id"], "left_semi"), "barred")
+        release(*last_deal)
+        last_deal = [customers, copies, barred]
         if deal:
             customers, copies = _with_prospects(customers, copies, films, barred)
+            last_deal += [customers, copies]
         if customers.isEmpty():
             break
         offers = materialize(_deal(customers, copies, barred, deal, desk_size), "offers")
@@ -51,6 +55,7 @@ def allocate(customers: DataFrame, copies: DataFrame, barred: DataFrame, desk_si
         customers = customers.where(F.col("wanted") > 0)
         copies = copies.join(offers, "inventory_id", "left_anti")
         barred = barred.unionByName(offers.drop("inventory_id"))
+    release(*last_deal)
     return reduce(DataFrame.unionByName, handed_out)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelreach.operators.joins import splittable
 from reelreach.operators.ranking import top_ranked
-from reelreach.sources.scratch import materialize
+from reelreach.sources.scratch import materialize, release
 from reelreach.sources.table_store import TableStore
 
 # Iterations chained into one plan before the result is stored.
@@ -32,12 +32,13 @@ def connected_components(members: DataFrame) -> DataFrame:
     """
     anchors = members.groupBy("group").agg(F.min_by("item", F.xxhash64(F.lit(0), "item")).alias("other"))
     links = members.join(splittable(anchors), "group")
-    merges = []
+    merges, rounds = [], []
     while True:
         pair = [F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")]
         links = materialize(links.where(F.col("item") != F.col("other")).select(*pair).distinct(), "links")
         if links.isEmpty():
             break
+        rounds.append(links)
         chosen = F.min_by("neighbour", F.xxhash64(F.lit(len(merges) // _MERGES_PER_SEED), "neighbour"))
         merge = _neighbourhoods(links).groupBy("item").agg(chosen.alias("component"))
         merges.append(merge)
@@ -51,6 +52,8 @@ def connected_components(members: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         onward = merge.join(splittable(components.toDF("component", "final")), "component", "left")
         components = onward.select("item", F.coalesce("final", "component").alias("component"))
+    components = materialize(components, "components")
+    release(*rounds, links)
     return components
 
 
@@ -93,7 +96,7 @@ def page_rank(members: DataFrame, items: DataFrame, iterations: int, damping: fl
     total = max(items.count(), 1)
     unlinked = total - linked.count()
     base = 1 / total
-    scores = linked.select("item", F.lit(base).alias("score"))
+    scores = last_stored = linked.select("item", F.lit(base).alias("score"))
     for iteration in range(1, iterations + 1):
         base = (1 - damping + damping * unlinked * base) / total
         payments = flows.join(splittable(scores), "item").groupBy("own", "pool")
@@ -102,6 +105,8 @@ def page_rank(members: DataFrame, items: DataFrame, iterations: int, damping: fl
         scores = draws.agg((base + damping * F.sum(F.col("paid") * F.col("draw"))).alias("score"))
         if iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
+            release(last_stored)
+            last_stored = scores
     return items.join(scores, "item", "left").fillna(base, ["score"])
 
 
@@ -112,12 +117,14 @@ def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
     their own id, and ties go to the smallest label.
     """
     voters = materialize(_neighbourhoods(links).toDF("item", "voter").distinct(), "voters")
-    labels = voters.where(F.col("item") == F.col("voter")).toDF("item", "label")
+    labels = last_stored = voters.where(F.col("item") == F.col("voter")).toDF("item", "label")
     for iteration in range(1, iterations + 1):
         votes = voters.join(splittable(labels.toDF("voter", "label")), "voter").groupBy("item", "label").count()
         labels = top_ranked(votes, ["item"], {"count": F.desc, "label": F.asc}, 1).select("item", "label")
         if iteration % _ITERATIONS_PER_PLAN == 0:
             labels = materialize(labels, "labels")
+            release(last_stored)
+            last_stored = labels
     return labels
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -35,6 +37,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def publish_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Make a new folder appear at once with an empty marker file in it."""
+    file_system, location = _locate(spark, folder)
+    draft = f"{folder}.{uuid.uuid4().hex}"
+    touch(spark, f"{draft}/{name}")
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(folder)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that does not exist yet and have it removed when the application ends."""
     file_system, location = _locate(spark, path)

@@ -10,6 +10,7 @@ import re
 import tempfile
 import uuid
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from reelreach.session import concurrently
 from reelreach.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The folder behind each table that `materialize` has returned.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -41,7 +44,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     files.parquet_writer(rows).mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables from `materialize` that nothing will read again; other DataFrames are left alone."""
+    for table in tables:
+        if path := _FOLDERS.pop(table, None):
+            files.remove_folder(table.sparkSession, path)
 
 
 def materialize_all(**tables: DataFrame) -> list[DataFrame]:
