@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelreach.plans.campaign import genres
 from reelreach.plans.maintenance.arrivals import LAST_LOAD, old_and_new
-from reelreach.sources.merged_table import MergedTable
+from reelreach.sources.merged_table import MergedTable, fingerprint
 from reelreach.sources.shop import Shop
 from reelreach.sources.table_store import TableStore
 
@@ -28,7 +28,7 @@ def merge_genre_counts(batch: Shop, target: str, batch_id: int) -> DataFrame:
     table = MergedTable(batch.spark, f"{target}/genre_counts", _add_up)
     counts = genres.genre_count(genres.movie_table(batch))
     stamped = counts.withColumns({"batch_id": F.lit(batch_id).cast("long"), "batch_rent": F.col("total_rent")})
-    table.merge(stamped, batch_id)
+    table.merge(stamped, batch_id, fingerprint(batch.rental))
 
     added = F.when(F.col("batch_id") == table.last_batch(), F.col("batch_rent")).otherwise(0)
     previous = F.col("total_rent") - added
@@ -41,7 +41,11 @@ def merge_genre_counts(batch: Shop, target: str, batch_id: int) -> DataFrame:
 def genre_count_merge(
     spark: SparkSession, source: str, target: str | None = None, since: date = LAST_LOAD
 ) -> DataFrame:
-    """Store the counts of the rentals that arrived before a day, then merge in those of the later ones."""
+    """Store the counts of the rentals that arrived before a day, then merge in those of the later ones.
+
+    Repeating the job changes nothing. Counts cannot tell which rentals they already hold, so a target that was
+    filled from other rentals is refused with a `BatchError`; add later ones with `merge_genre_counts`.
+    """
     target = TableStore(spark, target).target
     old, new = old_and_new(Shop(spark, source), since)
     merge_genre_counts(old, target, batch_id=0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelreach.plans.maintenance.arrivals import LAST_LOAD, old_and_new
-from reelreach.sources.merged_table import MergedTable
+from reelreach.sources.merged_table import MergedTable, fingerprint
 from reelreach.sources.shop import Shop
 from reelreach.sources.table_store import TableStore
 
@@ -23,16 +23,24 @@ def latest_versions(rentals: DataFrame) -> DataFrame:
     return rentals.withColumn("version", version).where(F.col("version") == 1).drop("version")
 
 
+def _table(spark: SparkSession, target: str) -> MergedTable:
+    return MergedTable(spark, f"{target}/current_rentals", latest_versions)
+
+
 def upsert_rentals(batch: Shop, target: str, batch_id: int) -> DataFrame:
     """Upsert a batch's rentals into the target's ``current_rentals`` and return that table."""
-    table = MergedTable(batch.spark, f"{target}/current_rentals", latest_versions)
-    table.merge(batch.rental, batch_id)
+    table = _table(batch.spark, target)
+    table.merge(batch.rental, batch_id, fingerprint(batch.rental))
     return table.read()
 
 
 def rental_upsert(spark: SparkSession, source: str, target: str | None = None, since: date = LAST_LOAD) -> DataFrame:
-    """Load the rentals that arrived before a day, upsert the later ones, and return the stored table."""
+    """Load the rentals that arrived before a day, upsert the later ones, and return the stored table.
+
+    On a used target both go in as further batches, so whatever the source has gained since is picked up.
+    """
     target = TableStore(spark, target).target
     old, new = old_and_new(Shop(spark, source), since)
-    upsert_rentals(old, target, batch_id=0)
-    return upsert_rentals(new, target, batch_id=1)
+    last_batch = _table(spark, target).last_batch()
+    upsert_rentals(old, target, last_batch + 1)
+    return upsert_rentals(new, target, last_batch + 2)

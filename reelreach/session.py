@@ -14,10 +14,11 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 _SETTINGS_LOCK = threading.RLock()
 
+# Split a skewed join even where that costs the next aggregation one more, already combined, shuffle.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 # The jobs give the same rows under any settings; these suit them best.
 RECOMMENDED_SETTINGS = {
-    # Split a skewed join even where that costs the next aggregation one more, already combined, shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     # Join by hash instead of sorting wherever every partition of one side has proved small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # These tables compress well; their size on disk alone would make large ones look fit to broadcast.
@@ -44,6 +45,11 @@ def build_session(
     return spark
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Apply the `SKEW_SETTINGS` to a session from any source, unless its owner has decided otherwise."""
+    _set_where_unset(spark, SKEW_SETTINGS)
+
+
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import threading
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from reelreach.session import concurrently
+from reelreach.session import concurrently, split_hot_keys
 from reelreach.sources import files
 from reelreach.sources.schemas import SCHEMAS
 
@@ -26,6 +27,9 @@ class Shop:
 
     A table passed by keyword takes the place of its file, which is how a job runs on a catalog table,
     on part of the history or on a stream of rentals.
+
+    Reading Parquet with a declared schema would turn a missing column into nulls without complaint. So the
+    first use of any file checks all tables in the folder, and a job raises `SourceError` before it writes.
     """
 
     rental = _source_table("rental")
@@ -43,30 +47,39 @@ class Shop:
         self.folder = folder
         self._given = tables
         self._opened: dict[str, DataFrame] = dict(tables)
+        self._sound_files: set[str] = set()
+        self._lock = threading.Lock()
+        split_hot_keys(spark)
 
     def table(self, name: str) -> DataFrame:
         """The source table of that name."""
-        if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        return self._opened[name]
+        with self._lock:
+            if name not in self._opened:
+                if name not in self._sound_files:
+                    stored = [other for other in SCHEMAS if other not in self._given]
+                    self.check_schemas([other for other in stored if other == name or self._has_file(other)])
+                self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            return self._opened[name]
 
     def replace(self, **tables: DataFrame) -> Shop:
         """The same shop with some tables swapped."""
-        return Shop(self.spark, self.folder, **{**self._given, **tables})
+        shop = Shop(self.spark, self.folder, **{**self._given, **tables})
+        shop._sound_files = self._sound_files
+        return shop
 
     def where_rentals(self, condition: Column) -> Shop:
         """The same shop with only the rentals that meet ``condition``."""
         return self.replace(rental=self.rental.where(condition))
 
-    def check_schemas(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
-        """Raise one `SourceError` that lists every missing table and missing or mistyped column.
-
-        Reading Parquet with a declared schema turns a missing column into nulls without complaint, so
-        entry points compare the stored schemas first.
-        """
+    def check_schemas(self, names: Sequence[str] = tuple(SCHEMAS)) -> None:
+        """Raise one `SourceError` that lists every missing table and missing or mistyped column."""
         per_table = concurrently(self.spark, *[partial(self._schema_problems, name) for name in names])
         if problems := [problem for found in per_table for problem in found]:
             raise SourceError("; ".join(problems))
+        self._sound_files.update(set(names) - set(self._given))
+
+    def _has_file(self, name: str) -> bool:
+        return self.folder is not None and files.exists(self.spark, self._path(name))
 
     def _path(self, name: str) -> str:
         if self.folder is None:

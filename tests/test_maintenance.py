@@ -9,7 +9,9 @@ from reelreach.plans.maintenance.campaign_rows import merge_campaign, stored_cam
 from reelreach.plans.maintenance.genre_counts import genre_count_merge
 from reelreach.plans.maintenance.monthly_facts import add_to_months, movie_table_backfill
 from reelreach.plans.maintenance.rentals import rental_upsert, upsert_rentals
+from reelreach.sources.merged_table import BatchError
 from reelreach.sources.shop import Shop
+from tests import shops
 from tests.comparing import assert_matches_sql, assert_same_rows, sorted_rows
 
 
@@ -29,6 +31,25 @@ def test_merging_on_reading_gives_the_same_rows(spark, messy_shop, job):
     assert_matches_sql(job(spark, messy_shop), job.__name__, messy_shop)
 
 
+@pytest.fixture
+def earlier_shop(tmp_path):
+    """The messy shop before its last rentals had arrived."""
+    tables = shops.messy_tables(seed=1)
+    return shops.write_shop(tmp_path / "earlier", **{**tables, "rental": tables["rental"][:700]})
+
+
+@pytest.mark.parametrize("job", [rental_upsert, movie_table_backfill])
+def test_a_used_target_picks_up_a_grown_source(spark, earlier_shop, messy_shop, tmp_path, job):
+    job(spark, earlier_shop, str(tmp_path / "target"))
+    assert_matches_sql(job(spark, messy_shop, str(tmp_path / "target")), job.__name__, messy_shop)
+
+
+def test_counts_refuse_other_rentals_under_a_used_batch_number(spark, earlier_shop, messy_shop, tmp_path):
+    genre_count_merge(spark, earlier_shop, str(tmp_path / "target"))
+    with pytest.raises(BatchError, match="other rows as batch 0"):
+        genre_count_merge(spark, messy_shop, str(tmp_path / "target"))
+
+
 def test_upserts_do_not_depend_on_the_order_or_repetition_of_batches(spark, messy_shop, tmp_path):
     old, new = old_and_new(Shop(spark, messy_shop), LAST_LOAD)
     for batch_id, batch in enumerate([new, old, old]):

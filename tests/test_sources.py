@@ -9,11 +9,13 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from reelreach.jobs import JOBS
 from reelreach.sources.csv_files import read_csv, write_csv
 from reelreach.sources.merged_table import BatchOrderError, MergedTable
-from reelreach.sources.scratch import materialize, scratch_folder
+from reelreach.sources.scratch import materialize, release, scratch_folder
 from reelreach.sources.shop import Shop, SourceError
 from tests import shops
 from tests.comparing import assert_same_rows, sorted_rows
@@ -35,6 +37,16 @@ def test_schema_check_names_every_fault(spark, tmp_path):
         assert fault in str(raised.value)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_missing_column_stops_every_job_before_it_writes(spark, tmp_path, monkeypatch, name):
+    source = shops.write_shop(tmp_path)
+    rental = tmp_path / "rental.parquet"
+    pq.write_table(pq.read_table(rental).rename_columns({"customer_id": "client_id"}), rental)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *arguments: pytest.fail("a table was written"))
+    with pytest.raises(SourceError, match="rental.customer_id is missing"):
+        JOBS[name](spark, source)
+
+
 def test_a_shop_can_be_made_of_data_frames(spark):
     film = spark.createDataFrame([(1, "BETA")], "film_id long, title string")
     shop = Shop(spark, film=film)
@@ -52,6 +64,13 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_only_scratch_tables_can_be_released(spark, corner_shop):
+    scratch, source = materialize(spark.range(3), "numbers"), Shop(spark, corner_shop).film
+    paths = [Path(table.inputFiles()[0].removeprefix("file:")) for table in (scratch, source)]
+    release(scratch, source)
+    assert [path.exists() for path in paths] == [False, True]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -73,10 +92,22 @@ def test_a_large_table_collects_changes_before_it_is_rewritten(spark, tmp_path):
         assert not table.merge(amounts(spark, (None, 1000)), batch)
         assert sorted_rows(table.read()) == [(None, batch + 1), *[(f"k{n}", 2) for n in range(batch + 1)]]
     folders = {folder.name for folder in tmp_path.iterdir()}
-    assert folders == {"snapshot=0", "changes=1", "changes=2", "snapshot=3", "changes=4"}
+    assert folders == {"_batches", "snapshot=0", "changes=1", "changes=2", "snapshot=3", "changes=4"}
     assert [Path(folder).name for folder in table.superseded_folders()] == ["snapshot=0", "changes=1", "changes=2"]
 
 
+def test_a_long_run_keeps_two_snapshots_and_still_knows_its_old_batches(spark, tmp_path):
+    table, one = MergedTable(spark, str(tmp_path), add_up), spark.sql("SELECT 'a' AS key, 1L AS amount")
+    for batch in range(50):
+        table.merge(one, batch)
+    assert {folder.name for folder in tmp_path.iterdir()} == {"_batches", "snapshot=48", "snapshot=49"}
+
+    next_run = MergedTable(spark, str(tmp_path), add_up)
+    assert [next_run.merge(one, batch) for batch in (3, 50, 51)] == [False, True, True]
+    assert sorted_rows(next_run.read()) == [("a", 52)]
+    assert [Path(folder).name for folder in next_run.superseded_folders()] == [f"snapshot={n}" for n in (48, 49, 50)]
+
+
 def test_a_skipped_batch_is_refused_and_not_silently_dropped(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), add_up)
     table.merge(amounts(spark, ("a", 1)), 10)
