@@ -15,12 +15,13 @@ from pyspark.sql import SparkSession
 from reelreach.jobs import JOBS, JOBS_BY_AREA
 from reelreach.plans.campaign.build import STAGES, TABLES, StageOrderError, rebuild
 from reelreach.plans.campaign.settings import CampaignSettings
+from reelreach.plans.delivery.experiment import campaign_uplift, log_campaign
 from reelreach.plans.maintenance.genre_counts import merge_genre_counts
 from reelreach.plans.maintenance.monthly_facts import add_to_months
 from reelreach.plans.maintenance.rentals import upsert_rentals
 from reelreach.plans.offers.supply import offered_films
 from reelreach.session import build_session
-from reelreach.sources.merged_table import BatchOrderError
+from reelreach.sources.merged_table import BatchError
 from reelreach.sources.schemas import SCHEMAS
 from reelreach.sources.shop import Shop, SourceError
 from reelreach.sources.table_store import TableStore
@@ -77,6 +78,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         apply_batch(batch, args.target, args.batch_id)
 
 
+def _launch(spark: SparkSession, args: argparse.Namespace) -> None:
+    log_campaign(Shop(spark, args.source), args.log, args.campaign_date).groupBy("in_control").count().show()
+
+
+def _uplift(spark: SparkSession, args: argparse.Namespace) -> None:
+    campaign_uplift(spark, args.source, args.log).write.parquet(args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     table = LIVE_TABLES[args.table]
     if table is live.offer_conversions:
@@ -131,6 +140,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--batch", required=True, help="Parquet files of the newly arrived rentals")
     command.add_argument("--batch-id", required=True, type=int, help="rising number; a repeated batch changes nothing")
 
+    command = commands.add_parser("launch", parents=[source], help="log who is mailed on a day and who is held back")
+    command.set_defaults(action=_launch)
+    command.add_argument("--log", required=True, help="folder of the campaign log; a logged day never changes")
+    command.add_argument("--campaign-date", required=True, type=date.fromisoformat)
+
+    command = commands.add_parser("uplift", parents=[source], help="measure logged campaigns against their controls")
+    command.set_defaults(action=_uplift)
+    command.add_argument("--log", required=True, help="folder of the campaign log")
+    command.add_argument("--output", required=True, help="new folder for the result as Parquet")
+
     command = commands.add_parser("stream", parents=[source, target], help="keep a table current from a feed folder")
     command.set_defaults(action=_stream)
     command.add_argument("table", choices=LIVE_TABLES)
@@ -150,7 +169,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.action(build_session(f"reelreach {args.command}"), args)
-    except (BatchOrderError, SourceError, StageOrderError, UsageError) as error:
+    except (BatchError, SourceError, StageOrderError, UsageError) as error:
         print(f"reelreach: {error}", file=sys.stderr)
         return 1
     return 0

@@ -3,61 +3,92 @@
 from __future__ import annotations
 
 import random
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelreach.functions.dates import midnight
-from reelreach.operators.ranking import number_rows
-from reelreach.plans import relations
+from reelreach.operators.ranking import number_rows, top_ranked
 from reelreach.plans.campaign import genres
+from reelreach.plans.campaign.build import build_tables
+from reelreach.plans.maintenance.arrivals import old_and_new
 from reelreach.sources.scratch import materialize
 from reelreach.sources.shop import Shop
+from reelreach.sources.table_store import TableStore
 
+# Every day has its own range of message numbers, so a launch does not have to read the log.
+_MESSAGES_PER_DAY = 10**12
 
-def control_group(shop: Shop, seed: int = 0, one_in: int = 10) -> DataFrame:
-    """``customer_id, first_genre, in_control`` with one in ``one_in`` customers of each genre in control.
+
+def _with_control(audience: DataFrame, seed: int, one_in: int) -> DataFrame:
+    """Adds ``position`` and ``in_control``, true for one in ``one_in`` customers of each ``first_genre``.
 
     The customers are lined up by genre, shuffled within it by a seeded hash, and every tenth is taken
     from a random start. That meets each genre's quota to within one customer and gives everybody the
-    same chance, even in a genre with fewer than ten customers.
+    same chance, even in a genre with fewer than ten customers. One customer more or less shifts the
+    others, so a draw cannot be repeated later; `log_campaign` stores it.
     """
-    audience = genres.first_genres(shop).select(
-        "customer_id", F.col("movie_genre").alias("first_genre"), F.xxhash64(F.lit(seed), "customer_id").alias("lot")
-    )
     order = {"first_genre": F.asc, "lot": F.asc, "customer_id": F.asc}
-    lined_up = number_rows(materialize(audience, "audience"), order)
+    lots = materialize(audience.withColumn("lot", F.xxhash64(F.lit(seed), "customer_id")), "audience")
     start = random.Random(seed).randrange(one_in)
-    return lined_up.select("customer_id", "first_genre", (F.col("position") % one_in == start).alias("in_control"))
+    return number_rows(lots, order).withColumn("in_control", F.col("position") % one_in == start).drop("lot")
 
 
-def campaign_control_group(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
+def campaign_control_group(spark: SparkSession, source: str, seed: int = 0, one_in: int = 10) -> DataFrame:
     """Hold back a random tenth of each favourite genre's customers; the same seed makes the same choice."""
-    return control_group(Shop(spark, source), seed)
+    audience = genres.first_genres(Shop(spark, source)).toDF("customer_id", "first_genre")
+    return _with_control(audience, seed, one_in).drop("position")
+
+
+def log_campaign(shop: Shop, log: str, campaign_date: date, one_in: int = 10) -> DataFrame:
+    """Record in the folder ``log`` who is mailed on a day and who is held back, and return that day's entries.
+
+    The audience is the customers who have a campaign row by the rentals that arrived before the day. A day
+    that is logged never changes, whatever has arrived since, so a launch can be repeated safely.
+    """
+    store, name = TableStore(shop.spark, log), f"campaign_date={campaign_date}"
+    if not store.has(name, "logged"):
+        campaign = build_tables(old_and_new(shop, campaign_date)[0], ["final_output"])["final_output"]
+        day = campaign_date.toordinal()
+        groups = _with_control(campaign.select("customer_id", "first_genre").distinct(), day, one_in)
+        message_id = (F.col("position") + day * _MESSAGES_PER_DAY).alias("message_id")
+        store.write(name, groups.select(message_id, "customer_id", "in_control"), "logged")
+    return store.read(name).withColumn("campaign_date", F.lit(campaign_date))
 
 
-def campaign_uplift(
-    spark: SparkSession, source: str, campaign_date: date = relations.CAMPAIGN_DATE, days: int = 30, seed: int = 0
-) -> DataFrame:
-    """Compare the rentals per mailed and per held-back customer after a campaign, by favourite genre.
+def campaign_uplift(spark: SparkSession, source: str, log: str | None = None, days: int = 30) -> DataFrame:
+    """Compare the rentals per mailed and per held-back customer after each logged campaign, by favourite genre.
 
-    The groups are drawn from the history as it was on the campaign date. An ``uplift`` within about two
+    The groups are read from the source's ``campaign_log``, or from a ``log`` that `log_campaign` wrote. Entries
+    without customer, day or group are ignored, and of two for one customer and day the first counts. The
+    favourite genre is that of the rentals known before the day. An ``uplift`` within about two
     ``standard_error`` of zero cannot be told from chance.
     """
-    shop = Shop(spark, source)
-    afterwards = relations.history(shop, campaign_date + timedelta(days)).rental
+    shop, entry = Shop(spark, source), ["customer_id", "campaign_date"]
+    rentals = genres.rentals_by_genre(shop)
+    logged = spark.read.parquet(log or f"{source}/campaign_log.parquet").dropna(subset=[*entry, "in_control"])
+    first_group = F.min_by("in_control", "message_id").alias("in_control")
+    entries = materialize(logged.groupBy(entry).agg(first_group), "entries")
+
+    known_on = F.greatest("rental_date", "last_update").cast("date")
+    counts = (
+        rentals.join(entries, "customer_id")
+        .where(known_on.isNull() | (known_on < F.col("campaign_date")))
+        .groupBy(*entry, F.col("movie_genre").alias("first_genre"))
+        .count()
+    )
+    favourites = top_ranked(counts, entry, {"count": F.desc, "first_genre": F.desc}, 1)
     responses = (
-        afterwards.where(F.col("rental_date") >= midnight(campaign_date))
-        .groupBy("customer_id")
+        shop.rental.join(entries, "customer_id")
+        .where(F.date_diff(F.col("rental_date").cast("date"), "campaign_date").between(0, days - 1))
+        .groupBy(entry)
         .agg(F.count_distinct("rental_id").alias("rentals"))
     )
-    groups = control_group(relations.history(shop, campaign_date), seed)
-    outcomes = groups.join(responses, "customer_id", "left").fillna(0, ["rentals"])
+    outcomes = entries.join(favourites, entry, "left").join(responses, entry, "left").fillna(0, ["rentals"])
 
     mailed, held_back = F.when(~F.col("in_control"), F.col("rentals")), F.when(F.col("in_control"), F.col("rentals"))
     variances_of_means = [F.try_divide(F.var_samp(arm), F.count(arm)) for arm in (mailed, held_back)]
-    return outcomes.groupBy("first_genre").agg(
+    return outcomes.groupBy("campaign_date", "first_genre").agg(
         F.count(mailed).alias("mailed_customers"),
         F.count(held_back).alias("control_customers"),
         F.avg(mailed).alias("mailed_rentals"),

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelreach import plain_sql
-from reelreach.sources.schemas import SCHEMAS
 
 
 def connect(source: str, *statements: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """DuckDB with views for the source tables, the named statements and the given Spark results."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
+    for table in Path(source).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     for name in statements:
         connection.execute(f"CREATE VIEW {name} AS {plain_sql.statement(name)}")
     for name, result in results.items():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,17 +13,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelreach.sources.schemas import SCHEMAS
 
+_LOG = pa.schema({"message_id": "int64", "customer_id": "int64", "campaign_date": "date32", "in_control": "bool"})
+_TABLES = {**{name: to_arrow_schema(schema) for name, schema in SCHEMAS.items()}, "campaign_log": _LOG}
+
 
 def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:
     """Write rows of a source table as one Parquet file."""
-    schema = to_arrow_schema(SCHEMAS[name])
+    schema = _TABLES[name]
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
 
 
 def write_shop(folder: Path, **tables: Sequence[tuple]) -> str:
-    """Write all seven source tables, empty unless given, and return their folder."""
+    """Write all seven source tables and the campaign log, empty unless given, and return their folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
+    for name in _TABLES:
         write_table(folder / f"{name}.parquet", name, tables.get(name, ()))
     return str(folder)
 
@@ -110,6 +113,7 @@ def messy_tables(seed: int, rental_rows: int = 900) -> dict[str, list[tuple]]:
     rental += [(1, 5001, None, None, None), (2, 5002, copies[9], datetime(2025, 12, 9), datetime(2025, 12, 9))]
     film_category = [(one_of(films), one_of(categories)) for _ in range(120)]
     film_actor = [(one_of(films), one_of(actors[:-2])) for _ in range(170)]
+    days = [None, date(2025, 3, 9), date(2025, 10, 1), date(2025, 10, 15), date(2025, 12, 1)]
     return {
         "rental": rental + draw.sample(rental, rental_rows // 30),
         "inventory": [(copy, one_of(films)) for copy in copies],
@@ -118,4 +122,7 @@ def messy_tables(seed: int, rental_rows: int = 900) -> dict[str, list[tuple]]:
         "category": list(zip(categories, _ODD_GENRES, strict=True)),
         "film_actor": film_actor + film_actor[:5],
         "actor": [(actor, draw.choice(_ODD_NAMES), draw.choice(_ODD_NAMES[:3])) for actor in actors],
+        "campaign_log": [
+            (n, one_of(customers), draw.choice(days), draw.choice([None, True, False, False])) for n in ids(200)
+        ],
     }
