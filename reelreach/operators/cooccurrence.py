@@ -6,6 +6,8 @@ exact and every group counts, yet a giant group is not expanded into its pairs:
 * A pair that has to share ``n`` groups still meets in one of them after each item has withdrawn from
   its ``n - 1`` largest (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006). So items withdraw
   from the giants, and the giants that a pair shares are read off the two items afterwards.
+* Where only the number of partners or the best few are wanted, items withdraw from all giants. Those in
+  the same giants form a class, and it is the classes that are paired, however much the giants overlap.
 * What remains of a large group is cut into tiles, so no row or task holds more than a tile of it.
 """
 
@@ -15,11 +17,12 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelreach.session import concurrently, shuffle_partitions
+from reelreach.operators.ranking import Order, top_ranked
+from reelreach.session import shuffle_partitions
 from reelreach.sources.scratch import materialize
 
 _PAIR = ["item", "other"]
@@ -49,8 +52,8 @@ class _Side(NamedTuple):
 
     Attributes:
         pairing: The remaining ``group, item`` rows, flagged ``giant`` or not.
-        giants: For the items of giants, all of their ``giants``, the largest first, the same as ``bits``,
-            and the ``size`` of the largest. None if no group is large.
+        giants: For the items of giants, all of their ``giants``, the largest first, and the same as
+            ``bits``. None if no group is large.
         has_large_groups: Whether a group in ``pairing`` can exceed a tile.
     """
 
@@ -60,41 +63,55 @@ class _Side(NamedTuple):
 
 
 def pair_counts(members: DataFrame, min_shared: int, limits: Limits = LIMITS) -> DataFrame:
-    """``item, other, shared`` for all ``item < other`` that share at least ``min_shared`` groups.
+    """``item, other, shared`` for all ``item < other`` that share at least ``min_shared`` groups."""
+    side = _withdraw(members, _giant_groups(members, limits), min_shared - 1, limits)
+    return _count_pairs(members, side, min_shared, limits)
 
-    Most pairs meet only once and are of no interest, so pairs are not shuffled. Each item receives its
-    groups' members as arrays, counts its partners in place and keeps those that qualify.
+
+def closest_items(members: DataFrame, min_shared: int, k: int, limits: Limits = LIMITS) -> DataFrame:
+    """``item, position, other, shared, similarity``: each item's ``k`` closest by the Jaccard index of their groups.
+
+    Only pairs that share at least ``min_shared`` groups count, and ties go to the smaller ``other``.
     """
-    spark = members.sparkSession
-    busy = _oversized(members, "item", limits.groups_per_task)
-    side, unsalted = concurrently(
-        spark, lambda: _withdraw(members, _giant_groups(members, limits), min_shared - 1, limits), busy.isEmpty
-    )
-    items, others, tile = _tiled(side.pairing, side.pairing, side.has_large_groups, limits)
-    stripes = items.join(others.groupBy(*tile).agg(F.collect_list("other").alias("others")), tile)
-    counter = ["item"]
-    if not unsalted:
-        salts = F.ceil(F.col("size") / limits.groups_per_task)
-        stripes = stripes.join(materialize(busy, "busy-items"), "item", "left")
-        stripes = stripes.withColumn("salt", F.pmod(F.xxhash64("group"), salts))
-        counter.append("salt")
+    sizes = members.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    sizes = materialize(sizes, "item-sizes")
+    members = materialize(members.join(sizes, "item", "left_semi"), "members")
+    giant_groups = _giant_groups(members, limits)
+    side = _withdraw(members, giant_groups, limits.giants, limits)
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        sized = pairs.join(sizes, "item").join(sizes.toDF("other", "other_size"), "other")
+        similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+        return sized.select(*_PAIR, "shared", similarity.alias("similarity"))
+
+    both_ways = F.array(F.struct(*_PAIR), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
+    pairs = scored(_count_pairs(members, side, min_shared, limits)).select(F.inline(both_ways), "shared", "similarity")
+    in_giants = None
+    if len(giant_groups) >= min_shared:
+        sized, smallest_first = side.giants.join(sizes, "item"), {"size": F.asc, "item": F.asc}
+        in_giants = scored(_first_in_giants(side.giants, sized, min_shared, smallest_first, k, limits))
+    return _best_partners(pairs, in_giants, "similarity", k)
+
+
+def commonest_successors(
+    members: DataFrame, successors: DataFrame, min_shared: int, k: int, limits: Limits = LIMITS
+) -> DataFrame:
+    """``item, position, other, shared``: for each item of ``members``, the ``k`` other ``successors`` it meets most.
 
-    counts = (
-        stripes.select(*counter, "giant", "others")
-        .repartition(_UNFOLDING * shuffle_partitions(spark), *counter)
-        .withColumn("other", F.explode("others"))
-        .where(F.col("item") < F.col("other"))
-        .groupBy(*counter, "other")
-        .agg(F.count_if(~F.col("giant")).alias("ordinary"), F.lit(0).alias("in_giants"))
-    )
+    Only pairs that meet in at least ``min_shared`` groups count, and ties go to the smaller ``other``.
+    """
+    giant_groups = _giant_groups(members.unionByName(successors), limits)
+    side, other_side = (_withdraw(table, giant_groups, limits.giants, limits) for table in (members, successors))
+    items, others, tile = _tiled(side.pairing, other_side.pairing, side.has_large_groups, limits)
+    meetings = items.join(others, tile).where(F.col("item") != F.col("other"))
+    pairs = meetings.groupBy(_PAIR).agg(F.count("*").alias("shared"))
     if side.giants is not None:
-        shared_giants = F.coalesce(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))), F.lit(0))
-        counts = _with_giants(counts, side, side, "left").withColumn("in_giants", shared_giants)
-    shared = F.col("ordinary") + F.col("in_giants")
-    if not unsalted:
-        undecided = counts.where(F.col("salt").isNotNull() | (shared >= min_shared))
-        counts = undecided.groupBy(*_PAIR, "in_giants").agg(F.sum("ordinary").alias("ordinary"))
-    return counts.select(*_PAIR, shared.alias("shared")).where(F.col("shared") >= min_shared)
+        shared = (F.col("shared") + _shared_giants()).alias("shared")
+        pairs = _with_giants(pairs, side, other_side, "left").select(*_PAIR, shared)
+    in_giants = None
+    if len(giant_groups) >= min_shared:
+        in_giants = _first_in_giants(side.giants, other_side.giants, min_shared, {"item": F.asc}, k, limits)
+    return _best_partners(pairs.where(F.col("shared") >= min_shared), in_giants, "shared", k)
 
 
 def pair_meetings(
@@ -124,17 +141,91 @@ def pair_meetings(
 def partner_counts(members: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """``item, partners``: the number of distinct other items it shares a group with, if any.
 
-    The members of an item's largest giant are counted by that group's size, not one by one.
+    Partners in giants are counted by the sizes of their classes, not one by one.
     """
-    side = _withdraw(members, _giant_groups(members, limits), 1, limits)
-    items, others, tile = _tiled(side.pairing, members, side.has_large_groups, limits)
+    side = _withdraw(members, _giant_groups(members, limits), limits.giants, limits)
+    items, others, tile = _tiled(side.pairing, side.pairing, side.has_large_groups, limits)
     pairs = items.join(others, tile).where(F.col("item") != F.col("other")).select(*_PAIR).distinct()
     if side.giants is None:
         return pairs.groupBy("item").agg(F.count("*").alias("partners"))
-    in_largest = F.array_contains("other_giants", F.get("giants", 0))
-    outside = _with_giants(pairs, side, side, "left").where(~in_largest.eqNullSafe(True))
-    counted = outside.select("item", F.lit(1).alias("partners")).union(side.giants.select("item", F.col("size") - 1))
-    return counted.groupBy("item").agg(F.sum("partners").alias("partners"))
+    outside = _with_giants(pairs, side, side, "left").where(_shared_giants() == 0).select("item", F.lit(1))
+    sizes = side.giants.groupBy(F.col("bits").alias("other_bits")).count()
+    reach = _class_pairs(side.giants, side.giants, 1, limits).join(sizes, "other_bits").groupBy("bits")
+    reach = materialize(reach.agg((F.sum("count") - 1).alias("partners")), "class-reach")
+    inside = side.giants.join(reach, "bits").select("item", "partners")
+    return inside.union(outside).groupBy("item").agg(F.sum("partners").alias("partners"))
+
+
+def _count_pairs(members: DataFrame, side: _Side, min_shared: int, limits: Limits) -> DataFrame:
+    """``item, other, shared`` for the ``item < other`` that meet in ``side`` and share ``min_shared`` groups in all.
+
+    Most pairs meet only once and are of no interest, so pairs are not shuffled. Each item receives its
+    groups' members as arrays, counts its partners in place and keeps those that qualify.
+    """
+    busy = _oversized(members, "item", limits.groups_per_task)
+    salted = not busy.isEmpty()
+    items, others, tile = _tiled(side.pairing, side.pairing, side.has_large_groups, limits)
+    stripes = items.join(others.groupBy(*tile).agg(F.collect_list("other").alias("others")), tile)
+    counter = ["item"]
+    if salted:
+        salts = F.ceil(F.col("size") / limits.groups_per_task)
+        stripes = stripes.join(materialize(busy, "busy-items"), "item", "left")
+        stripes = stripes.withColumn("salt", F.pmod(F.xxhash64("group"), salts))
+        counter.append("salt")
+
+    counts = (
+        stripes.select(*counter, "giant", "others")
+        .repartition(_UNFOLDING * shuffle_partitions(members.sparkSession), *counter)
+        .withColumn("other", F.explode("others"))
+        .where(F.col("item") < F.col("other"))
+        .groupBy(*counter, "other")
+        .agg(F.count_if(~F.col("giant")).alias("ordinary"), F.lit(0).alias("in_giants"))
+    )
+    if side.giants is not None:
+        counts = _with_giants(counts, side, side, "left").withColumn("in_giants", _shared_giants())
+    shared = F.col("ordinary") + F.col("in_giants")
+    if salted:
+        undecided = counts.where(F.col("salt").isNotNull() | (shared >= min_shared))
+        counts = undecided.groupBy(*_PAIR, "in_giants").agg(F.sum("ordinary").alias("ordinary"))
+    return counts.select(*_PAIR, shared.alias("shared")).where(F.col("shared") >= min_shared)
+
+
+def _shared_giants() -> Column:
+    return F.coalesce(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))), F.lit(0))
+
+
+def _class_pairs(giants: DataFrame, other_giants: DataFrame, min_shared: int, limits: Limits) -> DataFrame:
+    """``bits, other_bits, shared`` for the classes that share ``min_shared`` giants; they pair in the first."""
+
+    def classes(rows: DataFrame) -> DataFrame:
+        places = F.explode(F.sequence(F.lit(0), F.lit(limits.giants - 1))).alias("group")
+        signatures = rows.select(F.col("bits").alias("item")).distinct()
+        return signatures.select(places, "item").where(F.getbit("item", "group") == 1)
+
+    items, others, tile = _tiled(classes(giants), classes(other_giants), True, limits)
+    pairs = items.join(others, tile).where("item & other & ~shiftleft(-1L, group) = 0").select(*_PAIR)
+    return pairs.toDF("bits", "other_bits").withColumn("shared", _shared_giants()).where(F.col("shared") >= min_shared)
+
+
+def _first_in_giants(
+    giants: DataFrame, other_giants: DataFrame, min_shared: int, preference: Order, k: int, limits: Limits
+) -> DataFrame:
+    """``item, other, shared`` by the giants alone: per count, at least the ``k`` first others by ``preference``."""
+    others = other_giants.select(F.col("bits").alias("other_bits"), *preference)
+    leaders = top_ranked(others, ["other_bits"], preference, k + 1)
+    offered = _class_pairs(giants, other_giants, min_shared, limits).join(leaders, "other_bits")
+    chosen = top_ranked(offered, ["bits", "shared"], preference, k + 1).withColumnRenamed("item", "other")
+    pairs = giants.join(materialize(chosen, "class-partners"), "bits").where(F.col("item") != F.col("other"))
+    return pairs.select(*_PAIR, F.col("shared").cast("long"))
+
+
+def _best_partners(pairs: DataFrame, in_giants: DataFrame | None, measure: str, k: int) -> DataFrame:
+    """The ``k`` best others of each item. A pair that is in both tables has its full counts in ``pairs``."""
+    order, measures = {measure: F.desc, "other": F.asc}, [name for name in pairs.columns if name not in _PAIR]
+    if in_giants is not None:
+        both = top_ranked(pairs, ["item"], order, k).drop("position").unionByName(in_giants)
+        pairs = both.groupBy(_PAIR).agg(*[F.max(name).alias(name) for name in measures])
+    return top_ranked(pairs, ["item"], order, k).select("item", "position", "other", *measures)
 
 
 def _oversized(members: DataFrame, column: str, limit: int) -> DataFrame:
@@ -157,7 +248,6 @@ def _withdraw(members: DataFrame, giant_groups: pa.Table, groups: int, limits: L
     giants = per_item.agg(
         F.sort_array(F.collect_list(F.struct("place", "group")))["group"].alias("giants"),
         F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits"),
-        F.max("size").alias("size"),
     )
     giants = materialize(giants, "giants")
     kept = giants.select(F.explode(F.slice("giants", groups + 1, limits.giants)).alias("group"), "item")

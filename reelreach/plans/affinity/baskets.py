@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelreach.operators.cooccurrence import pair_meetings
-from reelreach.operators.ranking import top_ranked, with_position
+from reelreach.operators.cooccurrence import commonest_successors, pair_meetings
+from reelreach.operators.ranking import with_position
 from reelreach.plans import relations
 from reelreach.sources.scratch import materialize
 from reelreach.sources.shop import Shop
@@ -53,12 +53,5 @@ def next_film_transitions(spark: SparkSession, source: str, films: int = 3, min_
         step = F.struct("customer_id", (F.col("visit") - offset).alias("step"))
         return visits.select(step.alias("group"), F.col("film_id").alias("item"))
 
-    transitions = (
-        pair_meetings(films_of_visit(0), min_transitions, films_of_visit(1))
-        .where(F.col("item") != F.col("other"))
-        .groupBy(F.col("item").alias("film_id"), F.col("other").alias("next_film_id"))
-        .agg(F.count("*").alias("transitions"))
-        .where(F.col("transitions") >= min_transitions)
-    )
-    commonest = top_ranked(transitions, ["film_id"], {"transitions": F.desc, "next_film_id": F.asc}, films)
-    return commonest.select("film_id", "position", "next_film_id", "transitions")
+    commonest = commonest_successors(films_of_visit(0), films_of_visit(1), min_transitions, films)
+    return commonest.toDF("film_id", "position", "next_film_id", "transitions")

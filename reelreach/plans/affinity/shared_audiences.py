@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelreach.operators.cooccurrence import pair_counts
+from reelreach.operators.cooccurrence import closest_items
 from reelreach.operators.graphs import propagate_labels
 from reelreach.operators.joins import fan_out, splittable
 from reelreach.operators.ranking import top_ranked
@@ -13,27 +13,12 @@ from reelreach.plans import relations
 from reelreach.sources.scratch import materialize
 from reelreach.sources.shop import Shop
 
-_BOTH_WAYS = [("item", "other"), ("other", "item")]
-
 
 def film_neighbours(seen: DataFrame, neighbours: int = 10, min_shared: int = 3) -> DataFrame:
     """Each film's nearest films by the Jaccard similarity of their audiences, from stored `seen_films`."""
-    audiences = seen.groupBy("film_id").agg(F.count("*").alias("viewers")).where(F.col("viewers") >= min_shared)
-    audiences = materialize(audiences, "audiences")
     members = seen.select(F.col("customer_id").alias("group"), F.col("film_id").alias("item"))
-    pairs = (
-        pair_counts(members, min_shared)
-        .join(audiences.toDF("item", "viewers"), "item")
-        .join(audiences.toDF("other", "other_viewers"), "other")
-    )
-    directions = [F.struct(F.col(a).alias("film_id"), F.col(b).alias("other_film_id")) for a, b in _BOTH_WAYS]
-    scored = pairs.select(
-        F.inline(F.array(*directions)),
-        F.col("shared").alias("shared_customers"),
-        (F.col("shared") / (F.col("viewers") + F.col("other_viewers") - F.col("shared"))).alias("similarity"),
-    )
-    nearest = top_ranked(scored, ["film_id"], {"similarity": F.desc, "other_film_id": F.asc}, neighbours)
-    return nearest.select("film_id", "position", "other_film_id", "shared_customers", "similarity")
+    nearest = closest_items(members, min_shared, neighbours)
+    return nearest.toDF("film_id", "position", "other_film_id", "shared_customers", "similarity")
 
 
 def film_also_rented(spark: SparkSession, source: str) -> DataFrame:

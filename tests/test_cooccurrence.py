@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations, product
+from itertools import combinations, permutations, product
 
 import pytest
 
-from reelreach.operators.cooccurrence import Limits, pair_counts, pair_meetings, partner_counts
+from reelreach.operators.cooccurrence import (
+    Limits,
+    closest_items,
+    commonest_successors,
+    pair_counts,
+    pair_meetings,
+    partner_counts,
+)
 from tests.comparing import sorted_rows
 
 SPLITS = {
@@ -59,6 +66,31 @@ def test_pair_meetings_between_two_sides(spark, limits):
     assert frequent(actual, 2) == frequent(expected, 2)
 
 
+def best_three(measures):
+    """``item, position, other, ...`` by the last measure of each pair."""
+    ranked = {}
+    for (item, other), values in sorted(measures.items(), key=lambda entry: (-entry[1][-1], entry[0])):
+        ranked.setdefault(item, []).append((other, *values))
+    return sorted((item, place, *row) for item, rows in ranked.items() for place, row in enumerate(rows[:3], 1))
+
+
+@splits
+def test_closest_items(spark, limits):
+    groups = random_groups(6)[:12]
+    sizes = Counter(item for items in groups for item in items)
+    counts = Counter(pair for items in groups for pair in permutations(items, 2))
+    scored = {(a, b): (n, n / (sizes[a] + sizes[b] - n)) for (a, b), n in counts.items() if n >= 2}
+    assert sorted_rows(closest_items(members(spark, groups), 2, 3, limits)) == best_three(scored)
+
+
+@splits
+def test_commonest_successors(spark, limits):
+    left, right = random_groups(7), random_groups(8)
+    counts = Counter(pair for sides in zip(left, right, strict=True) for pair in product(*sides))
+    expected = best_three({(a, b): (n,) for (a, b), n in counts.items() if n >= 2 and a != b})
+    assert sorted_rows(commonest_successors(members(spark, left), members(spark, right), 2, 3, limits)) == expected
+
+
 @splits
 def test_partner_counts(spark, limits):
     groups = random_groups(5)[1:]

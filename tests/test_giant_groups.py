@@ -1,4 +1,4 @@
-"""Jobs stay exact, and finish, when one checkout, cast or history holds nearly all rows.
+"""Jobs stay exact, and finish, when one or a few checkouts, casts or histories hold nearly all rows.
 
 Each giant here has too many pairs to list within a test run.
 """
@@ -11,7 +11,7 @@ import pytest
 
 from reelreach.plans.affinity.baskets import checkout_bundles, next_film_transitions
 from reelreach.plans.affinity.costars import actor_centrality, costar_pairs
-from reelreach.plans.affinity.shared_audiences import film_also_rented
+from reelreach.plans.affinity.shared_audiences import also_rented_recommendations, film_also_rented, film_collections
 from reelreach.plans.offers.fallback import fallback_recommendations
 from tests import shops
 from tests.comparing import sorted_rows
@@ -66,3 +66,41 @@ def test_costars(spark, lopsided_shop):
 def test_the_one_unseen_film_is_found_at_the_very_end_of_the_chart(spark, lopsided_shop):
     offers = fallback_recommendations(spark, lopsided_shop).where("customer_id = 0")
     assert sorted_rows(offers) == [(0, 1, GIANT, "UNTITLED", 1)]
+
+
+@pytest.fixture(scope="module")
+def overlapping_giants(tmp_path_factory):
+    """Three accounts take the same films at once, the first on three visits; two films have the same cast."""
+    visits = [(0, 1), (0, 2), (0, 3), (1, 1), (2, 1)]
+    rentals = [(customer, film, datetime(2025, month, 1)) for customer, month in visits for film in range(GIANT)]
+    return shops.write_shop(
+        tmp_path_factory.mktemp("overlapping"),
+        rental=shops.rentals(*rentals, (3, GIANT - 1, None)),
+        inventory=[(film, film) for film in range(GIANT)],
+        film=[(film, "UNTITLED") for film in range(GIANT)],
+        actor=[(actor, None, None) for actor in range(GIANT)],
+        film_actor=[(film, actor) for film in (0, 1) for actor in range(GIANT)],
+    )
+
+
+def first_others(count, *values):
+    """For every film the lowest other ids, which is how ties go."""
+    others = {film: [other for other in range(count + 1) if other != film][:count] for film in range(GIANT)}
+    return [(film, place, other, *values) for film in others for place, other in enumerate(others[film], 1)]
+
+
+def test_audiences_that_overlap_in_giants(spark, overlapping_giants):
+    nearest = first_others(10, 3, 1.0)
+    nearest[-10:] = [(*row[:-1], 0.75) for row in nearest[-10:]]
+    assert sorted_rows(film_also_rented(spark, overlapping_giants)) == nearest
+    assert sorted_rows(also_rented_recommendations(spark, overlapping_giants)) == [(3, n + 1, n, 3) for n in range(3)]
+    assert sorted_rows(film_collections(spark, overlapping_giants)) == [(film, 0, GIANT) for film in range(GIANT)]
+
+
+def test_transitions_between_giant_visits(spark, overlapping_giants):
+    assert sorted_rows(next_film_transitions(spark, overlapping_giants)) == first_others(3, 2)
+
+
+def test_costars_in_two_giant_casts(spark, overlapping_giants):
+    totals = actor_centrality(spark, overlapping_giants).groupBy("costars").sum("score")
+    assert sorted_rows(totals) == [(GIANT - 1, pytest.approx(1))]
