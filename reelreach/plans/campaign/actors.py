@@ -24,19 +24,14 @@ def actor_info(shop: Shop) -> DataFrame:
 def actor_tallies(shop: Shop) -> DataFrame:
     """``total_rent`` and ``latest_rental_date`` per customer and actor.
 
-    These are the totals of `actor_info`, but rentals are summed per customer and film before the cast
-    multiplies them, and no title or name travels through the shuffles.
+    These are the totals of `actor_info`, but no title or name travels through the shuffles.
     """
-    per_film = (
-        film_rentals(shop, keep_unmatched=True)
-        .groupBy("customer_id", "film_id")
-        .agg(F.count("*").alias("rentals"), F.max("rental_date").alias("latest"))
-    )
-    return (
-        with_cast(per_film, shop)
-        .groupBy("customer_id", "actor_id")
-        .agg(F.sum("rentals").alias("total_rent"), F.max("latest").alias("latest_rental_date"))
-    )
+    return _tallies(with_cast(film_rentals(shop, keep_unmatched=True), shop))
+
+
+def _tallies(facts: DataFrame) -> DataFrame:
+    totals = [F.count("*").alias("total_rent"), F.max("rental_date").alias("latest_rental_date")]
+    return facts.groupBy("customer_id", "actor_id").agg(*totals)
 
 
 def leading_actors(tallies: DataFrame, actor: DataFrame, measure: str = "total_rent") -> DataFrame:
@@ -55,19 +50,24 @@ def top_actors(shop: Shop) -> DataFrame:
     return leading_actors(actor_tallies(shop), shop.actor).drop("latest_rental_date")
 
 
-def _seen_or_offered(facts: DataFrame, genre_offers: DataFrame) -> DataFrame:
-    return facts.select("customer_id", "film_id").union(genre_offers.select("customer_id", "film_id"))
+def top_actors_from_facts(facts: DataFrame, shop: Shop) -> DataFrame:
+    """`top_actors` from three columns of a stored `actor_info`."""
+    return leading_actors(_tallies(facts), shop.actor).drop("latest_rental_date")
 
 
 def actor_film_exclusions(facts: DataFrame, genre_offers: DataFrame) -> DataFrame:
     """The films that actor offers skip for a customer: those seen and those already offered by genre."""
-    return _seen_or_offered(facts, genre_offers).distinct()
+    return facts.select("customer_id", "film_id").union(genre_offers.select("customer_id", "film_id")).distinct()
 
 
 def actor_film_counts(shop: Shop) -> DataFrame:
     """Each actor's rented films with their rentals over all customers."""
-    counts = rental_counts(film_rentals(shop, keep_unmatched=True))
-    roles = with_cast(counts, shop).select("film_id", "actor_id", "rental_count").distinct()
+    return actor_film_counts_from_facts(film_rentals(shop, keep_unmatched=True), shop)
+
+
+def actor_film_counts_from_facts(facts: DataFrame, shop: Shop) -> DataFrame:
+    """`actor_film_counts` from any table that has the ``film_id`` of every ``rental_id``, once or more."""
+    roles = with_cast(rental_counts(facts), shop).select("film_id", "actor_id", "rental_count").distinct()
     return roles.join(shop.film, "film_id", "left").select("film_id", "actor_id", "title", "rental_count")
 
 
@@ -77,11 +77,7 @@ def actor_chart(film_counts: DataFrame) -> Chart:
 
 
 def actor_recommendations(
-    chart: Chart,
-    favourites: DataFrame,
-    facts: DataFrame,
-    genre_offers: DataFrame,
-    settings: CampaignSettings = DEFAULTS,
+    chart: Chart, favourites: DataFrame, exclusions: DataFrame, settings: CampaignSettings = DEFAULTS
 ) -> DataFrame:
     """The most rented films of the favourite actor that are not among the customer's `actor_film_exclusions`.
 
@@ -89,7 +85,6 @@ def actor_recommendations(
     """
     name = fill_in("{first_name} {last_name}").alias("name")
     requests = favourites.select("customer_id", "actor_id", name, "total_rent")
-    excluded = _seen_or_offered(facts, genre_offers).join(favourites, "customer_id")
-    films = chart.shortlist(requests, excluded, settings.actor_films)
+    films = chart.shortlist(requests, exclusions.join(favourites, "customer_id"), settings.actor_films)
     offers = top_ranked(films, ["customer_id"], chart.order, settings.actor_films, "actor_rank")
     return offers.select("customer_id", "name", "total_rent", "title", "film_id", "actor_id", "actor_rank")

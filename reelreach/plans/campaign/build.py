@@ -56,7 +56,7 @@ STEPS = {
     "actor_film_counts": Step(actors.actor_film_counts, ["shop"]),
     "actor_chart": Step(actors.actor_chart, ["actor_film_counts"]),
     "actor_recommendations": Step(
-        actors.actor_recommendations, ["actor_chart", "top_actors", "movie_table", "movie_recommendations", "settings"]
+        actors.actor_recommendations, ["actor_chart", "top_actors", "actor_film_exclusions", "settings"]
     ),
     "final_output": Step(
         messages.final_output,
@@ -70,6 +70,11 @@ STEPS = {
         ],
     ),
 }
+# Where a run stores these facts anyway, the steps read them instead of joining the rentals once more.
+FROM_FACTS = {
+    "top_actors": Step(actors.top_actors_from_facts, ["actor_info", "shop"]),
+    "actor_film_counts": Step(actors.actor_film_counts_from_facts, ["movie_table", "shop"]),
+}
 # A single step scans each of these more than once.
 _SCANNED_REPEATEDLY = {"top_category", "category_percentile", "top_actors", "movie_recommendations"}
 
@@ -87,7 +92,7 @@ def build_tables(
     The rest stay lazy and are pruned down to what their one reader needs.
     """
     steps = _steps_towards(names)
-    readers = Counter(needed for name in steps for needed in STEPS[name].inputs)
+    readers = Counter(needed for step in steps.values() for needed in step.inputs)
     store = TableStore(shop.spark, target)
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
@@ -132,27 +137,31 @@ def rebuild(
     if missing := [name for name in steps if name in TABLES and name not in to_write]:
         raise StageOrderError(f"run {run_id!r} has not stored {', '.join(missing)} yet; run the earlier stages first")
 
-    to_read = finished.intersection(needed for name in steps for needed in STEPS[name].inputs)
+    to_read = finished.intersection(needed for step in steps.values() for needed in step.inputs)
     given = {"shop": shop, "settings": settings, **{name: store.read(name) for name in to_read}}
     _run(steps, given, lambda name, rows: store.write(name, rows, stamp))
     return to_write
 
 
-def _steps_towards(names: Iterable[str], available: Collection[str] = ()) -> list[str]:
+def _steps_towards(names: Iterable[str], available: Collection[str] = ()) -> dict[str, Step]:
     """The named steps and all that they need, short of those available, each after its inputs."""
     needed = set(names)
     for name in reversed(STEPS):
         if name in needed:
             needed.update(set(STEPS[name].inputs).difference(available))
-    return [name for name in STEPS if name in needed]
+    at_hand = {"shop", *needed, *available}
+    shortcuts = {name: step for name, step in FROM_FACTS.items() if at_hand.issuperset(step.inputs)}
+    return {name: shortcuts.get(name, step) for name, step in STEPS.items() if name in needed}
 
 
-def _run(steps: Sequence[str], given: Mapping[str, Any], keep: Callable[[str, DataFrame], DataFrame]) -> dict[str, Any]:
+def _run(
+    steps: Mapping[str, Step], given: Mapping[str, Any], keep: Callable[[str, DataFrame], DataFrame]
+) -> dict[str, Any]:
     """Start each step as soon as its inputs are there, so that independent branches share the cluster."""
     started: dict[str, Future] = {}
 
     def run(name: str) -> Any:
-        step = STEPS[name]
+        step = steps[name]
         result = step.build(*[given[needed] if needed in given else started[needed].result() for needed in step.inputs])
         return keep(name, result) if name in TABLES else result
 

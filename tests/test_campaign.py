@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelreach.plans.campaign import jobs
-from reelreach.plans.campaign.build import STAGES, STEPS, TABLES, StageOrderError, rebuild
+from reelreach.plans.campaign.build import FROM_FACTS, STAGES, TABLES, StageOrderError, rebuild
 from reelreach.plans.campaign.settings import CampaignSettings
 from reelreach.sources.table_store import TableStore
 from tests.comparing import assert_matches_sql, sorted_rows
@@ -107,10 +107,10 @@ def test_a_failed_run_resumes_and_replaces_outdated_tables(spark, corner_shop, t
     store = TableStore(spark, str(tmp_path))
     for name in TABLES:
         store.write(name, spark.range(1, numPartitions=1), stamp="last month")
-    step = STEPS["actor_film_counts"]
+    step = FROM_FACTS["actor_film_counts"]
     failing = step._replace(build=lambda *inputs: step.build(*inputs).where(F.raise_error("disk full").isNull()))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setitem(STEPS, "actor_film_counts", failing)
+        patch.setitem(FROM_FACTS, "actor_film_counts", failing)
         rebuild(spark, corner_shop, store.target, "this month")
 
     resumed = rebuild(spark, corner_shop, store.target, "this month")
