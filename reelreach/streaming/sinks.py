@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelreach.operators.joins import join_null_safe
 from reelreach.session import session_settings
 from reelreach.sources.merged_table import MergedTable
+from reelreach.sources.scratch import materialize, release
 
 # No row is ever too late, so state is never evicted. It is kept on disk and checkpointed as a change log.
 STATE_SETTINGS = {
@@ -56,13 +59,46 @@ def merge_into(
     combine: Callable[[DataFrame], DataFrame],
     condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> LiveTable:
-    """Merge each batch's new or updated rows, after ``condense``, into the `MergedTable` at ``<target>/table``."""
+    """Merge each batch's rows, after ``condense``, into the `MergedTable` at ``<target>/table``."""
     table = MergedTable(rows.sparkSession, f"{target}/table", combine)
+    return _by_batch(rows, target, table, lambda batch, batch_id: table.merge(condense(batch), batch_id))
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if not table.merge(condense(batch), batch_id):
-            # The table got this batch before a stop, but the stream's state only commits if it is run.
-            batch.write.format("noop").mode("overwrite").save()
 
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{target}/checkpoint")
-    return LiveTable(rows.sparkSession, writer.foreachBatch(merge_batch), table.read)
+def keep_leaders(
+    rows: DataFrame,
+    target: str,
+    tally: Callable[[DataFrame], DataFrame],
+    measures: Mapping[str, Callable[[str], Column]],
+    leaders: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+) -> LiveTable:
+    """Keep running tallies in ``<target>/tallies`` and their ``leaders`` in ``<target>/table``.
+
+    ``tally`` reduces a batch to one row per ``key``, and ``measures`` says how its other columns add up. They
+    only grow, so the new leaders are among the stored ones and the tallies that the batch has changed.
+
+    The tallies are a table and not the stream's state: Spark splits no skewed join in a stream with state,
+    whereas here each batch is an ordinary, adaptively planned job.
+    """
+
+    def add_up(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(*key).agg(*[total(name).alias(name) for name, total in measures.items()])
+
+    def current_leaders(tallies: DataFrame) -> DataFrame:
+        return leaders(tallies.groupBy(*key).agg(*[F.max(name).alias(name) for name in measures]))
+
+    totals = MergedTable(rows.sparkSession, f"{target}/tallies", add_up)
+    table = MergedTable(rows.sparkSession, f"{target}/table", current_leaders)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        added = materialize(tally(batch), "tallies")
+        totals.merge(added, batch_id)
+        table.merge(leaders(join_null_safe(totals.read(), added.select(*key), key)), batch_id)
+        release(added)
+
+    return _by_batch(rows, target, table, apply_batch)
+
+
+def _by_batch(rows: DataFrame, target: str, table: MergedTable, apply: Callable[[DataFrame, int], object]) -> LiveTable:
+    writer = rows.writeStream.option("checkpointLocation", f"{target}/checkpoint").foreachBatch(apply)
+    return LiveTable(rows.sparkSession, writer, table.read)

@@ -1,8 +1,8 @@
 """The live tables. Each takes a shop whose rentals are a stream, and a folder of its own as ``target``.
 
 Rentals count however late they arrive, so there are no watermarks, and every table ends up equal to its
-batch counterpart however the stream is cut. Running totals are streaming aggregations, which combine a
-hot customer's rows before the shuffle; nothing hands a customer's raw rows to one task.
+batch counterpart however the stream is cut. No stream that joins has state, so Spark splits a hot copy or
+film as it does in a batch job, and a hot customer's rows are combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from reelreach.operators.spells import join_spells, spell_pieces
 from reelreach.plans import relations
 from reelreach.plans.campaign import actors, genres
 from reelreach.sources.shop import Shop
-from reelreach.streaming.sinks import LiveTable, append_to, merge_into
+from reelreach.streaming.sinks import LiveTable, append_to, keep_leaders, merge_into
 
 
 def movie_table(shop: Shop, target: str) -> LiveTable:
@@ -32,38 +32,27 @@ def distinct_rentals(shop: Shop, target: str) -> LiveTable:
 
 
 def top_category(shop: Shop, target: str) -> LiveTable:
-    """Each customer's two favourite genres.
-
-    The stream's state holds all counts. They only grow, so the new favourites are among the stored
-    ones and the counts that the batch has changed.
-    """
-
-    def favourites(counts: DataFrame) -> DataFrame:
-        current = counts.groupBy("customer_id", "movie_genre").agg(F.max("total_rent").alias("total_rent"))
-        return genres.top_category(current)
-
-    changed = genres.genre_count(genres.movie_table(shop)).withColumn("genre_rank", F.lit(None).cast("int"))
-    return merge_into(changed, target, favourites)
+    """Each customer's two favourite genres."""
+    return keep_leaders(
+        shop.rental,
+        target,
+        tally=lambda batch: genres.genre_count(genres.movie_table(shop.replace(rental=batch))),
+        measures={"total_rent": F.sum},
+        leaders=genres.top_category,
+        key=["customer_id", "movie_genre"],
+    )
 
 
 def top_actors(shop: Shop, target: str) -> LiveTable:
-    """Each customer's favourite actor, with the latest rental that breaks ties.
-
-    Counts and latest dates only grow, so an actor can take the lead only in a batch that changes them.
-    """
-
-    def favourites(tallies: DataFrame) -> DataFrame:
-        current = tallies.groupBy("customer_id", "actor_id").agg(
-            F.max("total_rent").alias("total_rent"), F.max("latest_rental_date").alias("latest_rental_date")
-        )
-        return actors.leading_actors(current, shop.actor)
-
-    changed = (
-        actors.actor_info(shop)
-        .groupBy("customer_id", "actor_id")
-        .agg(F.count("*").alias("total_rent"), F.max("rental_date").alias("latest_rental_date"))
+    """Each customer's favourite actor, with the latest rental that breaks ties."""
+    return keep_leaders(
+        shop.rental,
+        target,
+        tally=lambda batch: actors.actor_tallies(shop.replace(rental=batch)),
+        measures={"total_rent": F.sum, "latest_rental_date": F.max},
+        leaders=partial(actors.leading_actors, actor=shop.actor),
+        key=["customer_id", "actor_id"],
     )
-    return merge_into(changed, target, favourites, condense=partial(actors.leading_actors, actor=shop.actor))
 
 
 def watched_films(shop: Shop, target: str) -> LiveTable:
