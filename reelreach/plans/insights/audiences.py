@@ -115,13 +115,22 @@ def _distinct_rentals_per_actor(rented: DataFrame, roles: DataFrame) -> DataFram
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
-    """Group customers by the month of their first rental and show what share rents in each later month."""
+    """Group customers by the month of their first rental and show what share rents in each later month.
+
+    Every cohort has a row for each month up to the last with a rental, with share 0 if none of it rents.
+    """
     dated = Shop(spark, source).rental.dropna(subset=["customer_id", "rental_date"])
     active = dated.select("customer_id", month_of("rental_date").alias("month")).distinct()
     cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     counts = cohorts.groupBy("cohort_month", months_since).agg(F.count("*").alias("customers"))
-    return counts.withColumn("share", F.col("customers") / F.max("customers").over(Window.partitionBy("cohort_month")))
+    counts = materialize(counts, "cohorts")
+    last_month = counts.agg(F.max(F.add_months("cohort_month", "months_since"))).scalar()
+    months = F.sequence(F.lit(0), F.months_between("last_month", "cohort_month").cast("int"))
+    founded = counts.where(F.col("months_since") == 0).withColumn("last_month", last_month)
+    calendar = founded.select("cohort_month", F.col("customers").alias("size"), F.explode(months).alias("months_since"))
+    filled = calendar.join(counts, ["cohort_month", "months_since"], "left").fillna(0, ["customers"])
+    return filled.withColumn("share", F.col("customers") / F.col("size")).drop("size")
 
 
 def customer_profile(spark: SparkSession, source: str) -> DataFrame:
