@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelreach.functions.dates import month_of
@@ -17,6 +17,8 @@ from reelreach.sources.table_store import TableStore
 SKETCH_BITS = 13
 # A threshold's rank among a genre's customers is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
+# A sketch that tracks m films is off by at most 2.7 / m of all rentals.
+TRACKED_PER_HIT = 12
 
 
 def reach_sketches(shop: Shop) -> DataFrame:
@@ -60,14 +62,11 @@ def approx_genre_thresholds(
 def approx_hit_films(spark: SparkSession, source: str, one_in: int = 1000) -> DataFrame:
     """Find the films that take at least one in ``one_in`` of all rentals, without counting every film.
 
-    A frequent-items summary of fixed size names a superset of them, and only those are then counted,
-    which makes the answer exact. All other films share one counter, so the total comes from the same pass.
+    One pass fills a frequent-items sketch of fixed size. Its counts are never too low, and too high by less
+    than a quarter of the threshold, so no hit is missed and no film with under half of it is reported.
     """
-    rented = relations.film_rentals(Shop(spark, source)).select("film_id")
-    suspects = rented.stat.freqItems(["film_id"], 1 / one_in).first()[0]
-    counts = rented.groupBy(F.when(F.col("film_id").isin(suspects), F.col("film_id")).alias("film_id")).agg(
-        F.count("*").alias("rentals")
-    )
-    with_total = counts.withColumn("all_rentals", F.sum("rentals").over(Window.partitionBy()))
-    is_hit = F.col("film_id").isNotNull() & (F.col("rentals") * one_in >= F.col("all_rentals"))
-    return with_total.where(is_hit).select("film_id", "rentals")
+    rented = relations.film_rentals(Shop(spark, source))
+    leaders = F.expr(f"approx_top_k(film_id, {2 * one_in}, {TRACKED_PER_HIT * one_in})").alias("leaders")
+    summary = rented.agg(leaders, F.count("*").alias("all_rentals")).select(F.inline("leaders"), "all_rentals")
+    hits = summary.where(F.col("count") * one_in >= F.col("all_rentals"))
+    return hits.select(F.col("item").alias("film_id"), F.col("count").alias("rentals"))

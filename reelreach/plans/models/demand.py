@@ -16,8 +16,8 @@ from reelreach.sources.shop import Shop
 
 # A day counts half as much towards a genre's current level for every so many days that it lies back.
 HALF_LIFE_DAYS = 90
-# Season and trend can be told apart only once the history covers clearly more than a year.
-WEEKS_FOR_SEASON = 65
+# At this scale the ridge penalty holds trend and season near zero until months of history speak for them.
+SLOW_TERM_SCALE = 0.2
 YEAR_DAYS = 365.25
 
 
@@ -40,22 +40,23 @@ def forecast(demand: DataFrame, days: int) -> DataFrame:
     """Continue ``movie_genre, day, rentals``, whose days are negative, over days 0 to ``days - 1``.
 
     A small genre's own counts are too noisy to show a rhythm, so the genres share one: a Poisson model
-    of the shop's total by weekday, season and trend. Each genre adds its recent share of that total.
+    of the shop's total by weekday, season and trend, regularised so that it suits a history of any length.
+    Each genre adds its recent share of that total.
     """
     day = F.col("day")
-    # Quiet days count as zero in every week in which the shop rented anything.
+    first_day, last_day = demand.agg(F.min(day), F.max(day)).first()
+    if first_day is None:
+        return demand.select("movie_genre", "day", F.lit(0.0).alias("forecast"))
+    # From the first rental on, quiet days count as zero in every week in which the shop rented anything.
     weeks = demand.select(F.floor(day / 7).cast("int").alias("week")).distinct()
     calendar = weeks.select(F.explode(F.sequence(F.col("week") * 7, F.col("week") * 7 + 6)).alias("day"))
     totals = calendar.join(demand, "day", "left").groupBy("day").agg(F.sum("rentals").alias("rentals")).fillna(0)
-    totals = materialize(totals, "daily-totals")
+    totals = materialize(totals.where(day >= first_day), "daily-totals")
     known_days = totals.count()
-    if known_days == 0:
-        return demand.select("movie_genre", "day", F.lit(0.0).alias("forecast"))
 
     terms = [(F.pmod(day, F.lit(7)) == weekday).cast("double") for weekday in range(7)]
-    if known_days >= 7 * WEEKS_FOR_SEASON:
-        years = day / YEAR_DAYS
-        terms += [years, F.sin(years * math.tau), F.cos(years * math.tau)]
+    years = day / YEAR_DAYS
+    terms += [SLOW_TERM_SCALE * term for term in (years, F.sin(years * math.tau), F.cos(years * math.tau))]
     features = array_to_vector(F.array(*terms))
     poisson = GeneralizedLinearRegression(family="poisson", labelCol="rentals", regParam=0.1 / known_days, tol=1e-4)
     model = poisson.fit(totals.withColumn("features", features))

@@ -26,7 +26,7 @@ def missing_genre_prediction(spark: SparkSession, source: str) -> DataFrame:
 
     A film's own genres are subtracted from every tally and size before the vote, so each prediction
     is exactly that of a model trained without the film. A film without witnesses gets the commonest
-    genre of the other films, with confidence 0.
+    genre of the other films, with confidence 0. If no other film has a genre, the prediction is null.
     """
     shop = Shop(spark, source)
     by_customers = relations.seen_films(shop).select("film_id", F.lit(False), "customer_id")
@@ -58,7 +58,7 @@ def missing_genre_prediction(spark: SparkSession, source: str) -> DataFrame:
     return voted.select(
         "film_id",
         (F.col("own_total") > 0).alias("has_genre"),
-        winner["genre"].alias("predicted_genre"),
+        F.when(winner["other_films"] > 0, winner["genre"]).alias("predicted_genre"),
         F.coalesce(F.try_divide(winner["score"], all_scores), F.lit(0.0)).alias("confidence"),
     )
 

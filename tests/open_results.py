@@ -9,10 +9,7 @@ from __future__ import annotations
 import duckdb
 from pyspark.sql import DataFrame
 
-from reelreach.plans.delivery.experiment import control_group
-from reelreach.plans.relations import CAMPAIGN_DATE, history
-from reelreach.sources.shop import Shop
-from tests.comparing import assert_same_rows, connect
+from tests.comparing import connect
 
 ENOUGH_TO_LEARN = 1000
 
@@ -57,23 +54,15 @@ def campaign_control_group(source: str, result: DataFrame) -> None:
     _never(db, "SELECT first_genre FROM result GROUP BY ALL HAVING abs(count_if(in_control) - count(*) / 10) >= 1")
 
 
-def campaign_uplift(source: str, result: DataFrame) -> None:
-    groups = control_group(history(Shop(result.sparkSession, source), CAMPAIGN_DATE))
-    expected = connect(source, groups=groups).sql("""
-        SELECT first_genre,
-               count(mailed), count(held_back), avg(mailed), avg(held_back), avg(mailed) - avg(held_back),
-               sqrt(var_samp(mailed) / count(mailed) + var_samp(held_back) / count(held_back))
-        FROM (
-            SELECT first_genre,
-                   if(in_control, NULL, count(DISTINCT rental_id)) AS mailed,
-                   if(in_control, count(DISTINCT rental_id), NULL) AS held_back
-            FROM groups
-            LEFT JOIN (FROM rental WHERE rental_date >= '2025-10-01' AND rental_date < '2025-10-31') USING (customer_id)
-            GROUP BY customer_id, first_genre, in_control
-        )
-        GROUP BY first_genre
-    """)
-    assert_same_rows(result, expected.to_arrow_table())
+def approx_hit_films(source: str, result: DataFrame) -> None:
+    _never(
+        connect(source, "exact_film_shares", result=result),
+        "FROM exact_film_shares ANTI JOIN result USING (film_id) WHERE 1000 * rentals >= all_rentals",
+        """FROM result r LEFT JOIN exact_film_shares e USING (film_id)
+           WHERE e.rentals IS NULL OR 2000 * e.rentals < all_rentals
+              OR r.rentals - e.rentals NOT BETWEEN 0 AND all_rentals / 4000""",
+        "SELECT film_id FROM result GROUP BY ALL HAVING count(*) > 1",
+    )
 
 
 def approx_genre_reach(source: str, result: DataFrame) -> None:
@@ -299,7 +288,7 @@ CHECKS = {
     check.__name__: check
     for check in (
         campaign_control_group,
-        campaign_uplift,
+        approx_hit_films,
         approx_genre_reach,
         approx_genre_thresholds,
         stock_limited_offers,

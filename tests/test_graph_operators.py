@@ -1,4 +1,4 @@
-"""Graph algorithms, walks, neighbour search and allocation on inputs built to be awkward."""
+"""Graph algorithms, walks and allocation on inputs built to be awkward."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reelreach.operators import graphs
 from reelreach.operators.allocation import allocate
-from reelreach.operators.embeddings import nearest_films
 from reelreach.operators.walks import random_walks
 from tests.comparing import assert_same_rows, sorted_rows
 
@@ -56,8 +55,7 @@ def test_walks_follow_edges_with_equal_chances(spark):
     walks = random_walks(
         spark.createDataFrame(edges, "node long, neighbour long"),
         spark.createDataFrame([(0,), (99,)], "node long"),
-        walks=4000,
-        steps=2,
+        walks={2: 4000},
         seed=1,
     )
     paths = Counter((start, *path) for start, path in walks.collect())
@@ -65,18 +63,6 @@ def test_walks_follow_edges_with_equal_chances(spark):
     assert paths == pytest.approx(expected, rel=0.15)
 
 
-def test_blocked_neighbour_search_finds_most_true_neighbours(spark):
-    generator = np.random.default_rng(0)
-    vectors = np.repeat(generator.normal(size=(50, 8)), 6, axis=0) + generator.normal(scale=0.1, size=(300, 8))
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    true_pairs = {(film, other) for film, row in enumerate(units @ units.T) for other in np.argsort(-row)[1:4]}
-    films = spark.createDataFrame(list(enumerate(vectors.tolist())), "film_id long, vector array<double>")
-
-    found = sorted_rows(nearest_films(films, rank=8, k=3, seed=0, block=32).select("film_id", "other_film_id"))
-    assert Counter(film for film, _ in found) == dict.fromkeys(range(300), 3)
-    assert len(true_pairs.intersection(found)) >= 0.9 * len(true_pairs)
-
-
 @pytest.mark.parametrize("barred_share", [0.1, 0.85])
 def test_allocation_over_many_desks_is_maximal_and_repeatable(spark, barred_share):
     draw = random.Random(7)

@@ -5,18 +5,20 @@ from __future__ import annotations
 import random
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from reelreach.plans.delivery.experiment import campaign_control_group
-from reelreach.plans.insights.estimates import reach, reach_sketches
-from reelreach.plans.models.demand import genre_demand_forecast
+from reelreach.plans.insights.estimates import approx_hit_films, reach, reach_sketches
+from reelreach.plans.models.demand import forecast, genre_demand_forecast
 from reelreach.plans.models.film_genres import missing_genre_prediction
 from reelreach.plans.models.lapses import lapse_prediction
 from reelreach.plans.models.taste_vectors import learned_film_recommendations
 from reelreach.plans.offers.random_walks import random_walk_recommendations
 from reelreach.sources.shop import Shop
-from tests import shops
+from tests import open_results, shops
 from tests.comparing import assert_same_rows, connect, sorted_rows
 
 
@@ -80,23 +82,61 @@ def test_walks_reach_films_over_customers_actors_and_genres_and_no_others(spark,
     assert sorted_rows(offers) == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4)]
 
 
+def expected_visits(source):
+    """Per customer and film, the exact visits of one walk of up to three hops with an even chance to restart."""
+    links = connect(source, "seen_films", "film_credits", "film_genres").sql("""
+        SELECT film_id, 'customer ' || customer_id AS hub, customer_id FROM seen_films
+        UNION SELECT film_id, 'actor ' || actor_id, NULL FROM film_credits
+        UNION SELECT film_id, 'genre ' || movie_genre, NULL FROM film_genres
+    """).df()
+    films, film = np.unique(links.film_id, return_inverse=True)
+    hubs, hub = np.unique(links.hub, return_inverse=True)
+    linked = np.zeros((len(hubs), len(films)))
+    linked[hub, film] = 1
+    onward = linked / linked.sum(axis=1, keepdims=True)
+    hop = (linked / linked.sum(axis=0)).T @ onward
+    customers = {int(name.split()[1]): row for row, name in enumerate(hubs) if name.startswith("customer")}
+    rows = list(customers.values())
+    first = onward[rows] @ hop
+    visits = (first + (first + first @ hop / 2) @ hop / 2) * (1 - linked[rows])
+    return pd.DataFrame(visits, index=list(customers), columns=films)
+
+
 def test_visits_approach_the_exact_chances_of_a_walk(spark, corner_shop):
-    exact = connect(corner_shop, "seen_films", "film_credits", "film_genres").sql("""
-        WITH links AS (
-            SELECT *, count(*) OVER (PARTITION BY film_id) AS film_links, count(*) OVER (PARTITION BY hub) AS hub_links
-            FROM (
-                SELECT film_id, 'customer ' || customer_id AS hub FROM seen_films
-                UNION SELECT film_id, 'actor ' || actor_id FROM film_credits
-                UNION SELECT film_id, 'genre ' || movie_genre FROM film_genres
-            )
-        )
-        SELECT customer_id, onward.film_id, sum(1 / outward.film_links / outward.hub_links)
-        FROM seen_films JOIN links outward USING (film_id) JOIN links onward USING (hub)
-        WHERE (customer_id, onward.film_id) NOT IN (SELECT (customer_id, film_id) FROM seen_films)
-        GROUP BY ALL
-    """)
-    walks = 5000
+    walks, exact = 20_000, expected_visits(corner_shop).stack()
     offers = random_walk_recommendations(spark, corner_shop, offers=20, walks=walks).collect()
     assert {(offer.customer_id, offer.film_id): offer.visits / walks for offer in offers} == pytest.approx(
-        {(customer, film): chance for customer, film, chance in exact.fetchall()}, abs=0.03
+        exact[exact > 0].to_dict(), abs=0.015
+    )
+
+
+def test_the_default_walks_find_most_of_the_chance_of_the_true_top_ten(spark, larger_shop):
+    exact = expected_visits(larger_shop)
+    offers = random_walk_recommendations(spark, larger_shop).collect()
+    found = sum(exact.at[offer.customer_id, offer.film_id] for offer in offers)
+    assert found / np.sort(exact.to_numpy())[:, -10:].sum() >= 0.8
+
+
+@pytest.mark.parametrize("history_days", [3, 24, 200])
+def test_a_short_noisy_history_gives_no_runaway_trend(spark, history_days):
+    counts = np.random.default_rng(history_days).poisson(40, history_days).tolist()
+    rows = [("Noir", -1 - back, rentals) for back, rentals in enumerate(counts)]
+    ahead = forecast(spark.createDataFrame(rows, "movie_genre string, day int, rentals long"), 28).collect()
+    assert np.mean([row.forecast for row in ahead if row.day >= 21]) == pytest.approx(np.mean(counts), rel=0.06)
+
+
+def test_the_only_film_with_a_genre_gets_no_prediction(spark, tmp_path):
+    source = shops.write_shop(tmp_path, film=[(1, None), (2, None)], category=[(1, "Noir")], film_category=[(1, 1)])
+    assert sorted_rows(missing_genre_prediction(spark, source)) == [(1, True, None, 0), (2, False, "Noir", 0)]
+
+
+def test_hits_are_found_among_more_films_than_the_sketch_holds(spark, tmp_path):
+    copies = [*range(100_000), *[film for film in range(200) for _ in range(film)]]
+    random.Random(0).shuffle(copies)
+    source = shops.write_shop(
+        tmp_path,
+        rental=shops.rentals(*[(None, copy, None) for copy in copies]),
+        inventory=[(film, film) for film in range(100_000)],
+        film=[(film, None) for film in range(100_000)],
     )
+    open_results.approx_hit_films(source, approx_hit_films(spark, source))
