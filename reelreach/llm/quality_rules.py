@@ -8,7 +8,6 @@ Jordan and Lei, 2021). Everything is built from Spark's own functions.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +17,8 @@ from reelreach.llm.frames import WORD, spare_name, stored
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
+# In single-spaced text, captures the window ahead and moves on by one word.
+_WINDOW = rf"\G(?=({'[^ ]+ ' * REPEAT_WINDOW}))[^ ]+ "
 # Each rule is a ratio of two measures, and rejects the documents in which it is too high.
 RULES = {
     "symbols": ("n_symbols", "word_chars"),
@@ -41,25 +42,33 @@ def with_measures(docs: DataFrame) -> DataFrame:
     - ``n_repeat_words``: the words inside a window of five that occurs more than once, the first time included.
     - ``base_failed``: fewer than 10 words, or more than 20% of them in such windows.
     """
-    words, lines = spare_name(docs, "words"), spare_name(docs, "lines")
+    spaced, rest, lines, windows, ordered, starts = working = [spare_name(docs, f"part_{n}") for n in range(6)]
     text = F.coalesce("text", F.lit(""))
+    # Each part is a column of its own: it is computed once, and by generated code unless it has a lambda.
     parts = {
-        words: F.regexp_extract_all(text, F.lit(WORD), 0),
+        spaced: _single_spaced(text),
+        rest: F.regexp_replace(spaced, "[a-z ]+", ""),
         lines: F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        windows: F.regexp_extract_all(spaced, F.lit(_WINDOW), 1),
+        ordered: _sorted_if_any_repeats(F.col(windows)),
+        starts: _repeated_starts(F.col(ordered)),
     }
+    for name, part in parts.items():
+        docs = docs.withColumn(name, part)
+    word_chars = F.length(F.replace(spaced, F.lit(" ")))
     counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[^a-z\s\p{L}\p{M}]")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_words": F.length(spaced) - word_chars,
+        "word_chars": word_chars,
+        "n_symbols": F.regexp_count(rest, F.lit(r"[#*$%&|<>]")),
+        "n_non_letters": F.length(F.regexp_replace(rest, r"[\p{L}\p{M}]+", "")),
+        "n_capitals": F.regexp_count(rest, F.lit(r"\p{Lu}")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(F.col(words)),
+        "n_repeat_words": F.coalesce(_covered_words(F.col(starts)), F.lit(0)),
     }
-    measured = docs.withColumns(parts).withColumns({name: count.cast("long") for name, count in counts.items()})
+    measured = docs.withColumns({name: count.cast("long") for name, count in counts.items()})
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return measured.drop(words, lines).withColumn("base_failed", failed)
+    return measured.drop(*working).withColumn("base_failed", failed)
 
 
 def calibrate(
@@ -166,31 +175,29 @@ def _level(rule: str) -> Column:
     return (nearest + (_ratio(rule) > F.pow(2.0, nearest / _STEPS_PER_DOUBLING)).cast("int")).cast("int")
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once; used directly inside a lambda, it would be evaluated for every element."""
-    return F.transform(F.array(value), body)[0]
+def _single_spaced(text: Column) -> Column:
+    """The words, each followed by one blank."""
+    for separator in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return F.ltrim(F.regexp_replace(F.concat(text, F.lit(" ")), "  +", " "))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many of the words lie in a window that occurs twice or more; n log n steps at worst."""
+def _sorted_if_any_repeats(windows: Column) -> Column:
+    """``window, start`` in the order of the windows' text, or null if they all differ, as they mostly do."""
+    numbered = F.arrays_zip(windows.alias("window"), F.sequence(F.lit(1), F.size(windows)).alias("start"))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(numbered))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            before, after = (F.get(ordered, i + step)["content"] for step in (-1, 1))
-            return (entry["content"] == before) | (entry["content"] == after)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+def _repeated_starts(ordered: Column) -> Column:
+    """Where the windows begin that equal a neighbour in the sorted order, ascending."""
 
-    def covered(starts: Column) -> Column:
-        new_words = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
+    def has_twin(entry: Column, i: Column) -> Column:
+        before, after = (F.get(ordered, i + step)["window"] for step in (-1, 1))
+        return (entry["window"] == before) | (entry["window"] == after)
 
-    def numbered(window: Column, start: Column) -> Column:
-        return F.struct(F.struct(F.xxhash64(window), window).alias("content"), start.alias("start"))
+    return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    n_windows = F.size(words) - REPEAT_WINDOW + 1
-    windows = F.arrays_zip(*[F.slice(words, place + 1, n_windows) for place in range(REPEAT_WINDOW)])
-    counted = _let(_let(F.sort_array(F.transform(windows, numbered)), repeated_starts), covered)
-    # Hashes clear most texts and speed up the sort of the others; the words themselves decide what repeats.
-    all_differ = F.size(F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))) == n_windows
-    return F.when(n_windows < 2, 0).when(all_differ, 0).otherwise(counted)
+
+def _covered_words(starts: Column) -> Column:
+    new_words = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
+    return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
