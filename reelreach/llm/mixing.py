@@ -21,7 +21,7 @@ _FRACTION_BITS = 24
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """``source, weight``: the pattern dealt round the sources in the order of their code points, null last."""
+    """``source, weight``: the pattern repeated over the sources in the order of their code points, null last."""
     sources = number_rows(docs.select("source").distinct(), {"source": F.asc_nulls_last})
     weights = F.array(*[F.lit(float(weight)) for weight in pattern])
     return sources.select("source", weights[((F.col("position") - 1) % len(pattern)).cast("int")].alias("weight"))

@@ -82,7 +82,7 @@ def length_batches(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
 
 def rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Measure every document and judge it by rules whose cutoffs are certified per language."""
+    """Measure every document and check it against rules whose cutoffs are certified per language."""
     docs = read_table(spark, source, "documents").select("doc_id", "lang", "text")
     measured = stored(quality_rules.with_measures(docs).drop("text"), "measures")
     cutoffs = quality_rules.calibrate(measured, read_table(spark, source, "labels"))
