@@ -32,13 +32,13 @@ def connected_components(members: DataFrame) -> DataFrame:
     """
     anchors = members.groupBy("group").agg(F.min_by("item", F.xxhash64(F.lit(0), "item")).alias("other"))
     links = members.join(splittable(anchors), "group")
-    merges, rounds = [], []
+    merges, merged_links = [], []
     while True:
         pair = [F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")]
         links = materialize(links.where(F.col("item") != F.col("other")).select(*pair).distinct(), "links")
         if links.isEmpty():
             break
-        rounds.append(links)
+        merged_links.append(links)
         chosen = F.min_by("neighbour", F.xxhash64(F.lit(len(merges) // _MERGES_PER_SEED), "neighbour"))
         merge = _neighbourhoods(links).groupBy("item").agg(chosen.alias("component"))
         merges.append(merge)
@@ -53,7 +53,7 @@ def connected_components(members: DataFrame) -> DataFrame:
         onward = merge.join(splittable(components.toDF("component", "final")), "component", "left")
         components = onward.select("item", F.coalesce("final", "component").alias("component"))
     components = materialize(components, "components")
-    release(*rounds, links)
+    release(*merged_links, links)
     return components
 
 
