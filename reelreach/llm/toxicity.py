@@ -38,6 +38,9 @@ _STEM_BYTES = (4, 5, 6)
 _LEAST_ENRICHMENT = 1.5
 # A unit of weight costs as much as missing this share of one confirmed document.
 _WEIGHT_PRICE = 0.02
+# A negative unit also costs this share of all of them. If the prior is a little too high, the correction would
+# otherwise excuse a few confirmed documents by their incidental words.
+_EXCUSE_PRICE = 3e-4
 
 
 class ToxicityModel(NamedTuple):
@@ -92,8 +95,8 @@ def train_toxicity(
     def gradients(weights: Weights) -> Weights:
         logits = np.bincount(document, weights["terms"][term], len(rows)) + weights["bias"]
         slopes = risk_slopes(logits, is_confirmed, prior)
-        by_term = np.bincount(term, slopes[document], len(terms)) + sparsity * np.sign(weights["terms"])
-        return {"terms": by_term, "bias": slopes.sum()}
+        prices = sparsity * np.sign(weights["terms"]) - _EXCUSE_PRICE * prior * (weights["terms"] < 0)
+        return {"terms": np.bincount(term, slopes[document], len(terms)) + prices, "bias": slopes.sum()}
 
     weights = minimise({"terms": np.zeros(len(terms)), "bias": np.full(1, -2.0)}, gradients, steps, rate=0.1)
     return ToxicityModel(terms, weights["terms"], float(weights["bias"][0]))
