@@ -2,6 +2,7 @@
 
 The operators read the columns ``doc_id`` and ``text`` unless they say otherwise. Those that add columns
 keep every row, replace an input column of the same name and pass all other columns through untouched.
+Texts are always read whole, and an empty table gives an empty result with the usual columns.
 """
 
 import sys

@@ -31,12 +31,14 @@ def shard_of(key: Column, weights: Sequence[float], seed: int = 0) -> Column:
 
 
 def with_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id", seed: int = 0) -> DataFrame:
-    """Add ``shard`` and ``slot``, the row's place from 0 without gaps in a seeded shuffle of its shard.
+    """Add the ``shard`` of the column ``key``, and ``slot``, the row's place in it from 0 without gaps.
 
-    Rows with the same key, null included, take consecutive slots. No shard has to fit into one task.
+    Slots follow a seeded shuffle of ``doc_id``, so neither a shard nor the rows of one key have to fit into a
+    task. Rows with the same id, null included, take consecutive slots, and an empty table stays empty.
     """
     dealt = rows.withColumn("shard", shard_of(F.col(key), weights, seed))
-    return with_prefix_sum(dealt, "slot", F.lit(1), F.col("shard"), [F.xxhash64(key, F.lit(seed)), F.col(key)])
+    shuffled = [F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
+    return with_prefix_sum(dealt, "slot", F.lit(1), F.col("shard"), shuffled)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
