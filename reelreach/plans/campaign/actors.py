@@ -15,7 +15,8 @@ from reelreach.sources.shop import Shop
 
 def actor_info(shop: Shop) -> DataFrame:
     """Every rental row with its film, once per cast link; broken links leave nulls from there on."""
-    titled = shop.rental.join(shop.inventory.join(shop.film, "film_id"), "inventory_id", "left")
+    # Always shuffled: after a broadcast, the few tasks that scan the rentals would have to multiply them by the casts.
+    titled = shop.rental.join(shop.inventory.join(shop.film, "film_id").hint("merge"), "inventory_id", "left")
     return with_cast(titled, shop).select(
         "customer_id", "rental_id", "rental_date", "film_id", "title", "actor_id", "first_name", "last_name"
     )
@@ -24,9 +25,9 @@ def actor_info(shop: Shop) -> DataFrame:
 def actor_tallies(shop: Shop) -> DataFrame:
     """``total_rent`` and ``latest_rental_date`` per customer and actor.
 
-    These are the totals of `actor_info`, but no title or name travels through the shuffles.
+    Spark prunes `actor_info` to three columns, so no title or name travels through the shuffles.
     """
-    return _tallies(with_cast(film_rentals(shop, keep_unmatched=True), shop))
+    return _tallies(actor_info(shop))
 
 
 def _tallies(facts: DataFrame) -> DataFrame:
