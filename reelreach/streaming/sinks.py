@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelreach.operators.joins import join_null_safe
 from reelreach.session import session_settings
 from reelreach.sources.merged_table import MergedTable
 from reelreach.sources.scratch import materialize, release
@@ -93,7 +92,7 @@ def keep_leaders(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         added = materialize(tally(batch), "tallies")
         totals.merge(added, batch_id)
-        table.merge(leaders(join_null_safe(totals.read(), added.select(*key), key)), batch_id)
+        table.merge(leaders(totals.look_up(added.select(*key))), batch_id)
         release(added)
 
     return _by_batch(rows, target, table, apply_batch)
