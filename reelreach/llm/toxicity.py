@@ -36,8 +36,9 @@ _TABLE = byte_table(WHITE_SPACE + string.punctuation.encode(), lower_case=True)
 _STEM_BYTES = (4, 5, 6)
 # A term is a candidate if it is this many times as frequent in toxic documents as in the corpus.
 _LEAST_ENRICHMENT = 1.5
-# A unit of weight costs as much as missing this share of one confirmed document.
-_WEIGHT_PRICE = 0.02
+# A unit of weight costs as much as missing this share of one confirmed document, divided by the square of the
+# term's evidence. Weights on incidental words would add up in long texts.
+_WEIGHT_PRICE = 0.3
 # A negative unit also costs this share of all of them. If the prior is a little too high, the correction would
 # otherwise excuse a few confirmed documents by their incidental words.
 _EXCUSE_PRICE = 3e-4
@@ -79,7 +80,7 @@ def train_toxicity(
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -20.0)
     if prior is None:
         prior = known.agg(F.avg("label")).first()[0]
-    terms = _telling_terms(sample, n_confirmed / n_unlabelled, max_terms)
+    terms, evidence = _telling_terms(sample, n_confirmed / n_unlabelled, max_terms)
 
     @F.arrow_udf("array<int>")
     def present(texts: pa.Array) -> pa.Array:
@@ -90,7 +91,7 @@ def train_toxicity(
     lists = rows["terms"].combine_chunks()
     document, term = owners(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
     is_confirmed = rows["confirmed"].to_numpy()
-    sparsity = _WEIGHT_PRICE * prior / n_confirmed
+    sparsity = _WEIGHT_PRICE * prior / n_confirmed / evidence**2
 
     def gradients(weights: Weights) -> Weights:
         logits = np.bincount(document, weights["terms"][term], len(rows)) + weights["bias"]
@@ -131,8 +132,8 @@ def risk_slopes(logits: np.ndarray, confirmed: np.ndarray, prior: float) -> np.n
     return by_chance * chances * (1 - chances)
 
 
-def _telling_terms(sample: DataFrame, confirmed_per_unlabelled: float, limit: int) -> np.ndarray:
-    """The terms whose excess in the confirmed documents has the highest likelihood ratio."""
+def _telling_terms(sample: DataFrame, confirmed_per_unlabelled: float, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that stand out most in the confirmed documents, and their evidence as a log likelihood ratio."""
 
     def distinct_terms(texts: list[bytes]) -> pa.Array:
         return list_array(*sorted_sets(*_terms(texts)))
@@ -149,7 +150,8 @@ def _telling_terms(sample: DataFrame, confirmed_per_unlabelled: float, limit: in
     )
     evidence = seen * F.log(seen / expected) - seen + expected
     best = counts.where((seen > 1) & (seen > _LEAST_ENRICHMENT * expected)).orderBy(evidence.desc(), "term")
-    return np.sort(best.limit(limit).select("term").toArrow()["term"].to_numpy())
+    chosen = best.limit(limit).select("term", evidence.alias("evidence")).toArrow().sort_by("term")
+    return chosen["term"].to_numpy(), chosen["evidence"].to_numpy()
 
 
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
