@@ -26,6 +26,14 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def among_lowest(draw: Column, total: Column, wanted: Column) -> Column:
+    """Whether a hash may be among the ``wanted`` lowest of ``total``; about twice as many pass.
+
+    Thinning by this before ranking keeps every task from sending its own lowest to the one that ranks.
+    """
+    return (draw / 2.0**64 + 0.5) * total <= 2 * wanted + 50
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder and release the shuffle files that led to them."""
     with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):

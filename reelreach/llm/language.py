@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelreach.llm.arrays import map_chunks, offsets
-from reelreach.llm.frames import spare_name
+from reelreach.llm.frames import among_lowest, spare_name, stored
 from reelreach.llm.learning import Weights, draw, minimise, sampled_texts
 from reelreach.operators.ranking import top_ranked
 
@@ -53,8 +53,10 @@ def train_languages(
     ``max_documents`` in all, and of each at most ``windows_per_document`` windows spread over its whole text.
     """
     key = draw(seed, "lang")
-    candidates = docs.where(F.col("lang").isNotNull()).select(key, "lang").distinct()
-    ranked = top_ranked(candidates, ["lang"], {"draw": F.asc}, documents_per_language)
+    draws = stored(docs.where(F.col("lang").isNotNull()).select(key, "lang").distinct(), "draws")
+    counted = draws.join(stored(draws.groupBy("lang").count(), "languages"), "lang")
+    likely = counted.where(among_lowest(F.col("draw"), F.col("count"), F.lit(documents_per_language)))
+    ranked = top_ranked(stored(likely, "draws"), ["lang"], {"draw": F.asc}, documents_per_language)
     chosen = ranked.orderBy("position", "lang").limit(max_documents).select("draw", "lang")
 
     def spread_windows(texts: list[bytes]) -> pa.Array:
