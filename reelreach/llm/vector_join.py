@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelreach.llm.frames import stored
+from reelreach.llm.frames import among_lowest, stored
 from reelreach.llm.tiles import group_minima, local_roots, map_tiles, sides
-from reelreach.operators.joins import splittable
 from reelreach.operators.ranking import top_ranked
 
 # Added to the bound on guests, so that rounding can only make too many of them.
@@ -91,9 +90,10 @@ def _cell_members(points: DataFrame, radius: float, cell_size: int, max_pivots:
 
     There may be any number of spaces, so their pivots are not broadcast: each batch of a space gets a copy.
     """
-    spaces = points.groupBy("space").agg(F.ceil(F.count("*") / cell_size).alias("batches"))
-    sized = points.join(splittable(spaces), "space").withColumn("draw", F.xxhash64("embedding"))
-    drawn = top_ranked(sized, ["space"], {"draw": F.asc, "node": F.asc}, max_pivots)
+    spaces = points.groupBy("space").agg(F.count("*").alias("size"), F.ceil(F.count("*") / cell_size).alias("batches"))
+    sized = points.join(stored(spaces, "spaces"), "space").withColumn("draw", F.xxhash64("embedding"))
+    likely = among_lowest(F.col("draw"), F.col("size"), F.least("batches", F.lit(max_pivots)))
+    drawn = top_ranked(stored(sized.where(likely), "draws"), ["space"], {"draw": F.asc, "node": F.asc}, max_pivots)
     pivots = stored(drawn.where(F.col("position") <= F.col("batches")), "pivots").select(
         "space", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)).alias("batch"), "node", "embedding"
     )
