@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelreach.llm.frames import among_lowest, stored
 from reelreach.session import shuffle_partitions
 
 Weights = dict[str, np.ndarray]
@@ -21,7 +22,12 @@ def draw(seed: int, *columns: str) -> Column:
 def labelled_draws(docs: DataFrame, labels: DataFrame, label: Column, seed: int) -> DataFrame:
     """``draw, label`` of the documents that have a label; ``label`` is an aggregate that settles repeated ones."""
     settled = labels.groupBy("doc_id").agg(label.alias("label")).where(F.col("label").isNotNull())
-    return settled.join(docs.select("doc_id").distinct(), "doc_id").select(draw(seed), "label")
+    return stored(settled.join(docs.select("doc_id").distinct(), "doc_id").select(draw(seed), "label"), "labels")
+
+
+def first_drawn(draws: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows of a stored table that have the lowest ``draw``."""
+    return draws.where(among_lowest(F.col("draw"), F.lit(draws.count()), F.lit(limit))).orderBy("draw").limit(limit)
 
 
 def sampled_texts(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from reelreach.llm.arrays import (
     word_hashes,
 )
 from reelreach.llm.frames import stored
-from reelreach.llm.learning import Weights, draw, labelled_draws, minimise, sampled_texts, sigmoid
+from reelreach.llm.learning import Weights, draw, first_drawn, labelled_draws, minimise, sampled_texts, sigmoid
 
 PASSAGE_WORDS = 64
 _TABLE = byte_table(WHITE_SPACE, lower_case=False)
@@ -88,7 +88,7 @@ def train_quality(
     def describe(texts: pa.Array) -> pa.Array:
         return map_chunks(texts, describe_chunk)
 
-    chosen = labelled_draws(docs, labels, F.min("quality"), seed).orderBy("draw").limit(max_documents)
+    chosen = first_drawn(labelled_draws(docs, labels, F.min("quality"), seed), max_documents)
     bags = sampled_texts(docs, draw(seed), chosen).select("draw", "label", describe("text").alias("features"))
     bags = stored(bags.withColumn("passages", (F.octet_length("features") / (4 * N_FEATURES)).cast("long")), "bags")
     rows = _within_budget(bags, max_passages).toArrow().sort_by("draw")

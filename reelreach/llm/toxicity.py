@@ -30,7 +30,7 @@ from reelreach.llm.arrays import (
     word_hashes,
 )
 from reelreach.llm.frames import stored
-from reelreach.llm.learning import Weights, draw, labelled_draws, minimise, sampled_texts, sigmoid
+from reelreach.llm.learning import Weights, draw, first_drawn, labelled_draws, minimise, sampled_texts, sigmoid
 
 _TABLE = byte_table(WHITE_SPACE + string.punctuation.encode(), lower_case=True)
 _STEM_BYTES = (4, 5, 6)
@@ -71,9 +71,10 @@ def train_toxicity(
     Null labels are ignored, and a document labelled several times is toxic if any label says so.
     Without a confirmed example every text scores close to 0.
     """
-    known = stored(labelled_draws(docs, labels, F.max("toxic"), seed), "labels")
-    confirmed = known.where(F.col("label") == 1).orderBy("draw").limit(max_confirmed).select("draw", F.lit(True))
-    unlabelled = docs.select(draw(seed)).distinct().orderBy("draw").limit(max_unlabelled).select("draw", F.lit(False))
+    known = labelled_draws(docs, labels, F.max("toxic"), seed)
+    confirmed = first_drawn(known.where(F.col("label") == 1), max_confirmed).select("draw", F.lit(True))
+    everything = stored(docs.select(draw(seed)).distinct(), "draws")
+    unlabelled = first_drawn(everything, max_unlabelled).select("draw", F.lit(False))
     sample = stored(sampled_texts(docs, draw(seed), confirmed.union(unlabelled).toDF("draw", "confirmed")), "sample")
     n_confirmed, n_unlabelled = sample.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
     if not n_confirmed:
