@@ -19,8 +19,8 @@ SYLLABLES = {
     "east": "жа ко ли му то ше да ни ру пе".split(),
 }
 # The names of the operators' working columns, in either case, and one that needs quoting.
-CLASHING = "_key _KEY_ __key _before _part_0 _Part_3 _best _score _step _start _source _copies _identity _stratum".split()
-CLASHING += ["_limits", "key", "value", "count", "node", "digest", "draw", "label", "row", "weight", "size", "a.b"]
+CLASHING = """_key _KEY_ __key _before _part_0 _Part_3 _best _score _step _start _source _copies _identity _stratum
+    _limits key value count node digest draw label row weight size a.b""".split()
 
 
 def prose(draw: random.Random, n_words: int, lang: str = "north") -> str:
