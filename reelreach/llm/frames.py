@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from reelreach.operators.joins import splittable
 from reelreach.session import session_settings, shuffle_partitions
-from reelreach.sources.scratch import materialize
+from reelreach.sources.scratch import materialize, release
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Of the rows that agree in their whole sort key, one task sums at most this many.
+_MAX_TIED_ROWS = 2**14
 
 
 def word_count(text: Column) -> Column:
@@ -45,14 +47,22 @@ def with_prefix_sum(rows: DataFrame, name: str, value: Column, group: Column, or
 
     No task sees a whole group: the sort keys alone are cut into ranges of even size and summed inside
     them, and each range is shifted by the totals of the ranges before it. The full rows are shuffled
-    once, by their sort key. Null is a group like any other, and rows that tie follow one another.
+    once, by their sort key. Null is a group like any other, and rows that tie follow one another, in
+    blocks of their own if there are many.
     """
     key, before = spare_name(rows, "key"), spare_name(rows, "before")
-    keyed = rows.withColumn(key, F.struct(group.alias("group"), *[by.alias(f"by_{i}") for i, by in enumerate(order)]))
-    sums = stored(keyed.groupBy(F.col(key).alias("key")).agg(F.sum(value).alias("value")), "sums")
-    ranges = sums.repartitionByRange(shuffle_partitions(rows.sparkSession), "key")
+    fields = [group.alias("group"), *[by.alias(f"by_{i}") for i, by in enumerate(order)]]
+    keyed = rows.withColumn(key, F.struct(*fields, F.lit(0).cast("long").alias("block")))
+    sums = _sums_by_key(keyed, key, value)
+    crowded = sums.where(F.col("rows") > _MAX_TIED_ROWS).select("key")
+    if not crowded.isEmpty():
+        keyed = _with_blocks(keyed, key, stored(crowded.toDF(key), "crowded"))
+        release(sums)
+        sums = _sums_by_key(keyed, key, value)
+    ranges = sums.drop("rows").repartitionByRange(shuffle_partitions(rows.sparkSession), "key")
     # Range boundaries come from a sample, so they have to be fixed by storing before they are used twice.
     ranges = stored(ranges.withColumn("range", F.struct("key.group", F.spark_partition_id().alias("number"))), "ranges")
+    release(sums)
 
     totals = ranges.groupBy("range").agg(F.sum("value").alias("total"))
     shifts = totals.select("range", _sum_before(F.col("total"), "range.group", "range.number").alias("shift"))
@@ -63,6 +73,18 @@ def with_prefix_sum(rows: DataFrame, name: str, value: Column, group: Column, or
     return joined.withColumn(name, F.col(before) + _sum_before(value, key, key)).drop(key, before)
 
 
+def _sums_by_key(keyed: DataFrame, key: str, value: Column) -> DataFrame:
+    totals = [F.sum(value).alias("value"), F.count("*").alias("rows")]
+    return stored(keyed.groupBy(F.col(key).alias("key")).agg(*totals), "sums")
+
+
+def _with_blocks(keyed: DataFrame, key: str, crowded: DataFrame) -> DataFrame:
+    """Cut the rows of the ``crowded`` keys into blocks. Only their position tells them apart, so they are stored."""
+    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(_MAX_TIED_ROWS))
+    blocks = keyed.join(crowded, key, "left_semi").withColumn(key, F.col(key).withField("block", block))
+    return keyed.join(crowded, key, "left_anti").union(stored(blocks, "blocks"))
+
+
 def _sum_before(value: Column, partition: str, order: str) -> Column:
     so_far = Window.partitionBy(partition).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(value).over(so_far) - value

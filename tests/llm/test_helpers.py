@@ -13,9 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelreach.llm import arrays
+from reelreach.llm import arrays, frames
 from reelreach.llm.frames import with_prefix_sum
 from reelreach.llm.tiles import local_roots, map_tiles, sides
+from reelreach.session import session_settings
 from tests.comparing import sorted_rows
 
 
@@ -35,7 +36,9 @@ def test_chunks_hold_whole_texts():
     assert found == [(slice(0, 2), [b"abc", b""]), (slice(2, 3), [b"x" * 50]), (slice(3, 5), [b"", "é".encode()])]
 
 
-def test_prefix_sums_run_through_a_hot_group_and_its_ties(spark):
+@pytest.mark.parametrize("max_tied_rows", [1000, 5], ids=["whole ties", "ties in blocks"])
+def test_prefix_sums_run_through_a_hot_group_and_its_ties(spark, monkeypatch, max_tied_rows):
+    monkeypatch.setattr(frames, "_MAX_TIED_ROWS", max_tied_rows)
     draw = random.Random(0)
     rows = [(draw.choice(["hot"] * 8 + ["cold", None]), draw.choice([None, *range(300)])) for _ in range(2000)]
     table = spark.createDataFrame(rows, "team string, turn int")
@@ -48,6 +51,16 @@ def test_prefix_sums_run_through_a_hot_group_and_its_ties(spark):
     assert len(found) == len(rows)
 
 
+def test_rows_that_all_tie_are_numbered_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_MAX_TIED_ROWS", 50)
+    table = spark.range(6000).select(F.lit(None).cast("string").alias("team"), F.lit(1).alias("turn"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_prefix_sum(table, "before", F.lit(1), F.col("team"), [F.col("turn")])
+        numbers, tasks = zip(*sorted_rows(numbered.select("before", F.spark_partition_id())), strict=True)
+    assert list(numbers) == list(range(6000))
+    assert max(Counter(tasks).values()) < 2400
+
+
 @pytest.mark.parametrize("part_weight", [8, 1], ids=["full parts", "some empty parts"])
 def test_every_due_pair_meets_in_exactly_one_small_tile(spark, part_weight):
     members = [(cell, 100 * cell + n, n % 3 == 0, 1, cell == 0) for cell in (0, 1) for n in range(90)]
