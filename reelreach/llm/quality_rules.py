@@ -140,10 +140,16 @@ def with_verdict(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang")
 
 
 def passing_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The rows of ``docs``, with their columns as they are, that pass the rules as calibrated on ``labels``."""
+    """The rows of ``docs``, with their columns as they are, that pass the rules as calibrated on ``labels``.
+
+    The labelled documents are measured first, so that the corpus is judged as it is read and no copy of it is kept.
+    """
     wrapped = docs.select("doc_id", "text", F.col(stratum).alias("stratum"), F.struct("*").alias("row"))
-    measured = stored(with_measures(wrapped).drop("text"), "measures")
-    return with_verdict(measured, calibrate(measured, labels, "stratum"), "stratum").where("kept").select("row.*")
+    labelled = stored(labels.where(F.col("quality").isNotNull()).select("doc_id").distinct(), "labelled")
+    holdout = stored(with_measures(wrapped.join(labelled, "doc_id", "left_semi")).drop("text", "row"), "holdout")
+    judged = with_verdict(with_measures(wrapped), calibrate(holdout, labels, "stratum"), "stratum")
+    # A filter would be pushed below the measures, and compute each of their parts once more for every use.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))
 
 
 def binomial_tails(trials: DataFrame, chance: float) -> DataFrame:

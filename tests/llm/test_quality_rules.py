@@ -81,6 +81,21 @@ def test_cutoffs_are_certified_per_stratum_and_hold_on_unlabelled_documents(spar
     assert not any(failed for n, failed in verdicts.items() if kinds[n][0] == "rare")
 
 
+def test_the_filter_agrees_with_the_verdicts_and_measures_each_text_once(spark):
+    draw = random.Random(2)
+    rows = [(n, prose(draw, 30) + " ###" * (n % 7 == 0) * 4, "north") for n in range(1200)]
+    docs = documents(spark, rows + odd_rows()).repartition(2)
+    marks = labels(spark, [(n, int(n % 7 > 0)) for n in range(0, 1200, 2)])
+    measured = spark.createDataFrame(rules.with_measures(docs).toArrow())
+    judged = rules.with_verdict(measured, rules.calibrate(measured, marks))
+
+    passing = rules.passing_documents(docs, marks)
+    found = sorted_rows(passing)
+    assert found == sorted_rows(judged.where("kept").select(docs.columns))
+    assert len(found) > 1000 and not any("#" in text for _, text, _, _ in found)
+    assert passing._jdf.queryExecution().optimizedPlan().toString().count(rules._WINDOW) == 1
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_without_enough_labels_the_base_rules_decide(spark, rows):
     docs = with_clashes(documents(spark, rows), "kept", "n_words")
