@@ -1,10 +1,11 @@
 """Near-duplicate vectors by an exact metric range join.
 
 On the unit sphere a cosine threshold is a radius. Every vector is at home in the cell of its nearest pivot.
-By the triangle inequality it can have a neighbour in another cell only if it lies within the radius of the
-plane halfway between the two pivots, and only then is it copied there as a guest. Of two cells just one
-receives guests from the other, so cells join independently and every pair meets once (Das Sarma, He and
-Chaudhuri, 2014). The less the vectors cluster, the more guests there are; the result is exact either way.
+By the triangle inequality, the distances of two neighbours in different cells to the plane halfway between
+their pivots add up to the radius at most. So the two cells share the radius out between them, a vector within
+its cell's share of that plane is copied across as a guest, and cells join independently (after Das Sarma, He
+and Chaudhuri, 2014). Two vectors that visit each other's cells are counted in the lower one. The less the
+vectors cluster, the more guests there are; the result is exact either way.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelreach.llm.arrays import list_array, owners
 from reelreach.llm.frames import among_lowest, stored
 from reelreach.llm.tiles import group_minima, local_roots, map_tiles, sides
 from reelreach.operators.ranking import top_ranked
 
 # Added to the bound on guests, so that rounding can only make too many of them.
 _ROUNDING_MARGIN = 1e-6
+_PLACES = pa.schema({"node": pa.int64(), "region": pa.int64(), "home": pa.int32(), "visits": pa.list_(pa.int32())})
 
 
 def vector_groups(
@@ -54,7 +57,7 @@ def vector_groups(
     linkable = rows.where(F.col("point").isNotNull())
     points = linkable.groupBy("point").agg(F.count("*").alias("copies"), F.min("vec_id").alias("value"))
     points = stored(points.withColumn("node", F.monotonically_increasing_id()), "points")
-    members = _cell_members(points.select("node", "point.*"), math.sqrt(2 - 2 * min_cosine), cell_size, max_pivots)
+    places = _places(points.select("node", "point.*"), math.sqrt(2 - 2 * min_cosine), cell_size, max_pivots)
 
     def compare(tile: pa.Table) -> pa.Table:
         matrix, nodes, copies = _matrix(tile), tile["node"].to_numpy(), tile["copies"].to_numpy()
@@ -63,13 +66,14 @@ def vector_groups(
         cosines = matrix[left] @ matrix[right].T
         cosines /= np.sqrt(np.outer(squares[left], squares[right]))
         near, far = np.nonzero((cosines >= min_cosine) & counted)
-        left, right = left[near], right[far]
+        new = ~_met_in_lower_cell(tile, left[near], right[far])
+        left, right = left[near[new]], right[far[new]]
         links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
         found = pa.table({"node": nodes, "root": local_roots(nodes, left, right), "links": links.astype(np.int64)})
         return found.filter(links > 0)
 
-    payload = points.select("node", "point.embedding", "copies")
-    found = map_tiles(members, payload, cell_size * 3 // 2, compare, "node long, root long, links long")
+    payload = points.select("node", "point.embedding", "copies").join(places.drop("region"), "node")
+    found = map_tiles(_cell_members(places), payload, cell_size * 3 // 2, compare, "node long, root long, links long")
     found = stored(found, "links")
     verdicts = (
         points.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -85,8 +89,8 @@ def vector_groups(
     return linked.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
 
 
-def _cell_members(points: DataFrame, radius: float, cell_size: int, max_pivots: int) -> DataFrame:
-    """Each point as a host of its own cell and as a guest of the cells whose border it is close to.
+def _places(points: DataFrame, radius: float, cell_size: int, max_pivots: int) -> DataFrame:
+    """``node, region, home, visits``: a number for each point's space, and those of its own and its hosts' cells.
 
     There may be any number of spaces, so their pivots are not broadcast: each batch of a space gets a copy.
     """
@@ -101,26 +105,47 @@ def _cell_members(points: DataFrame, radius: float, cell_size: int, max_pivots:
 
     def assign(batch: pa.Table, pivots: pa.Table) -> pa.Table:
         if not len(batch):
-            return pa.schema({"cell": pa.int64(), "node": pa.int64(), "guest": pa.bool_()}).empty_table()
+            return _PLACES.empty_table()
         pivots = pivots.sort_by("node")
-        point, cell, guest = place_in_cells(_unit_rows(batch), _unit_rows(pivots), radius)
-        return pa.table({"cell": pivots["node"].take(cell), "node": batch["node"].take(point), "guest": guest})
+        home, visits = place_in_cells(_unit_rows(batch), _unit_rows(pivots), radius)
+        region, visited = pa.repeat(pivots["node"][0], len(batch)), list_array(visits.nonzero()[1], visits.sum(axis=1))
+        return pa.table([batch["node"], region, home, visited], _PLACES.names).cast(_PLACES)
 
     together = batches.groupBy("space", "batch").cogroup(pivots.groupBy("space", "batch"))
-    members = stored(together.applyInArrow(assign, "cell long, node long, guest boolean"), "cells")
-    return members.withColumns({"weight": F.lit(1), "among_hosts": F.lit(True)})
+    return stored(together.applyInArrow(assign, "node long, region long, home int, visits array<int>"), "places")
 
 
-def place_in_cells(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Point number, pivot number and whether as a guest, for every cell that each of these unit vectors enters."""
+def _cell_members(places: DataFrame) -> DataFrame:
+    """Each point as a host of its own cell and as a guest of those that it visits."""
+    return places.withColumn("number", F.explode(F.array_append("visits", F.col("home")))).select(
+        F.struct("region", "number").alias("cell"),
+        "node",
+        (F.col("number") != F.col("home")).alias("guest"),
+        F.lit(1).alias("weight"),
+        F.lit(True).alias("among_hosts"),
+    )
+
+
+def place_in_cells(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each of these unit vectors, the number of its nearest pivot, and for every other whether it is its guest."""
     closeness = points @ pivots.T
     home, other = closeness.argmax(axis=1)[:, None], np.arange(len(pivots))
     pivot_distance = np.sqrt(np.maximum(2 - 2 * pivots[home[:, 0]] @ pivots.T, 0))
-    near_border = closeness.max(axis=1, keepdims=True) - closeness <= radius * pivot_distance + _ROUNDING_MARGIN
-    # Alternating the direction gives every cell the guests of half of the others.
-    receives = (home != other) & ((home < other) == ((home + other) % 2 == 0))
-    point, cell = np.nonzero((near_border & receives) | (home == other))
-    return point, cell, cell != home[point, 0]
+    # In many dimensions, half the radius on each side holds far fewer points than all of it on one. But pivots
+    # close together lie in a crowd that would cross from both sides, so there the cells take all of it in turns.
+    lean = np.clip(2 * radius - pivot_distance, 0, radius)
+    share = (radius + np.where((home < other) == ((home + other) % 2 == 0), lean, -lean)) / 2
+    near_border = closeness.max(axis=1, keepdims=True) - closeness <= share * pivot_distance + _ROUNDING_MARGIN
+    return home[:, 0], near_border & (home != other)
+
+
+def _met_in_lower_cell(tile: pa.Table, hosts: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """For pairs of a tile's rows, whether the partner's cell comes before the host's and has the host as a guest."""
+    home, visits = tile["home"].to_numpy(), tile["visits"].combine_chunks()
+    cells = visits.flatten().to_numpy()
+    visited = np.zeros((len(tile), cells.max(initial=home.max()) + 1), bool)
+    visited[owners(visits.value_lengths().to_numpy()), cells] = True
+    return (home[partners] < home[hosts]) & visited[hosts, home[partners]]
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -36,9 +36,25 @@ def test_links_and_components_are_exact(spark, cell_size, max_pivots):
 
 def test_only_points_near_a_border_are_copied():
     points = unit(np.random.default_rng(1).normal(size=(2000, 3)))
-    point, _, guest = place_in_cells(points, points[:20], radius=0.05)
-    assert point[~guest].tolist() == list(range(2000))
-    assert 0 < guest.sum() < 400
+    home, visits = place_in_cells(points, points[:20], radius=0.05)
+    assert home.tolist() == np.linalg.norm(points[:, None] - points[:20], axis=2).argmin(axis=1).tolist()
+    assert 0 < visits.sum() < 400
+
+
+@pytest.mark.parametrize("radius", [0, 0.05, 0.2, 1])
+@pytest.mark.parametrize("n_pivots", [2, 30, 400])
+def test_all_neighbours_meet_in_a_cell(radius, n_pivots):
+    points = unit(np.random.default_rng(2).integers(-9, 10, size=(1500, 3)) + 0.5)
+    home, visits = place_in_cells(points, points[:n_pivots], radius)
+    meet = (home[:, None] == home) | visits[:, home] | visits[:, home].T
+    assert meet[np.linalg.norm(points[:, None] - points, axis=2) <= radius].all()
+
+
+def test_scattered_vectors_visit_few_cells_and_a_crowd_half_of_its_own():
+    noise = np.random.default_rng(3).normal(size=(3000, 64))
+    scattered, crowd = unit(noise), unit(1 + noise / 20)
+    assert place_in_cells(scattered[1000:], scattered[:1000], radius=0.2)[1].mean() < 0.03
+    assert place_in_cells(crowd[1000:], crowd[:1000], radius=0.2)[1].mean() < 0.51
 
 
 def test_odd_rows_and_a_cosine_right_at_the_threshold(spark):
