@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelreach.operators.cooccurrence import closest_items
 from reelreach.operators.graphs import propagate_labels
 from reelreach.operators.joins import fan_out, splittable
+from reelreach.operators.owners import Owners
 from reelreach.operators.ranking import top_ranked
 from reelreach.plans import relations
 from reelreach.sources.scratch import materialize
@@ -29,13 +30,17 @@ def film_also_rented(spark: SparkSession, source: str) -> DataFrame:
 def also_rented_recommendations(spark: SparkSession, source: str, films: int = 3) -> DataFrame:
     """Offer each customer the unseen films that the audiences of their own films rented most."""
     seen = materialize(relations.seen_films(Shop(spark, source)), "seen")
-    neighbours = materialize(film_neighbours(seen).drop("position", "similarity"), "neighbours")
-    scores = (
-        fan_out(seen, neighbours, "film_id")
-        .groupBy("customer_id", F.col("other_film_id").alias("film_id"))
-        .agg(F.sum("shared_customers").alias("score"))
-        .join(seen, ["customer_id", "film_id"], "left_anti")
+    # A film also lists itself with a count of 0, which marks it as seen. Every candidate has neighbours of its own.
+    listed = F.collect_list(F.struct("other_film_id", "shared_customers"))
+    lists = film_neighbours(seen).groupBy("film_id").agg(
+        F.array_append(listed["other_film_id"], F.col("film_id")).alias("candidate"),
+        F.array_append(listed["shared_customers"], F.lit(0).cast("long")).alias("shared"),
     )
+    lists = materialize(lists, "neighbour-lists")
+    customers = Owners(seen, "customer_id", lists.agg(F.avg(F.size("candidate"))).first()[0] or 1)
+    totals = F.sum("shared").alias("score"), (F.min("shared") > 0).alias("unseen")
+    scores = customers.aggregate_lists(fan_out(seen, lists, "film_id"), ["candidate", "shared"], *totals)
+    scores = scores.where("unseen").withColumnRenamed("candidate", "film_id")
     offers = top_ranked(scores, ["customer_id"], {"score": F.desc, "film_id": F.asc}, films)
     return offers.select("customer_id", "position", "film_id", "score")
 
