@@ -13,7 +13,8 @@ exact and every group counts, yet a giant group is not expanded into its pairs:
 
 from __future__ import annotations
 
-from functools import reduce
+import math
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,13 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelreach.operators.ranking import Order, top_ranked
-from reelreach.session import shuffle_partitions
+from reelreach.operators.joins import splittable
+from reelreach.operators.partners import Codes, count_meetings
+from reelreach.operators.ranking import Order, number_rows, top_ranked
+from reelreach.session import concurrently, shuffle_partitions
 from reelreach.sources.scratch import materialize
 
 _PAIR = ["item", "other"]
-# Arrays of partners unfold into many more rows, so they are spread over more tasks than usual.
-_UNFOLDING = 4
+# A task counts between these numbers of meetings, and within them there are as many tasks as the third says.
+_MIN_MEETINGS, _MAX_MEETINGS, _COUNTING_TASKS = 2**10, 2**25, 32
 
 
 class Limits(NamedTuple):
@@ -65,7 +68,8 @@ class _Side(NamedTuple):
 def pair_counts(members: DataFrame, min_shared: int, limits: Limits = LIMITS) -> DataFrame:
     """``item, other, shared`` for all ``item < other`` that share at least ``min_shared`` groups."""
     side = _withdraw(members, _giant_groups(members, limits), min_shared - 1, limits)
-    return _count_pairs(members, side, min_shared, limits)
+    pairs = _count_pairs(members, side, min_shared, limits)
+    return pairs.select(F.least(*_PAIR).alias("item"), F.greatest(*_PAIR).alias("other"), "shared")
 
 
 def closest_items(members: DataFrame, min_shared: int, k: int, limits: Limits = LIMITS) -> DataFrame:
@@ -79,8 +83,7 @@ def closest_items(members: DataFrame, min_shared: int, k: int, limits: Limits =
     giant_groups = _giant_groups(members, limits)
     side = _withdraw(members, giant_groups, limits.giants, limits)
 
-    def scored(pairs: DataFrame) -> DataFrame:
-        sized = pairs.join(sizes, "item").join(sizes.toDF("other", "other_size"), "other")
+    def scored(sized: DataFrame) -> DataFrame:
         similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
         return sized.select(*_PAIR, "shared", similarity.alias("similarity"))
 
@@ -89,7 +92,8 @@ def closest_items(members: DataFrame, min_shared: int, k: int, limits: Limits =
     in_giants = None
     if len(giant_groups) >= min_shared:
         sized, smallest_first = side.giants.join(sizes, "item"), {"size": F.asc, "item": F.asc}
-        in_giants = scored(_first_in_giants(side.giants, sized, min_shared, smallest_first, k, limits))
+        firsts = _first_in_giants(side.giants, sized, min_shared, smallest_first, k, limits)
+        in_giants = scored(firsts.join(sizes, "item").join(sizes.toDF("other", "other_size"), "other"))
     return _best_partners(pairs, in_giants, "similarity", k)
 
 
@@ -157,37 +161,53 @@ def partner_counts(members: DataFrame, limits: Limits = LIMITS) -> DataFrame:
 
 
 def _count_pairs(members: DataFrame, side: _Side, min_shared: int, limits: Limits) -> DataFrame:
-    """``item, other, shared`` for the ``item < other`` that meet in ``side`` and share ``min_shared`` groups in all.
+    """``item, other, shared, size, other_size``, once for each pair that meets in ``side`` and shares enough groups.
 
-    Most pairs meet only once and are of no interest, so pairs are not shuffled. Each item receives its
-    groups' members as arrays, counts its partners in place and keeps those that qualify.
+    Most pairs meet only once and are of no interest, so pairs are counted in place by `count_meetings`. Items are
+    numbered by their ``size``, the number of their groups, and the smaller counts a pair, so a hit has little to do.
     """
-    busy = _oversized(members, "item", limits.groups_per_task)
-    salted = not busy.isEmpty()
-    items, others, tile = _tiled(side.pairing, side.pairing, side.has_large_groups, limits)
-    stripes = items.join(others.groupBy(*tile).agg(F.collect_list("other").alias("others")), tile)
-    counter = ["item"]
-    if salted:
-        salts = F.ceil(F.col("size") / limits.groups_per_task)
-        stripes = stripes.join(materialize(busy, "busy-items"), "item", "left")
-        stripes = stripes.withColumn("salt", F.pmod(F.xxhash64("group"), salts))
-        counter.append("salt")
-
-    counts = (
-        stripes.select(*counter, "giant", "others")
-        .repartition(_UNFOLDING * shuffle_partitions(members.sparkSession), *counter)
-        .withColumn("other", F.explode("others"))
-        .where(F.col("item") < F.col("other"))
-        .groupBy(*counter, "other")
-        .agg(F.count_if(~F.col("giant")).alias("ordinary"), F.lit(0).alias("in_giants"))
+    sizes = members.groupBy("item").agg(F.count("*").alias("size"))
+    if side.giants is None:
+        sizes = sizes.withColumn("bits", F.lit(0).cast("long"))
+    else:
+        sizes = sizes.join(side.giants.select("item", "bits"), "item", "left").fillna(0, ["bits"])
+    numbered, (meetings,) = concurrently(
+        members.sparkSession,
+        partial(number_rows, sizes, {"size": F.asc, "item": F.asc}, "number"),
+        side.pairing.groupBy("group").count().agg(F.coalesce(F.sum(F.pow("count", 2) / 2), F.lit(1))).first,
     )
-    if side.giants is not None:
-        counts = _with_giants(counts, side, side, "left").withColumn("in_giants", _shared_giants())
-    shared = F.col("ordinary") + F.col("in_giants")
-    if salted:
-        undecided = counts.where(F.col("salt").isNotNull() | (shared >= min_shared))
-        counts = undecided.groupBy(*_PAIR, "in_giants").agg(F.sum("ordinary").alias("ordinary"))
-    return counts.select(*_PAIR, shared.alias("shared")).where(F.col("shared") >= min_shared)
+    credit_bits = 0 if side.giants is None else min(min_shared, limits.giants).bit_length()
+    code = F.shiftleft("number", credit_bits) + F.least(F.bit_count("bits"), F.lit(min_shared))
+    coded = numbered.select("item", code.alias("code"), "size", "bits")
+    busy_code = F.when(F.col("size") > limits.groups_per_task, F.col("code"))
+    last, first_busy = coded.agg(F.coalesce(F.max("code"), F.lit(0)), F.min(busy_code)).first()
+
+    codes = Codes(last.bit_length(), credit_bits, first_busy or last + 1)
+    blocks = math.ceil(max(meetings / _MAX_MEETINGS, min(meetings / _MIN_MEETINGS, _COUNTING_TASKS)))
+    pairing = side.pairing.join(coded, "item").select("group", F.col("code").alias("item"), "giant")
+    salt = F.pmod(F.xxhash64("group"), F.lit(blocks)).alias("salt")
+    groups = _member_lists(pairing, side.has_large_groups, limits).select("items", "others", "giant", salt)
+    counts = count_meetings(groups, codes, blocks, min_shared)
+    if first_busy:
+        counts = splittable(counts.groupBy("code", "other_code").agg(F.sum("ordinary").alias("ordinary")))
+    others = coded.toDF("other", "other_code", "other_size", "other_bits")
+    pairs = materialize(counts, "pairs").join(coded, "code").join(others, "other_code")
+    shared = (F.col("ordinary") + _shared_giants()).alias("shared")
+    return pairs.select(*_PAIR, shared, "size", "other_size").where(F.col("shared") >= min_shared)
+
+
+def _member_lists(pairing: DataFrame, cut: bool, limits: Limits) -> DataFrame:
+    """``group, giant`` and the sorted ``items`` and ``others`` of each tile."""
+
+    def listed(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+        return rows.groupBy(*key).agg(F.sort_array(F.collect_list(name)).alias(f"{name}s"))
+
+    if not cut:
+        whole = pairing.where(F.col("group").isNotNull()).repartition(shuffle_partitions(pairing.sparkSession), "group")
+        return listed(whole, ["group", "giant"], "item").withColumn("others", F.col("items"))
+    pairing = materialize(pairing, "pairing")
+    items, others, tile = _tiled(pairing, pairing, cut, limits)
+    return listed(items, [*tile, "giant"], "item").join(listed(others, tile, "other"), tile)
 
 
 def _shared_giants() -> Column:
