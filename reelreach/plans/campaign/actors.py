@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelreach.functions.text import fill_in
+from reelreach.operators.owners import Owners
 from reelreach.operators.ranking import top_ranked
 from reelreach.operators.unseen import Chart
 from reelreach.plans.campaign.settings import DEFAULTS, CampaignSettings
-from reelreach.plans.relations import film_rentals, rental_counts, with_cast
+from reelreach.plans.relations import film_rentals, rental_counts, with_cast, with_cast_lists
+from reelreach.session import concurrently
 from reelreach.sources.shop import Shop
 
 
@@ -25,14 +27,19 @@ def actor_info(shop: Shop) -> DataFrame:
 def actor_tallies(shop: Shop) -> DataFrame:
     """``total_rent`` and ``latest_rental_date`` per customer and actor.
 
-    Spark prunes `actor_info` to three columns, so no title or name travels through the shuffles.
+    A rental travels with its cast as one list of ids, and is multiplied by it only in the task that counts.
     """
-    return _tallies(actor_info(shop))
+    links, films = concurrently(shop.spark, shop.film_actor.count, shop.film.count)
+    return tally_cast_lists(with_cast_lists(shop), Owners(shop.rental, "customer_id", max(links / max(films, 1), 1)))
 
 
-def _tallies(facts: DataFrame) -> DataFrame:
-    totals = [F.count("*").alias("total_rent"), F.max("rental_date").alias("latest_rental_date")]
-    return facts.groupBy("customer_id", "actor_id").agg(*totals)
+def tally_cast_lists(rentals: DataFrame, customers: Owners) -> DataFrame:
+    """`actor_tallies` from the rows of `with_cast_lists`."""
+    return customers.aggregate_lists(rentals.withColumnRenamed("actor_ids", "actor_id"), ["actor_id"], *_totals())
+
+
+def _totals() -> list[Column]:
+    return [F.count("*").alias("total_rent"), F.max("rental_date").alias("latest_rental_date")]
 
 
 def leading_actors(tallies: DataFrame, actor: DataFrame, measure: str = "total_rent") -> DataFrame:
@@ -53,7 +60,8 @@ def top_actors(shop: Shop) -> DataFrame:
 
 def top_actors_from_facts(facts: DataFrame, shop: Shop) -> DataFrame:
     """`top_actors` from three columns of a stored `actor_info`."""
-    return leading_actors(_tallies(facts), shop.actor).drop("latest_rental_date")
+    tallies = Owners(facts, "customer_id").aggregate(facts, "actor_id", *_totals())
+    return leading_actors(tallies, shop.actor).drop("latest_rental_date")
 
 
 def actor_film_exclusions(facts: DataFrame, genre_offers: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelreach.functions.dates import midnight
-from reelreach.operators.joins import join_null_safe
+from reelreach.operators.joins import join_null_safe, splittable
 from reelreach.sources.shop import Shop
 
 # The default day of the campaign for jobs that learn from the past or check it against what followed.
@@ -94,6 +94,24 @@ def with_cast(rows: DataFrame, shop: Shop) -> DataFrame:
     return join_null_safe(rows, links.unionByName(uncast.union(no_film), allowMissingColumns=True), ["film_id"])
 
 
+def with_cast_lists(shop: Shop, piece_size: int = 256) -> DataFrame:
+    """``customer_id, rental_date, actor_ids``: the rentals with the actors that `with_cast` would give a row each.
+
+    A cast of more than ``piece_size`` is cut into several lists, each in a row of its own.
+    """
+    pieces = splittable(shop.film_actor.groupBy("film_id").agg(F.ceil(F.count("*") / piece_size).alias("pieces")))
+    casts = (
+        cast_links(shop)
+        .join(pieces.where(F.col("pieces") > 1), "film_id", "left")
+        .groupBy("film_id", F.pmod(F.xxhash64("actor_id"), "pieces").alias("piece"))
+        # Inside a struct, the null of an unknown actor is kept.
+        .agg(F.collect_list(F.struct("actor_id"))["actor_id"].alias("actor_ids"))
+    )
+    rentals = shop.rental.join(copies(shop).join(casts, "film_id"), "inventory_id", "left")
+    nobody = F.array(F.lit(None).cast("long"))
+    return rentals.select("customer_id", "rental_date", F.coalesce("actor_ids", nobody).alias("actor_ids"))
+
+
 def film_credits(shop: Shop) -> DataFrame:
     """Distinct ``film_id, actor_id`` of known films and known actors."""
     known = shop.film_actor.join(shop.actor, "actor_id", "left_semi").join(shop.film, "film_id", "left_semi")
