@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelreach.operators.joins import join_null_safe
 from reelreach.session import session_settings
+from reelreach.sources import files
 from reelreach.sources.merged_table import MergedTable
 from reelreach.sources.scratch import materialize, release
 
@@ -21,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A batch with this share of the history touches most of it, so picking its owners out would only add a shuffle.
+_LARGE_BATCH = 0.125
 
 
 @dataclass(frozen=True)
@@ -98,6 +103,43 @@ def keep_leaders(
     return _by_batch(rows, target, table, apply_batch)
 
 
+def recount_leaders(
+    rows: DataFrame,
+    target: str,
+    facts: Callable[[DataFrame], DataFrame],
+    tally: Callable[[DataFrame], DataFrame],
+    leaders: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    measures: Sequence[str],
+) -> LiveTable:
+    """`keep_leaders` for tallies that far outnumber the ``facts`` which they are counted from.
+
+    Each batch's facts are added to ``<target>/history``. The owners that it touches, named by the first column of
+    ``key``, are then tallied from their whole history, and only their ``leaders`` are stored.
+    """
+    spark, owner = rows.sparkSession, key[0]
+    if files.exists(spark, f"{target}/tallies"):
+        raise ValueError(f"{target} holds tallies and no history; start this live table in a new folder")
+
+    def current_leaders(tallies: DataFrame) -> DataFrame:
+        return leaders(tallies.groupBy(*key).agg(*[F.max(name).alias(name) for name in measures]))
+
+    history = MergedTable(spark, f"{target}/history", lambda kept: kept, small_bytes=0, max_change_share=math.inf)
+    table = MergedTable(spark, f"{target}/table", current_leaders)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        history.merge(facts(batch), batch_id)
+        known = history.read()
+        if batch.count() >= _LARGE_BATCH * known.count():
+            table.merge(leaders(tally(known)), batch_id)
+        else:
+            touched = materialize(batch.select(owner).distinct(), "owners")
+            table.merge(leaders(tally(join_null_safe(known, touched, [owner]))), batch_id)
+            release(touched)
+
+    return _by_batch(rows, target, table, apply_batch)
+
+
 def _by_batch(rows: DataFrame, target: str, table: MergedTable, apply: Callable[[DataFrame, int], object]) -> LiveTable:
     writer = rows.writeStream.option("checkpointLocation", f"{target}/checkpoint").foreachBatch(apply)
     return LiveTable(rows.sparkSession, writer, table.read)

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelreach.functions.dates import midnight
+from reelreach.operators.owners import Owners
 from reelreach.operators.spells import join_spells, spell_pieces
 from reelreach.plans import relations
 from reelreach.plans.campaign import actors, genres
 from reelreach.sources.shop import Shop
-from reelreach.streaming.sinks import LiveTable, append_to, keep_leaders, merge_into
+from reelreach.streaming.sinks import LiveTable, append_to, keep_leaders, merge_into, recount_leaders
 
 
 def movie_table(shop: Shop, target: str) -> LiveTable:
@@ -45,13 +46,19 @@ def top_category(shop: Shop, target: str) -> LiveTable:
 
 def top_actors(shop: Shop, target: str) -> LiveTable:
     """Each customer's favourite actor, with the latest rental that breaks ties."""
-    return keep_leaders(
+
+    def tally(rentals: DataFrame) -> DataFrame:
+        cast_size = rentals.agg(F.avg(F.size("actor_ids"))).first()[0] or 1
+        return actors.tally_cast_lists(rentals, Owners(rentals, "customer_id", cast_size))
+
+    return recount_leaders(
         shop.rental,
         target,
-        tally=lambda batch: actors.actor_tallies(shop.replace(rental=batch)),
-        measures={"total_rent": F.sum, "latest_rental_date": F.max},
+        facts=lambda batch: relations.with_cast_lists(shop.replace(rental=batch)),
+        tally=tally,
         leaders=partial(actors.leading_actors, actor=shop.actor),
         key=["customer_id", "actor_id"],
+        measures=["total_rent", "latest_rental_date"],
     )
 
 

@@ -117,3 +117,27 @@ def test_a_late_rental_joins_two_spells(spark, empty_shop, feed, tmp_path):
     table.catch_up()
     assert sorted_rows(table.read()) == [(1, start, start + 2 * gap, 3), (1, too_late, too_late, 1)]
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_favourite_actors_are_recounted_from_one_stored_row_per_rental(spark, feed, tmp_path):
+    source = shops.write_shop(
+        tmp_path / "shop",
+        inventory=[(film, film) for film in range(2)],
+        film=[(film, None) for film in range(2)],
+        actor=[(actor, f"{actor:02}", None) for actor in range(20)],
+        film_actor=[(actor // 10, actor) for actor in range(20)],
+    )
+    table = tables.top_actors(follow_feed(Shop(spark, source), str(feed)), str(tmp_path / "live"))
+    deliver(feed, shops.rentals(*[(customer, film, None) for customer in (None, *range(20)) for film in range(2)]))
+    table.catch_up()
+    deliver(feed, shops.rentals((None, 1, None), (0, 1, None)))
+    table.catch_up()
+    favourites = sorted_rows(table.read().select("customer_id", "actor_id", "total_rent"))
+    assert favourites == [(None, 10, 2), (0, 10, 2), *[(customer, 0, 1) for customer in range(1, 20)]]
+    assert MergedTable(spark, str(tmp_path / "live/history"), lambda rows: rows).read().count() == 44
+
+
+def test_favourite_actors_do_not_resume_from_tallies_without_a_history(spark, empty_shop, feed, tmp_path):
+    (tmp_path / "live/tallies").mkdir(parents=True)
+    with pytest.raises(ValueError, match="new folder"):
+        tables.top_actors(follow_feed(Shop(spark, empty_shop), str(feed)), str(tmp_path / "live"))
