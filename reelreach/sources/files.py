@@ -63,6 +63,11 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that skips minimum and maximum for text columns: no table is sorted by text, so they prune nothing."""
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    return rows.write.options(**{f"parquet.column.statistics.enabled#{name}": False for name in texts})
+    """A writer that skips minimum and maximum for text and bytes: no table is sorted by them, so they prune nothing.
+
+    It compresses with Zstandard unless the session names a codec.
+    """
+    unsorted = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
+    statistics = {f"parquet.column.statistics.enabled#{name}": False for name in unsorted}
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.options(compression=codec, **statistics)
