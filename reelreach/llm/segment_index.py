@@ -19,11 +19,15 @@ from reelreach.llm.arrays import chunks, map_chunks, mix, owners, ramps, run_sta
 from reelreach.llm.frames import stored
 from reelreach.llm.segments import Similarity, partition
 from reelreach.operators.joins import splittable
+from reelreach.operators.packs import by_block
+from reelreach.session import shuffle_partitions
 
 # One segment in the census. The lowest bit of the owner says that it is visiting, and the lowest bit of the
 # signature that the segment is known to be shared.
 _ENTRY = np.dtype([("owner", "<i8"), ("signature", "<u4")])
 _SHINGLES_PER_BUCKET = 2**20
+# Only shared segments are sent back to their texts, so one tally serves this many buckets.
+_BUCKETS_PER_TALLY = 8
 _CENSUS_CHUNK_BYTES = 2**22
 # Unrelated texts all have the empty segment in common, so it is looked up only when nothing else is left.
 _EMPTY_SEGMENT_COST = 2.0**40
@@ -55,9 +59,11 @@ def shared_segments(docs: DataFrame, similarity: Similarity, n_shingles: int) ->
     """``key, shared_home, shared_away``: at least as many segments as each text has in common with any other.
 
     Segments travel in packs of 12 bytes each to buckets of a fixed size, of which ``n_shingles``, the total
-    of the corpus, sets the number. Texts that share nothing have no row.
+    of the corpus, sets the number. The shared ones travel on in packs of 8 bytes each to the tally of their text,
+    so a text gets one row however many buckets it meets others in. Texts that share nothing have no row.
     """
     n_buckets = n_shingles // _SHINGLES_PER_BUCKET + 1
+    n_tallies = max(n_buckets // _BUCKETS_PER_TALLY, shuffle_partitions(docs.sparkSession))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,13 +71,13 @@ def shared_segments(docs: DataFrame, similarity: Similarity, n_shingles: int) ->
             for rows, texts in chunks(batch["text"].take(firsts), _CENSUS_CHUNK_BYTES):
                 yield _packs(keys[rows], texts, similarity, n_buckets)
 
+    def reply(packs: pa.Table) -> pa.Table:
+        return _shared_owners(packs, n_tallies)
+
     keyed = docs.select(census_key(F.col("text")).alias("key"), "text")
     packs = keyed.mapInArrow(send, "bucket long, entries binary")
-    counted = packs.groupBy("bucket").applyInArrow(_count_shared, "key long, visiting long, shared long")
-    return counted.groupBy("key").agg(
-        F.sum(F.col("shared") * (1 - F.col("visiting"))).alias("shared_home"),
-        F.sum(F.col("shared") * F.col("visiting")).alias("shared_away"),
-    )
+    shared = packs.groupBy("bucket").applyInArrow(reply, "tally long, owners binary")
+    return shared.groupBy("tally").applyInArrow(_count_shared, "key long, shared_home long, shared_away long")
 
 
 def build_index(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,17 +158,27 @@ def _packs(keys: np.ndarray, texts: list[bytes], similarity: Similarity, n_bucke
     return pa.record_batch({"bucket": bucket[order[starts]], "entries": packs})
 
 
-def _count_shared(packs: pa.Table) -> pa.Table:
-    """Per owner, how many of its entries in this bucket are marked as shared or meet another owner."""
+def _shared_owners(packs: pa.Table, n_tallies: int) -> pa.Table:
+    """The owners of this bucket's entries that are marked as shared or meet another owner, as one row per tally."""
     entries = np.frombuffer(b"".join(packs["entries"].to_pylist()), _ENTRY)
     order = np.argsort(entries["signature"])
     owner, signature = entries["owner"][order], entries["signature"][order]
     starts = np.flatnonzero(run_starts(signature >> 1))
     contested = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts)
     shared = contested[owners(np.diff(starts, append=len(owner)))] | (signature % 2 == 1)
-    found = pa.table({"key": owner[shared] >> 1, "visiting": owner[shared] & 1, "signature": signature[shared] >> 1})
-    counts = found.group_by(["key", "visiting"], use_threads=False).aggregate([("signature", "count")])
-    return counts.rename_columns({"signature_count": "shared"})
+    found = np.sort(owner[shared])
+    rows = [{"tally": tally, "owners": found[own].tobytes()} for tally, own in by_block((found >> 1) % n_tallies)]
+    return pa.Table.from_pylist(rows, pa.schema({"tally": "int64", "owners": "binary"}))
+
+
+def _count_shared(packs: pa.Table) -> pa.Table:
+    """Per text of this tally, its shared entries at home and away."""
+    found = np.frombuffer(b"".join(packs["owners"].to_pylist()), _ENTRY["owner"])
+    owner, entries = np.unique(found, return_counts=True)
+    keys, text = np.unique(owner >> 1, return_inverse=True)
+    shared = np.zeros((2, len(keys)), np.int64)
+    shared[owner & 1, text] = entries
+    return pa.table({"key": keys, "shared_home": shared[0], "shared_away": shared[1]})
 
 
 def _index_entries(nodes: np.ndarray, texts: list[bytes], similarity: Similarity, deleted: bool) -> pa.RecordBatch:
