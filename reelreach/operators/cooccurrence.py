@@ -68,7 +68,7 @@ class _Side(NamedTuple):
 def pair_counts(members: DataFrame, min_shared: int, limits: Limits = LIMITS) -> DataFrame:
     """``item, other, shared`` for all ``item < other`` that share at least ``min_shared`` groups."""
     side = _withdraw(members, _giant_groups(members, limits), min_shared - 1, limits)
-    pairs = _count_pairs(members, side, min_shared, limits)
+    pairs = _count_pairs(_item_sizes(members, min_shared), side, min_shared, limits)
     return pairs.select(F.least(*_PAIR).alias("item"), F.greatest(*_PAIR).alias("other"), "shared")
 
 
@@ -77,9 +77,7 @@ def closest_items(members: DataFrame, min_shared: int, k: int, limits: Limits =
 
     Only pairs that share at least ``min_shared`` groups count, and ties go to the smaller ``other``.
     """
-    sizes = members.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    sizes = materialize(sizes, "item-sizes")
-    members = materialize(members.join(sizes, "item", "left_semi"), "members")
+    sizes = materialize(_item_sizes(members, min_shared), "item-sizes")
     giant_groups = _giant_groups(members, limits)
     side = _withdraw(members, giant_groups, limits.giants, limits)
 
@@ -88,7 +86,7 @@ def closest_items(members: DataFrame, min_shared: int, k: int, limits: Limits =
         return sized.select(*_PAIR, "shared", similarity.alias("similarity"))
 
     both_ways = F.array(F.struct(*_PAIR), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
-    pairs = scored(_count_pairs(members, side, min_shared, limits)).select(F.inline(both_ways), "shared", "similarity")
+    pairs = scored(_count_pairs(sizes, side, min_shared, limits)).select(F.inline(both_ways), "shared", "similarity")
     in_giants = None
     if len(giant_groups) >= min_shared:
         sized, smallest_first = side.giants.join(sizes, "item"), {"size": F.asc, "item": F.asc}
@@ -160,19 +158,23 @@ def partner_counts(members: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     return inside.union(outside).groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
-def _count_pairs(members: DataFrame, side: _Side, min_shared: int, limits: Limits) -> DataFrame:
+def _item_sizes(members: DataFrame, min_shared: int) -> DataFrame:
+    """``item, size`` of the items that are in enough groups to have a partner."""
+    return _oversized(members, "item", min_shared - 1)
+
+
+def _count_pairs(sizes: DataFrame, side: _Side, min_shared: int, limits: Limits) -> DataFrame:
     """``item, other, shared, size, other_size``, once for each pair that meets in ``side`` and shares enough groups.
 
     Most pairs meet only once and are of no interest, so pairs are counted in place by `count_meetings`. Items are
     numbered by their ``size``, the number of their groups, and the smaller counts a pair, so a hit has little to do.
     """
-    sizes = members.groupBy("item").agg(F.count("*").alias("size"))
     if side.giants is None:
         sizes = sizes.withColumn("bits", F.lit(0).cast("long"))
     else:
         sizes = sizes.join(side.giants.select("item", "bits"), "item", "left").fillna(0, ["bits"])
     numbered, (meetings,) = concurrently(
-        members.sparkSession,
+        sizes.sparkSession,
         partial(number_rows, sizes, {"size": F.asc, "item": F.asc}, "number"),
         side.pairing.groupBy("group").count().agg(F.coalesce(F.sum(F.pow("count", 2) / 2), F.lit(1))).first,
     )
@@ -187,11 +189,13 @@ def _count_pairs(members: DataFrame, side: _Side, min_shared: int, limits: Limit
     pairing = side.pairing.join(coded, "item").select("group", F.col("code").alias("item"), "giant")
     salt = F.pmod(F.xxhash64("group"), F.lit(blocks)).alias("salt")
     groups = _member_lists(pairing, side.has_large_groups, limits).select("items", "others", "giant", salt)
-    counts = count_meetings(groups, codes, blocks, min_shared)
+    counts = materialize(count_meetings(groups, codes, blocks, min_shared), "pairs")
     if first_busy:
-        counts = splittable(counts.groupBy("code", "other_code").agg(F.sum("ordinary").alias("ordinary")))
+        is_busy = F.col("code") >= first_busy
+        added_up = counts.where(is_busy).groupBy("code", "other_code").agg(F.sum("ordinary").alias("ordinary"))
+        counts = counts.where(~is_busy).unionByName(added_up)
     others = coded.toDF("other", "other_code", "other_size", "other_bits")
-    pairs = materialize(counts, "pairs").join(coded, "code").join(others, "other_code")
+    pairs = counts.join(coded, "code").join(others, "other_code")
     shared = (F.col("ordinary") + _shared_giants()).alias("shared")
     return pairs.select(*_PAIR, shared, "size", "other_size").where(F.col("shared") >= min_shared)
 

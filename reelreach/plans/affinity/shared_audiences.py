@@ -24,12 +24,12 @@ def film_neighbours(seen: DataFrame, neighbours: int = 10, min_shared: int = 3)
 
 def film_also_rented(spark: SparkSession, source: str) -> DataFrame:
     """List for each film the ten films whose audiences overlap most with its own."""
-    return film_neighbours(materialize(relations.seen_films(Shop(spark, source)), "seen"))
+    return film_neighbours(relations.stored_seen_films(Shop(spark, source)))
 
 
 def also_rented_recommendations(spark: SparkSession, source: str, films: int = 3) -> DataFrame:
     """Offer each customer the unseen films that the audiences of their own films rented most."""
-    seen = materialize(relations.seen_films(Shop(spark, source)), "seen")
+    seen = relations.stored_seen_films(Shop(spark, source))
     # A film also lists itself with a count of 0, which marks it as seen. Every candidate has neighbours of its own.
     listed = F.collect_list(F.struct("other_film_id", "shared_customers"))
     lists = film_neighbours(seen).groupBy("film_id").agg(
