@@ -11,6 +11,7 @@ from reelreach.operators.ranking import top_ranked
 from reelreach.operators.unseen import Chart
 from reelreach.plans.campaign.settings import DEFAULTS, CampaignSettings
 from reelreach.plans.relations import (
+    cast_links,
     film_rentals,
     rental_counts,
     stored_rental_counts,
@@ -31,6 +32,13 @@ def actor_info(shop: Shop) -> DataFrame:
     return with_cast(titled, shop).select(*_INFO)
 
 
+def actor_info_from_facts(facts: DataFrame, shop: Shop) -> DataFrame:
+    """`actor_info` by a packed join with the casts; a stored `movie_table` tells which films are busy."""
+    rentals = film_rentals(shop, keep_unmatched=True).select("film_id", "customer_id", "rental_id", "rental_date")
+    casts = shop.film.join(cast_links(shop), "film_id", "left")
+    return Owners(facts, "film_id", _cast_size(shop)).look_up(rentals, casts).select(*_INFO)
+
+
 def actor_tallies(shop: Shop) -> DataFrame:
     """``total_rent`` and ``latest_rental_date`` per customer and actor.
 

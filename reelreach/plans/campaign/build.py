@@ -74,6 +74,7 @@ STEPS = {
 # Where a run stores these facts anyway, the steps read them instead of joining the rentals once more.
 FROM_FACTS = {
     "genre_count": Step(genres.genre_count_from_facts, ["movie_table"]),
+    "actor_info": Step(actors.actor_info_from_facts, ["movie_table", "shop"]),
     "top_actors": Step(actors.top_actors_from_facts, ["actor_info", "shop"]),
     "actor_film_counts": Step(actors.actor_film_counts_from_facts, ["movie_table", "shop"]),
     "actor_recommendations": Step(
