@@ -21,6 +21,8 @@ from reelreach.sources.scratch import materialize, materialize_all
 
 # Places looked at together. This decides how the work is split, never its result.
 PAGE_SIZE = 64
+# First pages with up to so many films in all are broadcast, so that the history is filtered where it lies.
+_SMALL_FRONT = 2**16
 
 
 class Chart:
@@ -69,7 +71,7 @@ class Chart:
         """Per customer and shelf, the ``_seen`` films of the first page."""
         front = self._front.select(self.shelf, "film_id")
         if self.shelf in seen.columns:
-            found = seen.join(front, front.columns, "left_semi")
+            found = seen.join(F.broadcast(front) if front.count() <= _SMALL_FRONT else front, front.columns, "left_semi")
         else:
             customers = Owners(seen, "customer_id", more_entries=requests.count() * self.page_size)
             found = customers.matches(requests.select(self._key).join(front, self.shelf), seen, "film_id")
