@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Matches right after a separator: any character below code 127 that is neither a letter nor a digit.
 _AFTER_SEPARATOR = r"(?<=[\x00-/:-@\[-`{-~])"
+# Text whose only separator is the blank and whose letters are ASCII, for which the faster ``initcap`` is right.
+_PLAIN = r"\A[A-Za-z ]*+\z"
 
 
 def title_case(text: Column | str) -> Column:
@@ -18,7 +20,7 @@ def title_case(text: Column | str) -> Column:
     """
     words = F.split(F.lower(text), _AFTER_SEPARATOR)
     capitalised = F.transform(words, lambda word: F.concat(F.upper(F.left(word, F.lit(1))), F.substr(word, F.lit(2))))
-    return F.array_join(capitalised, "")
+    return F.when(F.rlike(text, F.lit(_PLAIN)), F.initcap(text)).otherwise(F.array_join(capitalised, ""))
 
 
 def fill_in(template: str, **values: Column) -> Column:
