@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelreach.functions.dates import day_number
+from reelreach.sources import files
 from reelreach.sources.schemas import SCHEMAS
 from reelreach.sources.scratch import scratch_folder
 from reelreach.sources.shop import Shop
@@ -43,6 +44,6 @@ def replay(shop: Shop, live_table: Callable[[Shop, str], LiveTable], deliveries:
     }
     delivery = F.coalesce(F.floor((day - first) * deliveries / (last - first + 1)), F.lit(0))
     for number in range(deliveries):
-        shop.rental.where(delivery == number).write.mode("append").parquet(feed)
+        files.parquet_writer(shop.rental.where(delivery == number)).mode("append").parquet(feed)
         table.catch_up(settings)
     return table.read()
