@@ -64,7 +64,7 @@ class Chart:
 
     def first_unseen(self, requests: DataFrame, seen: DataFrame, k: int, name: str = "position") -> DataFrame:
         """The `shortlist` cut to the first ``k`` places of each request, which ``name`` numbers from 1."""
-        # Shuffling the requests spares the ranking a shuffle of their films, as long as the first pages are broadcast.
+        # Shuffling the requests spares the ranking a shuffle of their films, where the first pages are broadcast.
         return top_ranked(self.shortlist(requests.repartition("customer_id"), seen, k), self._key, self.order, k, name)
 
     def _seen_in_front(self, requests: DataFrame, seen: DataFrame) -> DataFrame:

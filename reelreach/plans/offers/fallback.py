@@ -8,23 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelreach.functions.text import title_case
+from reelreach.operators.owners import Owners
 from reelreach.operators.ranking import top_ranked
 from reelreach.operators.unseen import first_unseen_overall
 from reelreach.plans import relations
+from reelreach.plans.campaign import genres
 from reelreach.plans.campaign.build import build_tables
 from reelreach.session import concurrently
 from reelreach.sources.scratch import materialize
 from reelreach.sources.shop import Shop
 
+# A slot is one sortable number: the rule from this bit on, below it the genre's rank, then the offer's own rank.
+_RULE_BIT, _GENRE_BIT = 48, 32
+
 
 def fallback_recommendations(spark: SparkSession, source: str, films: int = 3) -> DataFrame:
     """Offer every customer the shop's most rented films that they have not seen, to fill empty slots."""
     shop = Shop(spark, source)
     rentals = relations.film_rentals(shop, keep_unmatched=True).select("customer_id", "rental_id", "film_id")
-    rentals = materialize(rentals, "rentals")
-    chart = relations.rental_counts(rentals).join(shop.film, "film_id")
+    return unseen_hits(materialize(rentals, "rentals"), shop.film, films)
+
+
+def unseen_hits(rentals: DataFrame, film: DataFrame, films: int) -> DataFrame:
+    """`fallback_recommendations` from the stored ``customer_id, rental_id, film_id`` of all rentals, once or more."""
+    chart = relations.stored_rental_counts(rentals).join(film, "film_id")
+    customers = Owners(rentals, "customer_id").counts(rentals).select("customer_id").dropna()
     order = {"rental_count": F.desc, "title": F.asc, "film_id": F.asc}
-    offers = first_unseen_overall(relations.customers(shop), chart, rentals, order, films)
+    offers = first_unseen_overall(customers, chart, rentals, order, films)
     return offers.select("customer_id", "position", "film_id", "title", "rental_count")
 
 
@@ -36,29 +46,32 @@ def completed_offers(spark: SparkSession, source: str, films: int = 9) -> DataFr
     Of films tied for one slot, the lowest id takes it.
     """
     shop = Shop(spark, source)
+    facts = genres.stored_facts(shop)
     campaign, hits = concurrently(
         spark,
-        partial(build_tables, shop, ["movie_recommendations", "actor_recommendations"]),
-        partial(fallback_recommendations, spark, source, films),
+        partial(build_tables, shop, ["movie_recommendations", "actor_recommendations"], movie_table=facts),
+        partial(unseen_hits, facts, shop.film, films),
     )
+    genre_slot = F.col("genre_rank") * 2**_GENRE_BIT + F.col("recomendation_order")
     slots_by_rule = {
-        "genre": campaign["movie_recommendations"].withColumn("slot", F.array("genre_rank", "recomendation_order")),
-        "actor": campaign["actor_recommendations"].withColumn("slot", F.array("actor_rank")),
-        "hit": hits.withColumn("slot", F.array("position")),
+        "genre": (campaign["movie_recommendations"], genre_slot),
+        "actor": (campaign["actor_recommendations"], F.col("actor_rank")),
+        "hit": (hits, F.col("position")),
     }
     candidates = [
-        rows.select("customer_id", "film_id", F.lit(rule).alias("source"), F.array_prepend("slot", turn).alias("slot"))
-        for turn, (rule, rows) in enumerate(slots_by_rule.items())
+        rows.select("customer_id", "film_id", (slot + (turn << _RULE_BIT)).alias("slot"))
+        for turn, (rows, slot) in enumerate(slots_by_rule.values())
     ]
     distinct_films = (
         reduce(DataFrame.union, candidates)
         .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "source", "slot")
-        .agg(F.min("film_id").alias("film_id"))
         .repartition("customer_id")
+        .groupBy("customer_id", "slot")
+        .agg(F.min("film_id").alias("film_id"))
         .groupBy("customer_id", "film_id")
-        .agg(F.min_by("source", "slot").alias("source"), F.min("slot").alias("slot"))
+        .agg(F.min("slot").alias("slot"))
     )
     offers = top_ranked(distinct_films, ["customer_id"], {"slot": F.asc}, films)
+    source_of_slot = F.get(F.lit(list(slots_by_rule)), F.shiftright("slot", _RULE_BIT).cast("int")).alias("source")
     printed = shop.film.withColumn("title", title_case("title"))
-    return offers.join(printed, "film_id").select("customer_id", "position", "film_id", "title", "source")
+    return offers.join(printed, "film_id").select("customer_id", "position", "film_id", "title", source_of_slot)
