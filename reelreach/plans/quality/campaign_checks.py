@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelreach.functions.text import title_case
+from reelreach.operators.joins import splittable
+from reelreach.operators.owners import Owners
+from reelreach.plans.campaign import genres
 from reelreach.plans.campaign.build import build_tables
+from reelreach.sources.scratch import materialize
 from reelreach.sources.shop import Shop
 
 
@@ -14,7 +18,8 @@ def audit(campaign: DataFrame, first_insights: DataFrame, facts: DataFrame, film
     """One ``customer_id, problem`` row for each fault in a campaign table."""
     slots = [column for column in campaign.columns if "_movie_" in column]
     messages = (
-        campaign.groupBy("customer_id", "second_genre", *slots)
+        campaign.repartition("customer_id")
+        .groupBy("customer_id", "second_genre", *slots)
         .count()
         .join(first_insights, "customer_id")
         .withColumn("titles", F.filter(F.array(*slots), lambda title: title != ""))
@@ -29,20 +34,23 @@ def audit(campaign: DataFrame, first_insights: DataFrame, facts: DataFrame, film
     problems = F.array_compact(F.array(*[F.when(applies, problem) for problem, applies in faults.items()]))
     in_the_row = messages.select("customer_id", F.explode(problems).alias("problem"))
 
-    # Titles are cased once per film, and only the films that print like an offer meet the history.
-    printed = film.select("film_id", title_case("title").alias("title"))
-    offered = campaign.select("customer_id", F.explode(F.array(*slots)).alias("title")).where(F.col("title") != "")
-    lookalikes = printed.join(offered.select("title").distinct(), "title", "left_semi")
-    seen_titles = facts.select("customer_id", "film_id").join(lookalikes, "film_id").drop("film_id").distinct()
-    seen_again = seen_titles.join(offered, ["customer_id", "title"], "left_semi")
+    # Titles are cased once per film. Offers meet the history by the lowest id of the films that print alike.
+    printed = materialize(film.select("film_id", title_case("title").alias("title")).where("title != ''"), "printed")
+    title_ids = splittable(printed.groupBy("title").agg(F.min("film_id").alias("title_id")))
+    offered = campaign.select("customer_id", F.explode(F.array(*slots)).alias("title")).join(title_ids, "title")
+    per_film = printed.join(title_ids, "title").drop("title")
+    seen = Owners(facts, "film_id").look_up(facts.select("customer_id", "film_id"), per_film)
+    customers = Owners(facts, "customer_id", more_entries=campaign.count() * len(slots))
+    seen_again = customers.matches(offered.drop("title"), seen, "title_id")
     return in_the_row.unionByName(seen_again.select("customer_id", F.lit("seen_title").alias("problem")).distinct())
 
 
 def campaign_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the customers whose message would be faulty, with each problem found."""
     shop = Shop(spark, source)
-    tables = build_tables(shop, ["final_output", "first_category_insights", "movie_table"])
-    return audit(tables["final_output"], tables["first_category_insights"], tables["movie_table"], shop.film)
+    facts = genres.stored_facts(shop)
+    tables = build_tables(shop, ["final_output", "first_category_insights"], movie_table=facts)
+    return audit(tables["final_output"], tables["first_category_insights"], facts, shop.film)
 
 
 def dropouts(
