@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from reelreach.functions.dates import month_of
 from reelreach.operators.joins import splittable
+from reelreach.operators.owners import Owners
 from reelreach.operators.ranking import number_rows
 from reelreach.plans import relations
 from reelreach.plans.campaign import actors, genres
 from reelreach.session import concurrently
-from reelreach.sources.scratch import materialize, materialize_all
+from reelreach.sources.scratch import materialize
 from reelreach.sources.shop import Shop
 
 SCORE_LEVELS = 5
@@ -75,10 +76,11 @@ def actor_fan_base(spark: SparkSession, source: str) -> DataFrame:
     """Size each actor's audience and count the customers whose favourite they are."""
     shop = Shop(spark, source)
     known_customers = shop.where_rentals(F.col("customer_id").isNotNull())
-    roles, rented, tallies = materialize_all(
-        roles=relations.film_credits(shop),
-        rented=relations.film_rentals(shop).select("rental_id", "film_id").distinct(),
-        tallies=actors.actor_tallies(known_customers),
+    roles, rented, tallies = concurrently(
+        spark,
+        partial(materialize, relations.film_credits(shop), "roles"),
+        partial(relations.stored_film_rentals, shop, "rental_id"),
+        partial(actors.contending_actors, known_customers, list_others=True),
     )
 
     def per_actor(rows: DataFrame, name: str) -> DataFrame:
@@ -87,8 +89,8 @@ def actor_fan_base(spark: SparkSession, source: str) -> DataFrame:
     figures = [
         per_actor(roles, "films"),
         _distinct_rentals_per_actor(rented, roles),
-        per_actor(tallies, "customers"),
-        per_actor(actors.leading_actors(tallies, shop.actor), "fans"),
+        Owners(tallies, "actor_id").counts(tallies).toDF("actor_id", "customers"),
+        per_actor(actors.leading_actors(tallies.dropna(subset="customer_id"), shop.actor), "fans"),
     ]
     report = shop.actor.select("actor_id")
     for figure in figures:
@@ -97,21 +99,20 @@ def actor_fan_base(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _distinct_rentals_per_actor(rented: DataFrame, roles: DataFrame) -> DataFrame:
-    """``actor_id, rentals`` from distinct ``rental_id, film_id`` rows, without multiplying them by the casts.
+    """``actor_id, rentals`` from stored ``rental_id, film_id`` rows, without multiplying them by the casts.
 
     An actor's films can share a rental only if a correction has moved it from one to another. So the
     films' counts are added up, and only the few corrected rentals are checked for counting twice.
     """
-    by_film = splittable(rented.groupBy("film_id").count()).join(roles, "film_id").select("actor_id", "count")
-    corrected = rented.groupBy("rental_id").count().where(F.col("count") > 1)
+    by_film = relations.stored_rental_counts(rented).toDF("film_id", "count").join(roles, "film_id").drop("film_id")
+    corrected = Owners(rented, "rental_id").with_several(rented, "film_id")
     counted_again = (
-        rented.join(splittable(corrected), "rental_id", "left_semi")
-        .join(roles, "film_id")
+        corrected.join(roles, "film_id")
         .groupBy("actor_id", "rental_id")
         .agg((1 - F.count("*")).alias("count"))
         .drop("rental_id")
     )
-    return by_film.union(counted_again).groupBy("actor_id").agg(F.sum("count").alias("rentals"))
+    return by_film.unionByName(counted_again).groupBy("actor_id").agg(F.sum("count").alias("rentals"))
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
