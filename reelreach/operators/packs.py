@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 _HEADER = "<qB"
+_SECONDS_OF, _MICROS_PER_SECOND = "_seconds_of_{}", 10**6
 # Rows that are sorted into packs together, and rows that are worked on together. Neither changes a result.
 _ROWS_PER_SEND, _ROWS_PER_SLICE = 2**19, 2**15
 
@@ -54,7 +55,7 @@ def shuffle_packed(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gathered(batches):
-            order, sent = pc.sort_indices(table.column(0)).to_numpy(), table.drop_columns("_task")
+            order, sent = pc.sort_indices(table.column(0)).to_numpy(), _split_times(table.drop_columns("_task"))
             shares = dict(by_block(table["_task"].to_numpy()[order]))
             packs = [_pack_rows(sent.take(order[own])) for own in shares.values()]
             yield pa.record_batch({"task": pa.array(list(shares), pa.int32()), "pack": packs})
@@ -63,7 +64,7 @@ def shuffle_packed(
         packs = [pa.BufferReader(data.as_buffer()) for batch in batches for data in batch["pack"]]
         if packs:
             table = pa.concat_tables(pq.ParquetFile(data).read(use_threads=False) for data in packs).combine_chunks()
-            for result in chain.from_iterable(map(work, _slices(table))):
+            for result in chain.from_iterable(map(work, map(_join_times, _slices(table)))):
                 yield from result.select(schema.names).to_batches()
 
     packed = rows.withColumn("_task", task.cast("int")).mapInArrow(send, "task int, pack binary")
@@ -82,6 +83,28 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting).combine_chunks()
 
 
+def _time_columns(table: pa.Table) -> list[tuple[int, pa.Field]]:
+    return [(place, field) for place, field in enumerate(table.schema) if place and pa.types.is_timestamp(field.type)]
+
+
+def _split_times(table: pa.Table) -> pa.Table:
+    """Times after the first column as whole seconds and the rest. In microseconds, round times look like noise."""
+    for place, field in _time_columns(table):
+        micros = table.column(place).cast("int64")
+        seconds = pc.divide(micros, _MICROS_PER_SECOND)
+        rest = pc.subtract(micros, pc.multiply(seconds, _MICROS_PER_SECOND)).cast(field.type)
+        table = table.set_column(place, field, rest).append_column(_SECONDS_OF.format(field.name), seconds)
+    return table
+
+
+def _join_times(table: pa.Table) -> pa.Table:
+    for place, field in _time_columns(table):
+        seconds = _SECONDS_OF.format(field.name)
+        micros = pc.add(pc.multiply(table[seconds], _MICROS_PER_SECOND), table.column(place).cast("int64"))
+        table = table.set_column(place, field, micros.cast(field.type)).drop_columns(seconds)
+    return table
+
+
 def _pack_rows(table: pa.Table) -> bytes:
     """Rows sorted by their first column as Parquet: gaps for that column, bytes by significance for other numbers."""
     encodings, texts = {}, []

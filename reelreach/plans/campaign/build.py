@@ -71,6 +71,7 @@ STEPS = {
         ],
     ),
 }
+STEPS["mailing_list"] = STEPS["final_output"]._replace(build=messages.mailing_list)
 # Where a run stores these facts anyway, the steps read them instead of joining the rentals once more.
 FROM_FACTS = {
     "genre_count": Step(genres.genre_count_from_facts, ["movie_table"]),
@@ -100,7 +101,8 @@ def build_tables(
 
     Tables on the way that are read several times go to a scratch folder, so nothing is computed twice.
     The rest stay lazy and are pruned down to what their one reader needs. A table on the way that
-    the caller has ``stored`` already is passed by its name and is not built again.
+    the caller has ``stored`` already is passed by its name and is not built again. A named step that is
+    none of the `TABLES` is returned without being stored.
     """
     steps = _steps_towards(names, available=stored)
     readers = Counter(needed for step in steps.values() for needed in step.inputs)

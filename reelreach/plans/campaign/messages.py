@@ -89,3 +89,16 @@ def final_output(
         "insight_genre_2",
         "insight_actor",
     )
+
+
+def mailing_list(
+    first_insights: DataFrame,
+    second_insights: DataFrame,
+    favourite_actors: DataFrame,
+    genre_offers: DataFrame,
+    actor_offers: DataFrame,
+    settings: CampaignSettings = DEFAULTS,
+) -> DataFrame:
+    """The distinct rows of `final_output`. Only tied actors repeat a row, so they are merged while it is narrow."""
+    namesakes_once = favourite_actors.drop("actor_id").repartition("customer_id").distinct()
+    return final_output(first_insights, second_insights, namesakes_once, genre_offers, actor_offers, settings)

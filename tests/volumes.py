@@ -27,3 +27,14 @@ def plan_total(rows: DataFrame, step: str, metric: str) -> int:
 def shuffled_rows(rows: DataFrame) -> int:
     """The rows that are shuffled on the way from stored tables to ``rows``."""
     return plan_total(rows, "Exchange", "shuffleRecordsWritten")
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The columns that the plan of ``rows`` shuffles row by row, if nothing is small enough to broadcast."""
+
+    def names(node) -> set[str]:
+        own, children = node.schema().fieldNames() if node.nodeName() == "Exchange" else [], node.children()
+        return set(own).union(*[names(children.apply(child)) for child in range(children.size())])
+
+    with session_settings(rows.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return names(rows._jdf.queryExecution().executedPlan().initialPlan())
