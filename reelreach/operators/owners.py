@@ -71,9 +71,9 @@ class Owners:
         busy = rows.where(self._is_busy).groupBy(group).count()
         return self._summarise(rows.where(~self._is_busy).select(group), F.lit(0), count, busy.schema, busy)
 
-    def distinct(self, rows: DataFrame, key: str) -> DataFrame:
-        """The distinct pairs of owner and ``key``."""
-        pair = [self._owner, key]
+    def distinct(self, rows: DataFrame, key: str, *labels: str) -> DataFrame:
+        """The distinct pairs of owner and ``key``, once for each value of the ``labels`` that they have."""
+        pair = [self._owner, key, *labels]
         pairs = rows.select(pair)
         return self._summarise(pairs, F.col(key), lambda part: _grouped(part, pair), pairs.schema)
 

@@ -106,8 +106,10 @@ def actor_film_counts_from_facts(facts: DataFrame, shop: Shop) -> DataFrame:
 
 
 def _per_role(counts: DataFrame, shop: Shop) -> DataFrame:
-    roles = with_cast(counts, shop).select("film_id", "actor_id", "rental_count").distinct()
-    return roles.join(shop.film, "film_id", "left").select("film_id", "actor_id", "title", "rental_count")
+    """One shuffle by film drops repeated links and brings them to the counts and titles, which never multiply them."""
+    roles = cast_links(shop).select("film_id", "actor_id").repartition("film_id").distinct()
+    titled = counts.join(shop.film, "film_id", "left")
+    return titled.join(roles, "film_id", "left").select("film_id", "actor_id", "title", "rental_count")
 
 
 def actor_chart(film_counts: DataFrame) -> Chart:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelreach.operators.allocation import allocate
+from reelreach.operators.owners import Owners
 from reelreach.plans import relations
 from reelreach.plans.campaign import genres
 from reelreach.plans.campaign.build import build_tables
@@ -18,7 +19,8 @@ def offered_films(by_genre: DataFrame, by_actor: DataFrame) -> DataFrame:
     offers = by_genre.select("customer_id", "film_id", F.lit("genre").alias("source")).union(
         by_actor.select("customer_id", "film_id", F.lit("actor"))
     )
-    return offers.where(F.col("customer_id").isNotNull()).distinct()
+    known = offers.where(F.col("customer_id").isNotNull())
+    return Owners(known, "customer_id").distinct(known, "film_id", "source")
 
 
 def campaign_offers(shop: Shop) -> DataFrame:
