@@ -136,10 +136,11 @@ class Owners:
         result = rows.select(owner, lane.alias(key), F.lit(0).cast("long").alias("count"), F.col(time).alias("latest"))
         return self._summarise(rows, lane, lead, result.schema)
 
-    def look_up(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+    def look_up(self, rows: DataFrame, table: DataFrame, up_to: tuple[str, str] | None = None) -> DataFrame:
         """The left join of ``rows`` with ``table`` on the owner. It is not stored, and runs best under `narrow_rows`.
 
         A busy owner's rows are spread over all tasks, each of which gets that owner's part of the table.
+        ``up_to`` names a rank in the table and its limit in the rows, both positive ints; later ranks do not match.
         """
         owner, columns, added = self._owner, rows.columns, table.drop(self._owner).columns
 
@@ -148,6 +149,13 @@ class Owners:
             left, right = np.flatnonzero(~in_table), np.flatnonzero(in_table)
             sizes = np.bincount(numbers[right], minlength=numbers[-1] + 1)
             found, last = sizes[numbers[left]], np.cumsum(sizes)[numbers[left]]
+            if up_to:
+                offsets = numbers.astype(np.int64) << 32
+                ranks = offsets[right] + part[up_to[0]].take(right).to_numpy()
+                limits = offsets[left] + part[up_to[1]].take(left).to_numpy()
+                by_rank = np.argsort(ranks)
+                stop = np.searchsorted(ranks[by_rank], limits, side="right")
+                right, found, last = right[by_rank], found - (last - stop), stop
             ends = np.cumsum(np.maximum(found, 1))
             own, others, total = part.select(columns), part.select(added).take(right), ends.max(initial=0)
             for start in range(0, total, _JOINED_ROWS_AT_ONCE):

@@ -23,6 +23,8 @@ from reelreach.sources.scratch import materialize, materialize_all
 PAGE_SIZE = 64
 # First pages with up to so many films in all are broadcast, so that the history is filtered where it lies.
 _SMALL_FRONT = 2**16
+# A row with a title or a name weighs about so many entries of bare ids, when tasks are sized.
+_ENTRIES_PER_TEXT_ROW = 8
 
 
 class Chart:
@@ -37,6 +39,7 @@ class Chart:
         self.shelf, self.order, self.page_size = shelf, order, page_size
         self._key = ["customer_id", shelf]
         self._front = materialize(top_ranked(self.films, [shelf], order, page_size, "_place"), "front")
+        self._front_size = self._front.count()
 
     def shortlist(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         """Unseen films for each request, among them all on the first ``k`` places that have any.
@@ -51,12 +54,8 @@ class Chart:
 
         needs, depth = requests.join(seen_in_front, self._key, "left"), F.coalesce(F.array_size("_seen"), F.lit(0)) + k
         is_seen = F.coalesce(F.array_contains("_seen", F.col("film_id")), F.lit(False))
-        from_front = (
-            needs.where(depth <= self.page_size)
-            .join(self._front, self.shelf)
-            .where((F.col("_place") <= depth) & ~is_seen)
-            .drop("_place", "_seen")
-        )
+        served = needs.where(depth <= self.page_size).withColumn("_depth", depth)
+        from_front = self._with_front(served, requests).where(~is_seen).drop("_place", "_seen", "_depth")
         if k <= self.page_size and seen_in_front.where(depth > self.page_size).isEmpty():
             return from_front
         unserved = materialize(needs.where(depth > self.page_size).drop("_seen"), "unserved")
@@ -67,11 +66,19 @@ class Chart:
         # Shuffling the requests spares the ranking a shuffle of their films, where the first pages are broadcast.
         return top_ranked(self.shortlist(requests.repartition("customer_id"), seen, k), self._key, self.order, k, name)
 
+    def _with_front(self, served: DataFrame, requests: DataFrame) -> DataFrame:
+        """The ``served`` ones of the requests with the films down to their ``_depth``. Many pages travel in packs."""
+        if self._front_size <= _SMALL_FRONT:
+            return served.join(self._front, self.shelf).where(F.col("_place") <= F.col("_depth"))
+        shelves = Owners(requests, self.shelf, _ENTRIES_PER_TEXT_ROW, self._front_size * _ENTRIES_PER_TEXT_ROW)
+        return shelves.look_up(served, self._front, up_to=("_place", "_depth")).dropna(subset="_place")
+
     def _seen_in_front(self, requests: DataFrame, seen: DataFrame) -> DataFrame:
         """Per customer and shelf, the ``_seen`` films of the first page."""
         front = self._front.select(self.shelf, "film_id")
         if self.shelf in seen.columns:
-            found = seen.join(F.broadcast(front) if front.count() <= _SMALL_FRONT else front, front.columns, "left_semi")
+            is_small = self._front_size <= _SMALL_FRONT
+            found = seen.join(F.broadcast(front) if is_small else front, front.columns, "left_semi")
         else:
             customers = Owners(seen, "customer_id", more_entries=requests.count() * self.page_size)
             found = customers.matches(requests.select(self._key).join(front, self.shelf), seen, "film_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,19 +63,21 @@ def dropouts(
     The campaign table joins exactly these parts, so it need not be built to know who is not in it.
     """
     rank = F.col("genre_rank")
-    customers_with_part = {
-        "no_first_genre": favourite_genres.where((rank == 1) & F.col("movie_genre").isNotNull()),
-        "no_second_genre": favourite_genres.where(rank == 2),
-        "no_genre_offer": genre_offers,
-        "no_actor": favourite_actors.where(F.col("actor_id").isNotNull()),
-        "no_actor_offer": actor_offers,
-    }
+    has_first_genre = (rank == 1) & F.col("movie_genre").isNotNull()
     # Whoever has rented anything has a favourite actor, if only the null one.
-    evidence = favourite_actors.select("customer_id", F.lit("rentals").alias("part"))
-    for flag, rows in customers_with_part.items():
-        evidence = evidence.union(rows.select("customer_id", F.lit(flag)))
-    flags = [F.bool_and(F.col("part") != flag).alias(flag) for flag in customers_with_part]
-    return evidence.dropna().groupBy("customer_id").agg(*flags).where(F.greatest(*customers_with_part))
+    proofs = [
+        (favourite_genres, {"no_first_genre": has_first_genre, "no_second_genre": rank == 2}),
+        (genre_offers, {"no_genre_offer": F.lit(True)}),
+        (favourite_actors, {"no_actor": F.col("actor_id").isNotNull()}),
+        (actor_offers, {"no_actor_offer": F.lit(True)}),
+    ]
+    flags = [flag for _, has_part in proofs for flag in has_part]
+    evidence = [
+        rows.select("customer_id", *[has_part.get(flag, F.lit(False)).eqNullSafe(True).alias(flag) for flag in flags])
+        for rows, has_part in proofs
+    ]
+    per_customer = reduce(DataFrame.union, evidence).dropna(subset="customer_id").groupBy("customer_id")
+    return per_customer.agg(*[(~F.bool_or(flag)).alias(flag) for flag in flags]).where(F.greatest(*flags))
 
 
 def campaign_dropouts(spark: SparkSession, source: str) -> DataFrame:
