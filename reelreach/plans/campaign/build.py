@@ -72,9 +72,10 @@ STEPS = {
     ),
 }
 STEPS["mailing_list"] = STEPS["final_output"]._replace(build=messages.mailing_list)
-# Where a run stores these facts anyway, the steps read them instead of joining the rentals once more.
+# Where a run stores these facts anyway, the steps read them instead of joining or ranking the rentals once more.
 FROM_FACTS = {
     "genre_count": Step(genres.genre_count_from_facts, ["movie_table"]),
+    "second_category_insights": Step(genres.second_category_insights, ["genre_count", "top_category"]),
     "actor_info": Step(actors.actor_info_from_facts, ["movie_table", "shop"]),
     "top_actors": Step(actors.top_actors_from_facts, ["actor_info", "shop"]),
     "actor_film_counts": Step(actors.actor_film_counts_from_facts, ["movie_table", "shop"]),

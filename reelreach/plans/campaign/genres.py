@@ -150,9 +150,13 @@ def genre_shares(counts: DataFrame) -> DataFrame:
     )
 
 
-def second_category_insights(counts: DataFrame) -> DataFrame:
-    """The second genre's rentals and share of the history. Only favourites and totals are shuffled."""
+def second_category_insights(counts: DataFrame, favourites: DataFrame | None = None) -> DataFrame:
+    """The second genre's rentals and share of the history. Only favourites and totals are shuffled.
+
+    A stored `top_category` of the counts, passed as ``favourites``, spares ranking them again.
+    """
+    favourites = top_category(counts) if favourites is None else favourites
     totals = counts.groupBy("customer_id").agg(F.sum("total_rent").alias("customer_total"))
-    second = top_category(counts).where(F.col("genre_rank") == 2).join(totals, "customer_id", "left")
+    second = favourites.where(F.col("genre_rank") == 2).join(totals, "customer_id", "left")
     share = percent(F.col("total_rent"), F.col("customer_total"), decimals=2)
     return second.select("customer_id", "movie_genre", "total_rent", share.alias("percentage"))

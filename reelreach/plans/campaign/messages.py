@@ -67,6 +67,10 @@ def final_output(
     settings: CampaignSettings = DEFAULTS,
 ) -> DataFrame:
     """One row for each customer who has every part of the message, repeated for tied favourite actors."""
+    # The figures are shuffled for the join, and become sentences only after that.
+    first_insights, second_insights, favourite_actors = (
+        figures.repartition("customer_id") for figures in (first_insights, second_insights, favourite_actors)
+    )
     first = first_genre_sentences(first_insights, settings).toDF("customer_id", "first_genre", "insight_genre_1")
     second = second_genre_sentences(second_insights).toDF("customer_id", "second_genre", "insight_genre_2")
     actor = actor_sentences(favourite_actors).toDF("customer_id", "actor", "insight_actor")
