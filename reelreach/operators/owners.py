@@ -116,6 +116,8 @@ class Owners:
 
         ``key`` holds one key or a list of them. Ties all stay, and a busy owner has contenders from several tasks.
         With ``list_others``, every other pair of owner and key leaves a row in which only the key is filled.
+
+        A busy owner's entries are tallied before they are sent, so that not even their most frequent key fills a task.
         """
         owner, rows, lane = self._owner, rows.select(self._owner, key, time), F.col(key)
         in_lists = isinstance(rows.schema[key].dataType, ArrayType)
@@ -124,17 +126,27 @@ class Owners:
             keys = F.when(F.col("_place").isNull(), F.col(key)).otherwise(F.array("_lane"))
             rows, lane = opened.select(owner, keys.alias(key), time), F.get(key, 0)
 
+        def tally_busy(part: pa.Table) -> pa.Table:
+            busy, rest = part.filter(part["_busy"]), part.filter(pc.invert(part["_busy"])).drop_columns("_busy")
+            rest = rest.append_column("count", pa.array(np.ones(len(rest), np.int32)))
+            entries = busy.append_column("_key", pc.list_flatten(busy[key]) if in_lists else busy[key])
+            entries = entries.append_column("_row", pa.array(np.arange(len(busy))))
+            totals = {"_row": ("_row", "min"), time: (time, "max"), "count": ([], "count_all")}
+            tallies = _grouped(entries, [owner, "_key", "_task"], **totals)
+            tallies = tallies.append_column(key, busy[key].take(tallies["_row"]))
+            return pa.concat_tables([rest, tallies.select(rest.column_names).cast(rest.schema)])
+
         def lead(part: pa.Table) -> pa.Table:
             if in_lists:
                 entries = part.drop_columns(key).take(pc.list_parent_indices(part[key]))
                 part = entries.append_column(key, pc.list_flatten(part[key]))
-            tallies = _grouped(part, [owner, key], count=([], "count_all"), latest=(time, "max"))
+            tallies = _grouped(part, [owner, key], count=("count", "sum"), latest=(time, "max"))
             leads = _is_greatest(tallies[owner], tallies["count"], tallies["latest"])
             others = [tallies.select([key]).filter(~leads)] if list_others else []
             return pa.concat_tables([tallies.filter(leads), *others], promote_options="default")
 
         result = rows.select(owner, lane.alias(key), F.lit(0).cast("long").alias("count"), F.col(time).alias("latest"))
-        return self._summarise(rows, lane, lead, result.schema)
+        return self._summarise(rows.withColumn("_busy", self._is_busy), lane, lead, result.schema, combine=tally_busy)
 
     def look_up(self, rows: DataFrame, table: DataFrame, up_to: tuple[str, str] | None = None) -> DataFrame:
         """The left join of ``rows`` with ``table`` on the owner. It is not stored, and runs best under `narrow_rows`.
@@ -176,9 +188,15 @@ class Owners:
         return F.pmod(F.xxhash64(self._owner, F.when(self._is_busy, lane)), F.lit(self._packed_tasks))
 
     def _summarise(
-        self, rows: DataFrame, lane: Column, work: Callable[[pa.Table], pa.Table], schema: StructType, *more: DataFrame
+        self,
+        rows: DataFrame,
+        lane: Column,
+        work: Callable[[pa.Table], pa.Table],
+        schema: StructType,
+        *more: DataFrame,
+        combine: Callable[[pa.Table], pa.Table] | None = None,
     ) -> DataFrame:
-        summary = shuffle_packed(rows, self._task(lane), self._packed_tasks, lambda part: [work(part)], schema)
+        summary = shuffle_packed(rows, self._task(lane), self._packed_tasks, lambda part: [work(part)], schema, combine)
         with narrow_rows(rows.sparkSession):
             return materialize(reduce(DataFrame.union, more, summary), f"per-{self._owner}")
 

@@ -46,15 +46,22 @@ def by_block(blocks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def shuffle_packed(
-    rows: DataFrame, task: Column, tasks: int, work: Callable[[pa.Table], Iterable[pa.Table]], schema: StructType
+    rows: DataFrame,
+    task: Column,
+    tasks: int,
+    work: Callable[[pa.Table], Iterable[pa.Table]],
+    schema: StructType,
+    combine: Callable[[pa.Table], pa.Table] | None = None,
 ) -> DataFrame:
     """Send each row to its ``task`` in a pack, and apply ``work`` to slices of what a task receives.
 
-    Rows of a task that agree in their first column lie together in one slice.
+    Rows of a task that agree in their first column lie together in one slice. ``combine`` shrinks each bounded
+    portion of the rows before it is sent, and must keep their ``_task`` column.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _gathered(batches):
+        for portion in _gathered(batches):
+            table = combine(portion).combine_chunks() if combine else portion
             order, sent = pc.sort_indices(table.column(0)).to_numpy(), _split_times(table.drop_columns("_task"))
             shares = dict(by_block(table["_task"].to_numpy()[order]))
             packs = [_pack_rows(sent.take(order[own])) for own in shares.values()]
